@@ -50,3 +50,27 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     ranked = kept.withColumn(rank_col, F.row_number().over(stage2).cast("int"))
     cap = F.lit(k) if limit_col is None else F.least(F.lit(k), F.col(limit_col))
     return ranked.where(F.col(rank_col) <= cap)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..n by ``order`` without funnelling them through one task.
+
+    Rows are range-partitioned on the order and sorted within each partition;
+    ``monotonically_increasing_id`` then gives each row its position inside
+    its partition, and a prefix sum over the per-partition row counts (one
+    row per partition, a bounded table) turns positions into global ranks.
+    ``order`` must be a total order for the ranks to be stable.
+    """
+    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    sorted_df = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
+    tagged = (sorted_df.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()
+                          .bitwiseAND(F.lit((1 << 33) - 1))))
+    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
+    offsets = offsets.select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+    ranked = tagged.join(F.broadcast(offsets), on="_pid")
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+        "_pid", "_pos", "_offset")

@@ -60,10 +60,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ``monotonically_increasing_id`` then gives each row its position inside
     its partition, and a prefix sum over the per-partition row counts (one
     row per partition, a bounded table) turns positions into global ranks.
+    The sorted partitions are checkpointed to the shared checkpoint folder
+    first: range bounds come from a sample, so the counts and the positions
+    must be read from one fixed copy, which also cuts the lineage.
     ``order`` must be a total order for the ranks to be stable.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sorted_df = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
+    from vigilkit.session import work_root
+    work_root(df.sparkSession)
+    sorted_df = df.repartitionByRange(int(n), *order).sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = (sorted_df.withColumn("_pid", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit((1 << 33) - 1))))

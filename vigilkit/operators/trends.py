@@ -129,8 +129,9 @@ def dense_grid(df: DataFrame) -> DataFrame:
     """drugs x events x 12 rows: month, x and the zero-filled count."""
     anchor = scoring.anchor_of(df)
     vec = count_vectors(df, anchor)
-    grid = grid_pairs(df).join(vec.select(*PAIR, "counts"), on=PAIR, how="left")
-    cells = F.arrays_zip(window_months(anchor).alias("month"),
+    grid = (grid_pairs(df).join(vec.select(*PAIR, "counts"), on=PAIR, how="left")
+            .withColumn("_anchor", anchor))
+    cells = F.arrays_zip(window_months(F.col("_anchor")).alias("month"),
                          F.coalesce(F.col("counts"), zero_vector()).alias("count"))
     return (grid.select(*PAIR, F.posexplode(cells).alias("x", "cell"))
             .select(*PAIR, F.col("cell.month").alias("month"), F.col("x").cast("int").alias("x"),
@@ -141,9 +142,9 @@ def series(df: DataFrame) -> DataFrame:
     """Every grid pair with its twelve (yyyy-MM, count) points and N."""
     anchor = scoring.anchor_of(df)
     vec = count_vectors(df, anchor)
-    grid = grid_pairs(df).join(vec, on=PAIR, how="left")
+    grid = grid_pairs(df).join(vec, on=PAIR, how="left").withColumn("_anchor", anchor)
     counts = F.coalesce(F.col("counts"), zero_vector())
-    labels = F.transform(window_months(anchor), lambda m: F.date_format(m, "yyyy-MM"))
+    labels = F.transform(window_months(F.col("_anchor")), lambda m: F.date_format(m, "yyyy-MM"))
     points = F.transform(F.arrays_zip(labels.alias("month"), counts.alias("count")),
                          lambda p: F.struct(p["month"].alias("month"), p["count"].alias("count")))
     return grid.select(*PAIR, points.alias("points"),

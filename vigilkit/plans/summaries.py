@@ -122,7 +122,7 @@ EVENT_STATS_ALL_EVENTS_SQL = """
 WITH r AS (SELECT * FROM case_reports WHERE adverse_event IS NOT NULL),
 a AS (SELECT adverse_event, max(date_reported) AS anchor FROM r GROUP BY 1),
 t AS (SELECT r.adverse_event, count(*)::BIGINT AS total,
-        count_if(r.date_reported >= a.anchor - INTERVAL 30 DAY)::BIGINT AS recent_30d
+        coalesce(count_if(r.date_reported >= a.anchor - INTERVAL 30 DAY), 0)::BIGINT AS recent_30d
       FROM r JOIN a USING (adverse_event) GROUP BY 1),
 bd AS (SELECT adverse_event, drug_name, count, row_number() OVER (PARTITION BY adverse_event
          ORDER BY count DESC, drug_name) AS rk

@@ -163,11 +163,17 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
+    _LOADED.pop(path, None)
+
+
+_LOADED: dict[str, PipelineModel] = {}
 
 
 def load(path: str) -> PipelineModel:
-    """Load a saved bundle; a missing model raises."""
-    return PipelineModel.load(path)
+    """Load a saved bundle; a missing model raises. A bundle is read once per process."""
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:

@@ -172,3 +172,31 @@ def test_sketches_within_bounds(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_csv_file_keeps_order_across_splits(spark, tmp_path):
+    """A CSV read in many splits gets patient ids 1..n in file order and round-trips by name."""
+    from vigilkit.sources import csv_reports
+    path = tmp_path / "upload.csv"
+    n = 20000
+    with open(path, "w", newline="") as fh:
+        w = csv.writer(fh)
+        w.writerow(["outcome", "drug_name", "date_reported", "adverse_event", "lot_number"])
+        for i in range(n):
+            w.writerow(["Fatal" if i % 7 == 0 else "N/A", f"Drug {i % 13}, 5 mg", "2024-02-30" if i % 11 == 0
+                        else "03/05/2024", f'say "x{i}"', f"L{i}"])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        raw = csv_reports.read_csv_text(spark, str(path))
+        assert raw.rdd.getNumPartitions() > 4
+        out = csv_reports.conform_csv(raw).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(out) == n
+    for r in out:
+        i = r["patient_id"] - 1
+        assert r["report_seq"] == r["patient_id"] and r["lot_number"] == f"L{i}"
+        assert r["adverse_event"] == f'say "x{i}"' and r["sex"] == "Unknown" and r["age"] == 0.0
+        assert r["outcome"] == ("Fatal" if i % 7 == 0 else None)
+        assert (r["date_reported"] is None) == (i % 11 == 0)

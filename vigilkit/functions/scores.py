@@ -26,8 +26,12 @@ def _col(c) -> Column:
 
 
 def whole_days(start, end) -> Column:
-    """Whole 24-hour days from ``start`` to ``end`` (truncated, not calendar dates)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    """Whole 24-hour days from ``start`` to ``end`` (truncated, not calendar dates).
+
+    Zone-less timestamps subtract to an exact day-time interval, whose day
+    field is the count of whole days whatever the session time zone.
+    """
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("int")
 
 
 def clipped_days(date, anchor, horizon: int = RECENCY_DAYS) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import severity
+from vigilkit.operators.parallel import spread
 
 # Categorical features in model order, their code columns, and the numeric feature.
 CATEGORICAL = ("sex", "drug_name", "indication", "adverse_event")
@@ -36,8 +37,10 @@ NULL_CATEGORY = "nan"
 NUM_TREES = 100
 SEED = 42
 FEATURES_PER_SPLIT = "2"
-MAX_DEPTH = 12
+MAX_DEPTH = 10
 MAX_BINS = 128
+# Node-statistics memory per training task; small enough for many tasks on a modest heap.
+NODE_MEMORY_MB = 32
 # Held-out share and seed of the train/test split.
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -145,8 +148,9 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
     assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed,
                                     maxDepth=max_depth, maxBins=max_bins,
-                                    featureSubsetStrategy=FEATURES_PER_SPLIT, impurity="gini")
-    encoded_train = assembler.transform(encode(encoder, train_rows))
+                                    featureSubsetStrategy=FEATURES_PER_SPLIT, impurity="gini",
+                                    maxMemoryInMB=NODE_MEMORY_MB)
+    encoded_train = spread(assembler.transform(encode(encoder, train_rows)))
     fitted = forest.fit(encoded_train)
     model = PipelineModel(stages=[*encoder.stages, assembler, fitted])
     test_rows = labelled.where(F.col("split") == "test")
@@ -155,7 +159,7 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``is_signal`` and ``probability`` (of class 1); a narrow transform on executors."""
-    scored = model.transform(df)
+    scored = model.transform(spread(df) if not df.isStreaming else df)
     prob = vector_to_array(F.col("probability"))[1]
     keep = [c for c in df.columns]
     return scored.select(*keep, (prob > 0.5).alias("is_signal"), prob.alias("probability"))

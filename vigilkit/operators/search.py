@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import dates, scores, severity
 from vigilkit.operators import ranking, scoring
+from vigilkit.operators.parallel import spread
 
 # Inline flags that make a pattern case-insensitive with Unicode case folding.
 REGEX_FLAGS = "(?iU)"
@@ -133,7 +134,8 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     event_ok = _pattern_matches(norm, events, "adverse_event", "event_pat")
 
     params = norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows")
-    r = reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "outcome", "date_reported")
+    r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "outcome",
+                              "date_reported"))
     kept = (r.join(drug_ok, r["drug_name"].eqNullSafe(drug_ok["drug_name"]))
             .drop(drug_ok["drug_name"]))
     kept = (kept.join(event_ok, (kept["search_id"] == event_ok["search_id"])

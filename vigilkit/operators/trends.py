@@ -104,6 +104,23 @@ def grid_slopes(df: DataFrame) -> DataFrame:
             .withColumn("slope", slope()))
 
 
+def top_slopes(df: DataFrame, k: int) -> DataFrame:
+    """The ``k`` grid pairs with the largest N (ties by drug, event), of any sign.
+
+    When at least ``k`` pairs have a positive N - the usual case - no zero or
+    negative pair can enter the top k, so the answer comes from the sparse
+    sums alone; only otherwise is the drugs x events grid built. The choice
+    rests on one scalar count.
+    """
+    from vigilkit.operators import ranking
+    order = [F.col("n_value").desc(), F.col("drug_name").asc(), F.col("adverse_event").asc()]
+    sparse = sparse_slopes(df)
+    positive = sparse.where(F.col("n_value") > 0)
+    if positive.count() >= k:
+        return ranking.top_k(positive.withColumn("slope", slope()), order, k)
+    return ranking.top_k(grid_slopes(df), order, k)
+
+
 def window_months(anchor: Column) -> Column:
     """The twelve month starts of the window, oldest first, as ARRAY<DATE>."""
     last = F.trunc(anchor.cast("date"), "month")

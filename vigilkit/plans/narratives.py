@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import severity, text
+from vigilkit.operators.parallel import spread
 from vigilkit.sources.tables import read_reports
 
 
 def narrate(df: DataFrame) -> DataFrame:
     """Note, outcome severity and term spans of every row of ``df`` (a narrow, per-row transform)."""
-    with_note = df.withColumn("note", text.note())
+    with_note = spread(df).withColumn("note", text.note())
     return with_note.select(
         "report_seq", "patient_id",
         F.date_format("date_reported", "yyyy-MM-dd").alias("date_reported"),

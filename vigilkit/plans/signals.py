@@ -89,10 +89,9 @@ def trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid pair's twelve-month series and slope; the five steepest get a rank."""
-    ser = trends.series(read_reports(spark, data_dir))
-    order = [F.col("n_value").desc(), F.col("drug_name").asc(), F.col("adverse_event").asc()]
-    top = ranking.top_k(ser.select(*PAIR, "n_value"), order, TOP_TRENDS).select(
-        *PAIR, F.col("rank").alias("top_rank"))
+    reports = read_reports(spark, data_dir)
+    ser = trends.series(reports)
+    top = trends.top_slopes(reports, TOP_TRENDS).select(*PAIR, F.col("rank").alias("top_rank"))
     return (ser.join(top, on=PAIR, how="left")
             .select(*PAIR,
                     F.concat_ws("__", "drug_name", "adverse_event").alias("key"),
@@ -112,9 +111,7 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     the 30 days up to the anchor. Positions number the alerts in this order.
     """
     reports = read_reports(spark, data_dir)
-    slopes = trends.grid_slopes(reports)
-    order = [F.col("n_value").desc(), F.col("drug_name").asc(), F.col("adverse_event").asc()]
-    steep = ranking.top_k(slopes, order, ALERT_SLOPES)
+    steep = trends.top_slopes(reports, ALERT_SLOPES)
     trend_alerts = steep.select(
         F.col("rank").alias("position"),
         F.format_string("Emerging signal: %s — %s (slope %.2f)", "drug_name", "adverse_event",

@@ -134,8 +134,8 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     event_ok = _pattern_matches(norm, events, "adverse_event", "event_pat")
 
     params = norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows")
-    r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "outcome",
-                              "date_reported"))
+    r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "date_reported",
+                              severity.case_severity().alias("severity")))
     kept = (r.join(drug_ok, r["drug_name"].eqNullSafe(drug_ok["drug_name"]))
             .drop(drug_ok["drug_name"]))
     kept = (kept.join(event_ok, (kept["search_id"] == event_ok["search_id"])
@@ -149,19 +149,18 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
         & (F.col("max_age").isNull() | (age <= F.col("max_age")))
         & (F.col("start_ts").isNull() | (F.col("date_reported") >= F.col("start_ts")))
         & (F.col("end_ts").isNull() | (F.col("date_reported") <= F.col("end_ts"))))
+    kept = kept.select("search_id", "report_seq", "drug_name", "adverse_event", "severity", "date_reported",
+                       "max_rows")
 
     keys = ["search_id", "drug_name", "adverse_event"]
     counts = (kept.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
               .groupBy(*keys).agg(F.count(F.lit(1)).alias("pair_count")))
     anchors = kept.groupBy("search_id").agg(F.max("date_reported").alias("anchor"))
+    score = scores.signal_score("severity", "pair_count", "date_reported", "anchor")
     scored = (kept.join(counts, on=keys, how="left").join(anchors, on="search_id", how="left")
-              .withColumn("signal_score", _score()))
+              .select("search_id", "report_seq", "max_rows", score.alias("signal_score")))
     k = searches.agg(F.max("max_rows")).first()[0] or 0
     order = [F.col("signal_score").desc_nulls_last(), F.col("report_seq").asc()]
     best = ranking.top_k_per_group(scored, ["search_id"], order, int(k), salt_of=F.col("report_seq"),
                                    salt_buckets=salt_buckets, limit_col="max_rows")
     return best.select("search_id", "rank", "report_seq", "signal_score")
-
-
-def _score() -> Column:
-    return scores.signal_score(severity.case_severity(), "pair_count", "date_reported", "anchor")

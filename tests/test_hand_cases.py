@@ -14,6 +14,7 @@ from vigilkit.operators import scoring, search, summaries, trends
 from vigilkit.sources.tables import REPORT_SCHEMA
 
 D = dt.datetime
+# Made-up reports for the test: invented drugs, edge dates, nulls and case variants.
 ROWS = [
     (1, 101, "M", 45.0, "Alpha", "Pain", "Seizure", "Fatal", D(2024, 12, 31)),
     (2, 102, "f", 62.0, "Alpha", "Pain", "Seizure", "Recovered", D(2024, 12, 1)),

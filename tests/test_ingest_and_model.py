@@ -69,6 +69,7 @@ def test_ingest_matches_plain_python(spark, sf001):
 
 
 def test_receipts_name_missing_columns(spark):
+    # Made-up upload headers and lines for the test.
     files = spark.createDataFrame(
         [(1, "a.csv", dt.datetime(2024, 1, 1), "drug_name,outcome"),
          (2, "b.csv", dt.datetime(2024, 1, 2), "Drug_Name,adverse_event,outcome,date_reported"),
@@ -179,6 +180,7 @@ def test_csv_file_keeps_order_across_splits(spark, tmp_path):
     from vigilkit.sources import csv_reports
     path = tmp_path / "upload.csv"
     n = 20000
+    # Made-up upload rows: invented drugs, quoted commas and quotes, an impossible date.
     with open(path, "w", newline="") as fh:
         w = csv.writer(fh)
         w.writerow(["outcome", "drug_name", "date_reported", "adverse_event", "lot_number"])

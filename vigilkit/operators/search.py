@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import dates, scores, severity
 from vigilkit.operators import ranking, scoring
-from vigilkit.operators.parallel import spread
+from vigilkit.operators.parallel import broadcast_if_small, spread
 
 # Inline flags that make a pattern case-insensitive with Unicode case folding.
 REGEX_FLAGS = "(?iU)"
@@ -130,10 +130,11 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     norm = normalize_searches(searches).where("valid")
     drugs = reports.select("drug_name").distinct()
     events = reports.select("adverse_event").distinct()
-    drug_ok = _pattern_matches(norm, drugs, "drug_name", "drug_pat")
-    event_ok = _pattern_matches(norm, events, "adverse_event", "event_pat")
+    drug_ok = broadcast_if_small(_pattern_matches(norm, drugs, "drug_name", "drug_pat"))
+    event_ok = broadcast_if_small(_pattern_matches(norm, events, "adverse_event", "event_pat"))
+    params = broadcast_if_small(
+        norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows"))
 
-    params = norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows")
     r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "date_reported",
                               severity.case_severity().alias("severity")))
     kept = (r.join(drug_ok, r["drug_name"].eqNullSafe(drug_ok["drug_name"]))
@@ -152,10 +153,13 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     kept = kept.select("search_id", "report_seq", "drug_name", "adverse_event", "severity", "date_reported",
                        "max_rows")
 
+    # One aggregate per (search, drug, event), null keys kept: pair counts, and per-search anchors
+    # as the maximum over a search's cells.
     keys = ["search_id", "drug_name", "adverse_event"]
-    counts = (kept.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
-              .groupBy(*keys).agg(F.count(F.lit(1)).alias("pair_count")))
-    anchors = kept.groupBy("search_id").agg(F.max("date_reported").alias("anchor"))
+    cells = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("cell"), F.max("date_reported").alias("newest"))
+    counts = (cells.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
+              .select(*keys, F.col("cell").alias("pair_count")))
+    anchors = cells.groupBy("search_id").agg(F.max("newest").alias("anchor"))
     score = scores.signal_score("severity", "pair_count", "date_reported", "anchor")
     scored = (kept.join(counts, on=keys, how="left").join(anchors, on="search_id", how="left")
               .select("search_id", "report_seq", "max_rows", score.alias("signal_score")))

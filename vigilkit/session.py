@@ -15,7 +15,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     Timestamps are zone-less (``TIMESTAMP_NTZ``); the session zone is pinned to
     UTC so that text parsing never shifts wall-clock times. Adaptive execution
     is on so that joins pick broadcast or sort-merge from runtime sizes, skewed
-    join partitions are split, and shuffle partitions are coalesced.
+    join partitions are split, and shuffle partitions are coalesced. Static
+    broadcast planning from file-size estimates is off: a join side is
+    broadcast only when its measured runtime size is under the adaptive
+    threshold, or when a job has counted it first.
     On a cluster, raise ``shuffle_partitions`` to a few times the core count.
     """
     builder = (
@@ -24,6 +27,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import scores, severity, stats
 from vigilkit.operators import disproportionality as dp
-from vigilkit.operators import ranking, scoring, trends
+from vigilkit.operators import ebgm, ranking, scoring, trends
 from vigilkit.sources.tables import PAIR, read_reports, read_table
 
 # Slopes turned into alerts, the serious-volume alert threshold, and pairs marked as steepest.
@@ -63,8 +63,9 @@ def prr_chi_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ebgm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical-Bayes shrunk observed-to-expected ratios of every observed pair."""
-    scored = dp.ebgm(dp.contingency(read_reports(spark, data_dir)))
-    return scored.select(*PAIR, "a", "expected", "rr", "prior_alpha", "prior_beta", "ebgm", "ic")
+    scored = ebgm.ebgm(dp.contingency(read_reports(spark, data_dir)))
+    return scored.select(*PAIR, "a", "expected", "rr", "q", "ebgm", "ic", "prior_alpha1", "prior_beta1",
+                         "prior_alpha2", "prior_beta2", "prior_p")
 
 
 # ---- trends ------------------------------------------------------------------

@@ -71,3 +71,47 @@ def test_triaged_pairs_stream_equals_batch(spark, sf001):
     want = triaged_pair_stats(batch.withColumn("probability", stand_in_probability("case_id"))
                               .where("probability > 0.5")).select("drug_name", "adverse_event", "count", "avg_prob")
     assert _rows(spark.read.parquet(out)) == _rows(want)
+
+
+def test_upload_stream_appends_accepted_files_across_restarts(spark, sf001):
+    """Lines arrive in two parts; the appended table equals the conformed lines of accepted files."""
+    from vigilkit.sources import uploads
+    files = spark.read.parquet(f"{sf001}/upload_files.parquet")
+    lines = spark.read.parquet(f"{sf001}/upload_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="stream-uploads-")
+    src, out, cp = f"{folder}/src", f"{folder}/out", f"{folder}/cp"
+    lines.where(F.col("line_no") % 2 == 0).repartition(2).write.parquet(src)
+
+    def start():
+        return jobs.start_upload_ingest(jobs.read_stream(spark, src, lines.schema, files_per_batch=1), files, out, cp)
+
+    jobs.run(start)
+    lines.where(F.col("line_no") % 2 == 1).repartition(2).write.mode("append").parquet(src)
+    jobs.run(start)
+    jobs.run(start)
+    accepted = uploads.receipts(files, lines).where("accepted").select("upload_id")
+    width = uploads.max_header_width(files)
+    want = uploads.conform_lines(lines.join(accepted, on="upload_id"), files, width)
+    got = jobs.read_upload_reports(spark, out).select(*want.columns)
+    assert _rows(got) == _rows(want)
+    rejected_lines = lines.join(accepted, on="upload_id", how="left_anti").count()
+    assert jobs.read_upload_quarantine(spark, out).count() == rejected_lines
+
+
+def test_model_stream_equals_batch(spark, data_root):
+    """Cases scored on a stream by one loaded model give the batch aggregate of that model."""
+    from vigilkit.ml import triage
+    data_dir = f"{data_root}/sf0.001"
+    reports = spark.read.parquet(f"{data_dir}/case_reports.parquet")
+    model, _ = triage.train(reports, num_trees=10)
+    batch, src, folder = _split_into_files(spark, data_dir, "triage_cases", "received_at")
+    out, cp = f"{folder}/out", f"{folder}/cp"
+    jobs.run(lambda: jobs.start_triage_with_model(jobs.read_stream(spark, src, batch.schema, files_per_batch=1),
+                                                  model, out, cp))
+    want = jobs.triaged_pair_totals(triage.predict(model, batch)).select(
+        "drug_name", "adverse_event", "count", (F.col("prob_sum") / F.col("count")).alias("avg_prob"))
+    got = {(r[0], r[1]): (r[2], r[3]) for r in spark.read.parquet(out).collect()}
+    exp = {(r[0], r[1]): (r[2], r[3]) for r in want.collect()}
+    assert got.keys() == exp.keys()
+    for k, (c, p) in exp.items():
+        assert got[k][0] == c and abs(got[k][1] - p) < 1e-9 and 0.5 < got[k][1] <= 1.0

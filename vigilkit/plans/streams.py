@@ -68,7 +68,7 @@ def triaged_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_stream_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean model probability of signal cases per pair."""
-    model = triage_plans._model(spark, data_dir)
+    model = triage_plans.saved_model(spark, data_dir)
     run = new_run_folder(spark, "triage_stream_with_model")
     src = _source(spark, data_dir, "triage_cases")
     jobs.run(lambda: jobs.start_triage_with_model(src, model, f"{run}/out", f"{run}/checkpoint"))

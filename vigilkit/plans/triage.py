@@ -25,7 +25,8 @@ def model_path(spark: SparkSession, data_dir: str) -> str:
     return f"{default_model_path(spark)}/{digest}"
 
 
-def _model(spark: SparkSession, data_dir: str):
+def saved_model(spark: SparkSession, data_dir: str):
+    """The bundle saved for ``data_dir``, trained on its reports and saved first if none exists."""
     return triage.load_or_train(spark, read_reports(spark, data_dir), model_path(spark, data_dir))
 
 
@@ -71,19 +72,19 @@ def evaluate_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored report scored by the saved model."""
     reports = read_reports(spark, data_dir)
-    return triage.predict(_model(spark, data_dir), reports).select("report_seq", "is_signal", "probability")
+    return triage.predict(saved_model(spark, data_dir), reports).select("report_seq", "is_signal", "probability")
 
 
 def predict_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct incoming case scored by the saved model."""
-    model = _model(spark, data_dir)
+    model = saved_model(spark, data_dir)
     cases = read_table(spark, data_dir, "triage_cases").dropDuplicates(["case_id"])
     return triage.predict(model, cases).select("case_id", "is_signal", "probability")
 
 
 def triage_cases_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every delivery, keep signals, aggregate per pair, PRR over the output pairs."""
-    model = _model(spark, data_dir)
+    model = saved_model(spark, data_dir)
     kept = triage.predict(model, read_table(spark, data_dir, "triage_cases")).where("is_signal")
     per_pair = (kept.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
                 .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("count"), F.avg("probability").alias("avg_prob")))

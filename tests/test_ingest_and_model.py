@@ -202,3 +202,20 @@ def test_csv_file_keeps_order_across_splits(spark, tmp_path):
         assert r["adverse_event"] == f'say "x{i}"' and r["sex"] == "Unknown" and r["age"] == 0.0
         assert r["outcome"] == ("Fatal" if i % 7 == 0 else None)
         assert (r["date_reported"] is None) == (i % 11 == 0)
+
+
+def test_store_versions_and_rejection(spark, tmp_path):
+    """A replacement switches versions; a rejected input leaves the current table readable."""
+    schema = "drug_name string, adverse_event string, outcome string, date_reported string"
+    store = ReportStore(spark, str(tmp_path / "store"))
+    first = spark.createDataFrame([("A", "Rash", "Fatal", "2024-01-01")], schema)
+    second = spark.createDataFrame([("B", "Rash", "Fatal", "2024-01-02"), ("C", "Rash", None, None)], schema)
+    store.replace(first)
+    assert [r["drug_name"] for r in store.read().collect()] == ["A"]
+    store.replace(second)
+    assert sorted(r["drug_name"] for r in store.read().collect()) == ["B", "C"]
+    with pytest.raises(MissingColumnsError):
+        store.replace(second.drop("outcome"))
+    assert store.read().count() == 2
+    store.append(first)
+    assert store.read().count() == 3

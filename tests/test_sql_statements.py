@@ -47,6 +47,8 @@ CASES = {
     "prr_chi_squared": (signals.prr_chi_squared, signals.PRR_CHI_SQUARED_SQL, ["drug_name", "adverse_event"]),
     "pair_signal_summary": (signals.pair_signal_summary, signals.PAIR_SIGNAL_SUMMARY_SQL,
                             ["drug_name", "adverse_event"]),
+    "signal_first_detected": (signals.signal_first_detected, signals.SIGNAL_FIRST_DETECTED_SQL,
+                              ["drug_name", "adverse_event"]),
     "monthly_counts": (signals.monthly_counts, signals.MONTHLY_COUNTS_SQL, ["drug_name", "adverse_event", "month"]),
     "dense_month_grid": (signals.dense_month_grid, signals.DENSE_MONTH_GRID_SQL,
                          ["drug_name", "adverse_event", "x"]),

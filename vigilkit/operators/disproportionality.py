@@ -98,3 +98,69 @@ def ror_table(ct: DataFrame) -> DataFrame:
 
 def chi_squared_table(ct: DataFrame) -> DataFrame:
     return ct.withColumns({"prr": stats.prr(), "chi_squared": stats.yates_chi_squared()})
+
+
+# Signal criterion on cumulative counts: PRR at least 2, Yates chi-squared at least 4,
+# and at least 3 reports of the pair.
+SIGNAL_MIN_PRR = 2.0
+SIGNAL_MIN_CHI2 = 4.0
+SIGNAL_MIN_A = 3
+
+
+def _month_range(df: DataFrame, key_cols, first_col: str, last_month) -> DataFrame:
+    """One row per key and month from the key's first month through ``last_month``."""
+    months = F.sequence(F.col(first_col), last_month, F.expr("INTERVAL 1 MONTH"))
+    return df.select(*key_cols, F.explode(months).alias("month"))
+
+
+def cumulative_contingency(df: DataFrame) -> DataFrame:
+    """a, b, c, d of every observed pair at the end of every month since its first report.
+
+    Counts are cumulative over dated reports (null drug or event included in
+    the population). Each pair gets one row per month from its first month to
+    the newest month, so a pair's statistics move with the marginals even in
+    months without its own reports. Cumulative sums run as windows over one
+    key's months, which hold at most one row per calendar month.
+    """
+    from pyspark.sql import Window
+    from vigilkit.operators import trends
+    dated = df.where(F.col("date_reported").isNotNull()).withColumn("month", trends.month_of())
+    cells = dated.groupBy("drug_name", "adverse_event", "month").agg(F.count(F.lit(1)).alias("cell"))
+    last = cells.select(F.max("month")).scalar()
+
+    def cumulative(keys, cond, name):
+        per_month = cells.where(cond).groupBy(*keys, "month").agg(F.sum("cell").alias("_m"))
+        firsts = per_month.groupBy(*keys).agg(F.min("month").alias("_first"))
+        dense = _month_range(firsts, keys, "_first", last)
+        joined = dense.join(per_month, on=[*keys, "month"], how="left")
+        w = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+        return joined.select(*keys, "month", F.sum(F.coalesce(F.col("_m"), F.lit(0))).over(w).alias(name))
+
+    has_pair = F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull()
+    a = cumulative(["drug_name", "adverse_event"], has_pair, "a_cum")
+    nd = cumulative(["drug_name"], F.col("drug_name").isNotNull(), "nd_cum")
+    ne = cumulative(["adverse_event"], F.col("adverse_event").isNotNull(), "ne_cum")
+    total_month = cells.groupBy("month").agg(F.sum("cell").alias("_m"))
+    first_all = total_month.select(F.min("month").alias("_first"))
+    dense_all = _month_range(first_all, [], "_first", last)
+    total = (dense_all.join(total_month, on="month", how="left")
+             .select("month", F.sum(F.coalesce(F.col("_m"), F.lit(0)))
+                     .over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)).alias("n_cum")))
+    out = (a.join(nd, on=["drug_name", "month"]).join(ne, on=["adverse_event", "month"])
+           .join(total, on="month"))
+    av = F.col("a_cum")
+    return out.select("drug_name", "adverse_event", "month", av.alias("a"), (F.col("nd_cum") - av).alias("b"),
+                      (F.col("ne_cum") - av).alias("c"),
+                      (F.col("n_cum") - F.col("nd_cum") - F.col("ne_cum") + av).alias("d"))
+
+
+def first_signals(df: DataFrame, min_prr: float = SIGNAL_MIN_PRR, min_chi2: float = SIGNAL_MIN_CHI2,
+                  min_a: int = SIGNAL_MIN_A) -> DataFrame:
+    """The first month in which each pair meets the signal criterion on cumulative counts."""
+    ct = cumulative_contingency(df)
+    scored = ct.withColumns({"prr": stats.prr(), "chi_squared": stats.yates_chi_squared()})
+    hits = scored.where((F.col("a") >= min_a) & (F.col("prr") >= min_prr) & (F.col("chi_squared") >= min_chi2))
+    first = hits.groupBy("drug_name", "adverse_event").agg(
+        F.min_by(F.struct("month", "a", "b", "c", "d", "prr", "chi_squared"), F.col("month")).alias("f"))
+    return first.select("drug_name", "adverse_event", F.col("f.month").alias("first_month"), "f.a", "f.b", "f.c",
+                        "f.d", "f.prr", "f.chi_squared")

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Salt buckets of the first top-k stage. A hot group is split over this many
-# tasks; the second stage then sees at most buckets * k rows of each group.
-DEFAULT_SALT_BUCKETS = 64
+# Salt buckets of the first top-k stage when none are given: the session's shuffle
+# partition count, so that a hot group is spread as widely as a shuffle is.
+DEFAULT_SALT_BUCKETS = None
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -27,7 +27,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank", salt_of: Column | None = None,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS, limit_col: str | None = None) -> DataFrame:
+                    salt_buckets: int | None = DEFAULT_SALT_BUCKETS, limit_col: str | None = None) -> DataFrame:
     """The ``k`` best rows of every group, ranked 1..k, exact and skew-safe.
 
     A plain window over the group would sort all rows of a hot group in one
@@ -40,6 +40,8 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
     """
     if k < 0:
         raise ValueError("k must not be negative")
+    if salt_buckets is None:
+        salt_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if salt_of is None:
         salt_of = F.xxhash64(*[F.col(c) for c in df.columns])
     salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(salt_buckets)))

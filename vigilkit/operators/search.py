@@ -118,7 +118,7 @@ def _pattern_matches(searches: DataFrame, vocab: DataFrame, value_col: str, pat_
 
 
 def run_saved_searches(reports: DataFrame, searches: DataFrame,
-                       salt_buckets: int = ranking.DEFAULT_SALT_BUCKETS) -> DataFrame:
+                       salt_buckets: int | None = ranking.DEFAULT_SALT_BUCKETS) -> DataFrame:
     """Run every stored search over the reports at once.
 
     Each search keeps its own rows, then pair counts, anchor and scores are

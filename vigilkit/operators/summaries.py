@@ -92,7 +92,7 @@ def event_stats(df: DataFrame, event: str) -> DataFrame:
         F.coalesce(cases_arr.select("cases").scalar(), F.array().cast(case_type)).alias("cases"))
 
 
-def event_stats_all(df: DataFrame, salt_buckets: int = ranking.DEFAULT_SALT_BUCKETS) -> DataFrame:
+def event_stats_all(df: DataFrame, salt_buckets: int | None = ranking.DEFAULT_SALT_BUCKETS) -> DataFrame:
     """The event drill-down for every distinct exact event value, in one pass.
 
     Lists are exact per-event top-k with salting, so a hot event never lands

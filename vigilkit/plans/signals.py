@@ -68,6 +68,15 @@ def ebgm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
                          "prior_alpha2", "prior_beta2", "prior_p")
 
 
+def signal_first_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month each pair first met the signal criterion (PRR >= 2, chi-squared >= 4, a >= 3).
+
+    Counts are cumulative to the end of each month, so the result dates when
+    a pair would first have been flagged by routine screening.
+    """
+    return dp.first_signals(read_reports(spark, data_dir))
+
+
 # ---- trends ------------------------------------------------------------------
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,3 +385,29 @@ SELECT (row_number() OVER (ORDER BY prr DESC NULLS LAST, drug_name, adverse_even
   SELECT st.*, {_PRR} AS prr FROM st JOIN ct USING (drug_name, adverse_event))
 ORDER BY rank LIMIT 5
 """
+
+SIGNAL_FIRST_DETECTED_SQL = """
+WITH m AS (SELECT drug_name, adverse_event, date_trunc('month', date_reported)::DATE AS month FROM case_reports
+           WHERE date_reported IS NOT NULL),
+last AS (SELECT max(month) AS lm FROM m),
+pf AS (SELECT drug_name, adverse_event, min(month) AS f FROM m
+       WHERE drug_name IS NOT NULL AND adverse_event IS NOT NULL GROUP BY 1, 2),
+grid AS (SELECT drug_name, adverse_event,
+           unnest(generate_series(f, (SELECT lm FROM last), INTERVAL 1 MONTH))::DATE AS month FROM pf),
+ct AS (SELECT g.drug_name, g.adverse_event, g.month,
+  (SELECT count(*) FROM m WHERE m.drug_name = g.drug_name AND m.adverse_event = g.adverse_event
+     AND m.month <= g.month) AS a,
+  (SELECT count(*) FROM m WHERE m.drug_name = g.drug_name AND m.month <= g.month) AS nd,
+  (SELECT count(*) FROM m WHERE m.adverse_event = g.adverse_event AND m.month <= g.month) AS ne,
+  (SELECT count(*) FROM m WHERE m.month <= g.month) AS n
+  FROM grid g),
+x AS (SELECT drug_name, adverse_event, month, a::BIGINT AS a, (nd - a)::BIGINT AS b, (ne - a)::BIGINT AS c,
+        (n - nd - ne + a)::BIGINT AS d FROM ct),
+s AS (SELECT *, """ + _PRR + """ AS prr,
+  CASE WHEN (a + b)::DOUBLE * (c + d) * (a + c) * (b + d) <> 0 THEN
+    (a + b + c + d)::DOUBLE * pow(greatest(abs(a::DOUBLE * d - b::DOUBLE * c) - (a + b + c + d) / 2.0, 0), 2)
+    / ((a + b)::DOUBLE * (c + d) * (a + c) * (b + d)) END AS chi_squared FROM x),
+h AS (SELECT *, row_number() OVER (PARTITION BY drug_name, adverse_event ORDER BY month) AS rn FROM s
+      WHERE a >= 3 AND prr >= 2 AND chi_squared >= 4)
+SELECT drug_name, adverse_event, month AS first_month, a, b, c, d, prr, chi_squared FROM h WHERE rn = 1
+"""

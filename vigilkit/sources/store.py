@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilkit.sources.tables import REQUIRED_COLUMNS
@@ -23,34 +26,70 @@ def check_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
 
 
 class ReportStore:
-    """A report table kept as a Parquet folder at ``path``.
+    """A report table kept as versioned Parquet folders below ``path``.
 
-    ``replace`` validates first and only then overwrites, so a rejected input
-    leaves the stored table untouched. Replacing a table from itself is refused
-    because an overwrite deletes its own input first.
+    ``replace`` validates first, writes the new table into a fresh version
+    folder and only then points ``_current`` at it, so a rejected input or a
+    job that dies mid-write leaves the previous table readable. ``append``
+    adds a new part folder to the current version.
     """
 
+    POINTER = "_current"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def exists(self) -> bool:
-        """True once a table has been written at ``path``."""
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS")
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def current_version(self) -> str | None:
+        """Folder of the current table, or None before the first write."""
+        p, fs = self._fs(f"{self.path}/{self.POINTER}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            name = reader.readLine()
+        finally:
+            stream.close()
+        return f"{self.path}/{name.strip()}" if name else None
+
+    def _point_to(self, name: str) -> None:
+        tmp, fs = self._fs(f"{self.path}/.{self.POINTER}-{uuid.uuid4().hex}")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(name.encode("utf-8")))
+        finally:
+            out.close()
+        final, _ = self._fs(f"{self.path}/{self.POINTER}")
+        fs.delete(final, False)
+        fs.rename(tmp, final)
+
+    def exists(self) -> bool:
+        """True once a table has been written."""
+        return self.current_version() is not None
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no stored table at {self.path}")
+        return self.spark.read.parquet(version)
 
     def replace(self, df: DataFrame) -> None:
         check_columns(df)
-        sources = set(df.inputFiles())
-        if any(f.startswith(self.path) or self.path in f for f in sources):
-            raise ValueError("cannot replace the stored table with a DataFrame read from it")
-        df.write.mode("overwrite").parquet(self.path)
+        name = f"v={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        self._point_to(name)
 
     def append(self, df: DataFrame) -> None:
         check_columns(df)
-        df.write.mode("append").parquet(self.path)
+        version = self.current_version()
+        if version is None:
+            self.replace(df)
+            return
+        df.write.mode("append").parquet(version)

@@ -171,11 +171,14 @@ def series(df: DataFrame) -> DataFrame:
 def watch_series(df: DataFrame, watch: DataFrame, id_col: str = "watch_id") -> DataFrame:
     """Twelve monthly counts and N for requested pairs only, without the grid.
 
-    The requested pairs join the sparse window counts on exact values; a null
-    or never-reported pair gets zeros. The anchor is that of all of ``df``.
+    Only rows of requested pairs are counted (a semi-join on the exact
+    values, so the aggregate never sees other pairs); a null or never-reported
+    pair gets zeros. The anchor is that of all of ``df``.
     """
     anchor = scoring.anchor_of(df)
-    rows = df.where(F.col("date_reported").isNotNull())
+    wanted = watch.select(*PAIR).where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
+    rows = (df.where(F.col("date_reported").isNotNull())
+            .join(wanted.distinct(), on=PAIR, how="left_semi"))
     x = month_index("date_reported", anchor)
     wc = (rows.withColumn("x", x).where(F.col("x").isNotNull())
           .groupBy(*PAIR, "x").agg(F.count(F.lit(1)).alias("count")))

@@ -30,3 +30,15 @@ def test_shrinkage_direction(spark, sf001):
         assert abs(math.log(r["ebgm"]) - math.log(r["rr"])) < 0.25
     small_high = [r for r in out if r["a"] <= 2 and r["rr"] > 10]
     assert small_high and all(r["ebgm"] < r["rr"] for r in small_high)
+
+
+def test_incomplete_gamma_and_bounds(spark, sf001):
+    import numpy as np
+    xs = np.array([0.1, 0.7, 2.0, 5.5, 12.0, 40.0])
+    for a in (1, 3, 7):
+        exact = 1 - np.exp(-xs) * sum(xs ** k / math.factorial(k) for k in range(a))
+        assert np.allclose(ebgm.gamma_p(np.full_like(xs, float(a)), xs), exact, atol=1e-10)
+    reports = spark.read.parquet(f"{sf001}/case_reports.parquet")
+    out = ebgm.ebgm(dp.contingency(reports)).collect()
+    for r in out:
+        assert r["eb05"] <= r["ebgm"] <= r["eb95"]

@@ -11,7 +11,9 @@ Gamma(alpha_i + N, beta_i + E) with weight Q for the first component, and
                                         + (1-Q) (psi(alpha2+N) - ln(beta2+E))).
 
 Pairs with little data shrink toward the bulk of all pairs; well-supported
-pairs keep close to N/E.
+pairs keep close to N/E. EB05 and EB95 are the 5% and 95% quantiles of the
+posterior of lambda (bisection on the mixture CDF, one Arrow batch of pairs at
+a time); EB05 is the usual ranking key for review.
 
 The five prior parameters are fitted by maximum likelihood of the negative
 binomial marginals. The fit runs on a bounded summary: pairs are counted per
@@ -25,8 +27,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Counts kept exact up to this value; above it N is binned on a log scale.
 EXACT_N = 100
@@ -179,10 +183,113 @@ def shrink(pairs: DataFrame, prior) -> DataFrame:
             .withColumn("ic", post_log / F.lit(math.log(2.0))))
 
 
+def gamma_p(a: np.ndarray, x: np.ndarray, max_terms: int = 1000, eps: float = 1e-15) -> np.ndarray:
+    """Regularized lower incomplete gamma P(a, x), vectorized.
+
+    The power series is used below x = a + 1 and the continued fraction for
+    the upper tail above it; both stop once every element has converged.
+    """
+    a = np.asarray(a, dtype=float)
+    x = np.asarray(x, dtype=float)
+    out = np.zeros(np.broadcast(a, x).shape)
+    a, x = np.broadcast_to(a, out.shape), np.broadcast_to(x, out.shape)
+    pos = x > 0
+    log_front = np.where(pos, a * np.log(np.where(pos, x, 1.0)) - x - _lgamma_np(a), -np.inf)
+    low = pos & (x < a + 1.0)
+    if low.any():
+        aa, xx = a[low], x[low]
+        term = 1.0 / aa
+        total = term.copy()
+        for k in range(1, max_terms):
+            term = term * xx / (aa + k)
+            total = total + term
+            if np.all(np.abs(term) <= eps * np.abs(total)):
+                break
+        out[low] = np.exp(log_front[low]) * total
+    high = pos & ~low
+    if high.any():
+        aa, xx = a[high], x[high]
+        tiny = 1e-300
+        b = xx + 1.0 - aa
+        c = np.full_like(b, 1.0 / tiny)
+        d = 1.0 / b
+        h = d.copy()
+        for i in range(1, max_terms):
+            an = -i * (i - aa)
+            b = b + 2.0
+            d = an * d + b
+            d = np.where(np.abs(d) < tiny, tiny, d)
+            c = b + an / c
+            c = np.where(np.abs(c) < tiny, tiny, c)
+            d = 1.0 / d
+            step = d * c
+            h = h * step
+            if np.all(np.abs(step - 1.0) <= eps):
+                break
+        out[high] = 1.0 - np.exp(log_front[high]) * h
+    return np.clip(out, 0.0, 1.0)
+
+
+def _mixture_cdf_pdf(lam, n, e, q, prior):
+    a1, b1, a2, b2, _ = prior
+    s1, r1, s2, r2 = a1 + n, b1 + e, a2 + n, b2 + e
+    cdf = q * gamma_p(s1, lam * r1) + (1.0 - q) * gamma_p(s2, lam * r2)
+    log_lam = np.log(lam)
+    pdf1 = np.exp(s1 * np.log(r1) + (s1 - 1.0) * log_lam - r1 * lam - _lgamma_np(s1))
+    pdf2 = np.exp(s2 * np.log(r2) + (s2 - 1.0) * log_lam - r2 * lam - _lgamma_np(s2))
+    return cdf, q * pdf1 + (1.0 - q) * pdf2
+
+
+def posterior_quantile(prob: float, n, e, q, prior, iters: int = 60, tol: float = 1e-10) -> np.ndarray:
+    """The ``prob`` quantile of the posterior gamma mixture of lambda.
+
+    Safeguarded Newton steps on log lambda: each step keeps a bracket that
+    the answer cannot leave and falls back to bisection when Newton would step
+    outside it, so it converges like Newton and never worse than bisection.
+    """
+    n, e, q = (np.asarray(v, dtype=float) for v in (n, e, q))
+    lo = np.full(n.shape, math.log(1e-12))
+    hi = np.full(n.shape, math.log(1e8))
+    a1, b1, a2, b2, _ = prior
+    mean = q * (a1 + n) / (b1 + e) + (1.0 - q) * (a2 + n) / (b2 + e)
+    u = np.clip(np.log(mean), lo, hi)
+    for _ in range(iters):
+        lam = np.exp(u)
+        cdf, pdf = _mixture_cdf_pdf(lam, n, e, q, prior)
+        gap = cdf - prob
+        lo = np.where(gap < 0, u, lo)
+        hi = np.where(gap < 0, hi, u)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            newton = u - gap / (pdf * lam)
+        inside = np.isfinite(newton) & (newton > lo) & (newton < hi)
+        nxt = np.where(inside, newton, (lo + hi) / 2.0)
+        done = np.abs(nxt - u) <= tol
+        u = nxt
+        if np.all(done):
+            break
+    return np.exp(u)
+
+
+def with_bounds(scored: DataFrame, prior, lower: float = 0.05, upper: float = 0.95) -> DataFrame:
+    """EB05 and EB95: posterior quantiles of lambda, computed on Arrow batches of pairs."""
+    bounds_type = T.StructType([T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType())])
+
+    @F.pandas_udf(bounds_type)
+    def bounds(n: pd.Series, e: pd.Series, q: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"lo": posterior_quantile(lower, n, e, q, prior),
+                             "hi": posterior_quantile(upper, n, e, q, prior)})
+
+    b = bounds(F.col("a").cast("double"), F.col("expected"), F.col("q"))
+    # The pair table is small after aggregation (adaptive execution may pack it into one
+    # partition) but each row costs a root search, so spread it over the cluster's cores.
+    width = scored.sparkSession.sparkContext.defaultParallelism
+    return scored.repartition(width).withColumn("_b", b).withColumns({"eb05": F.col("_b.lo"), "eb95": F.col("_b.hi")}).drop("_b")
+
+
 def ebgm(ct: DataFrame) -> DataFrame:
-    """EBGM of every pair of a contingency table, with the fitted prior as columns."""
+    """EBGM, EB05 and EB95 of every pair of a contingency table, with the fitted prior as columns."""
     pairs = with_expected(ct)
     prior = fit_prior(pairs)
     names = ("prior_alpha1", "prior_beta1", "prior_alpha2", "prior_beta2", "prior_p")
-    out = shrink(pairs, prior)
+    out = with_bounds(shrink(pairs, prior), prior)
     return out.withColumns({name: F.lit(v) for name, v in zip(names, prior)})

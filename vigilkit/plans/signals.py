@@ -64,8 +64,8 @@ def prr_chi_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 def ebgm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empirical-Bayes shrunk observed-to-expected ratios of every observed pair."""
     scored = ebgm.ebgm(dp.contingency(read_reports(spark, data_dir)))
-    return scored.select(*PAIR, "a", "expected", "rr", "q", "ebgm", "ic", "prior_alpha1", "prior_beta1",
-                         "prior_alpha2", "prior_beta2", "prior_p")
+    return scored.select(*PAIR, "a", "expected", "rr", "q", "ebgm", "eb05", "eb95", "ic", "prior_alpha1",
+                         "prior_beta1", "prior_alpha2", "prior_beta2", "prior_p")
 
 
 def signal_first_detected(spark: SparkSession, data_dir: str) -> DataFrame:

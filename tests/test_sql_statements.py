@@ -35,6 +35,8 @@ CASES = {
                               ["column_name"]),
     "duplicate_report_groups": (summaries.duplicate_report_groups, summaries.DUPLICATE_REPORT_GROUPS_SQL,
                                 ["first_seq"]),
+    "repeat_patient_pairs": (summaries.repeat_patient_pairs, summaries.REPEAT_PATIENT_PAIRS_SQL,
+                             ["drug_name", "adverse_event"]),
     "contingency_tables": (signals.contingency_tables, signals.CONTINGENCY_TABLES_SQL,
                            ["drug_name", "adverse_event"]),
     "prr_all_pairs": (signals.prr_all_pairs, signals.PRR_ALL_PAIRS_SQL, ["drug_name", "adverse_event"]),

@@ -200,3 +200,20 @@ def age_quantiles_by_event(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx("age", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
     return (rows.groupBy("adverse_event").agg(F.count(F.lit(1)).alias("ages"), q.alias("_q"))
             .select("adverse_event", "ages", F.col("_q")[0].alias("age_p50"), F.col("_q")[1].alias("age_p90")))
+
+
+def repeat_patient_pairs(df: DataFrame) -> DataFrame:
+    """Per observed pair: patients reporting it, patients reporting it more than once, and extra reports.
+
+    Repeated reports of one patient for one pair are follow-ups or copies
+    rather than independent cases. Two partial aggregates: first per
+    (patient, drug, event), then per pair; rows without a patient are left out.
+    """
+    per_patient = (df.where(F.col("patient_id").isNotNull() & F.col("drug_name").isNotNull()
+                            & F.col("adverse_event").isNotNull())
+                   .groupBy("patient_id", *PAIR).agg(F.count(F.lit(1)).alias("_n")))
+    return (per_patient.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count_if(F.col("_n") >= 2).alias("repeat_patients"),
+        F.sum(F.col("_n") - F.lit(1)).cast("bigint").alias("repeat_reports"))
+        .where(F.col("repeat_patients") > 0))

@@ -64,6 +64,11 @@ def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.duplicate_groups(read_reports(spark, data_dir))
 
 
+def repeat_patient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs reported more than once by the same patient, with patient and extra-report counts."""
+    return summaries.repeat_patient_pairs(read_reports(spark, data_dir))
+
+
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most reported pairs."""
     return summaries.top_pairs(read_reports(spark, data_dir), 20)
@@ -185,3 +190,11 @@ SELECT column_name, count(*) AS "rows", count_if(is_null) AS nulls,
   count_if(txt AND v IS NOT NULL AND regexp_matches(v, '^\\s|\\s$')) AS padded
 FROM cols GROUP BY column_name
 """
+
+REPEAT_PATIENT_PAIRS_SQL = """
+WITH p AS (SELECT patient_id, drug_name, adverse_event, count(*) AS n FROM case_reports
+           WHERE patient_id IS NOT NULL AND drug_name IS NOT NULL AND adverse_event IS NOT NULL GROUP BY 1, 2, 3)
+SELECT drug_name, adverse_event, count(*) AS patients, count_if(n >= 2) AS repeat_patients,
+  sum(n - 1)::BIGINT AS repeat_reports
+FROM p GROUP BY 1, 2 HAVING count_if(n >= 2) > 0
+"""

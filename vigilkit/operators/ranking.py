@@ -50,8 +50,11 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
             .where(F.col("_r1") <= k).drop("_r1", "_salt"))
     stage2 = Window.partitionBy(*group_cols).orderBy(*order)
     ranked = kept.withColumn(rank_col, F.row_number().over(stage2).cast("int"))
-    cap = F.lit(k) if limit_col is None else F.least(F.lit(k), F.col(limit_col))
-    return ranked.where(F.col(rank_col) <= cap)
+    # A literal bound lets Spark cut each group to k rows before the shuffle, too.
+    ranked = ranked.where(F.col(rank_col) <= F.lit(k))
+    if limit_col is not None:
+        ranked = ranked.where(F.col(rank_col) <= F.col(limit_col))
+    return ranked
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",

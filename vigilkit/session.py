@@ -18,7 +18,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     join partitions are split, and shuffle partitions are coalesced. Static
     broadcast planning from file-size estimates is off: a join side is
     broadcast only when its measured runtime size is under the adaptive
-    threshold, or when a job has counted it first.
+    threshold, or when a job has counted it first. Per-group top-k windows
+    with a limit up to 4096 rows get a map-side partial limit before their
+    shuffle (the saved searches return up to 2000 rows each).
     On a cluster, raise ``shuffle_partitions`` to a few times the core count.
     """
     builder = (
@@ -29,6 +31,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
         .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", "4096")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import severity
 from vigilkit.operators.parallel import spread
+from vigilkit.sources.versions import latest_version, mark_complete, new_version
 
 # Categorical features in model order, their code columns, and the numeric feature.
 CATEGORICAL = ("sex", "drug_name", "indication", "adverse_event")
@@ -159,31 +160,46 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``is_signal`` and ``probability`` (of class 1); a narrow transform on executors."""
-    scored = model.transform(spread(df) if not df.isStreaming else df)
+    scored = model.transform(df)
     prob = vector_to_array(F.col("probability"))[1]
     keep = [c for c in df.columns]
     return scored.select(*keep, (prob > 0.5).alias("is_signal"), prob.alias("probability"))
 
 
 def save(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save the bundle as a new version below ``path``; loads take the newest complete one.
+
+    A job that dies while writing leaves the previous bundle in use.
+    """
+    version = new_version(path)
+    model.write().save(version)
+    mark_complete(SparkSession.getActiveSession(), version)
     _LOADED.pop(path, None)
 
 
 _LOADED: dict[str, PipelineModel] = {}
 
 
+def _complete_version(path: str) -> str | None:
+    spark = SparkSession.getActiveSession()
+    return latest_version(spark, path, marker="_COMPLETE")
+
+
 def load(path: str) -> PipelineModel:
-    """Load a saved bundle; a missing model raises. A bundle is read once per process."""
+    """Load the newest saved bundle below ``path``; a missing model raises.
+
+    A bundle is read once per process.
+    """
     if path not in _LOADED:
-        _LOADED[path] = PipelineModel.load(path)
+        version = _complete_version(path)
+        if version is None:
+            raise FileNotFoundError(f"no saved triage model at {path}")
+        _LOADED[path] = PipelineModel.load(version)
     return _LOADED[path]
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    return latest_version(spark, path, marker="_COMPLETE") is not None
 
 
 def load_or_train(spark: SparkSession, reports: DataFrame, path: str) -> PipelineModel:

@@ -12,6 +12,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     work after it (regex matching, text spans, tree training, model scoring)
     would run on one core. Large inputs already have many partitions and are
     returned unchanged, so this costs a shuffle only where it pays for itself.
+    Call it on a file scan and narrow steps after it; a shuffle's output is
+    already as wide as the shuffle, and asking an adaptive plan for its
+    partition count would run its stages early.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism

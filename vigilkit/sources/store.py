@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilkit.sources.tables import REQUIRED_COLUMNS
+from vigilkit.sources.versions import latest_version, new_version
 
 
 class MissingColumnsError(ValueError):
@@ -28,47 +26,19 @@ def check_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
 class ReportStore:
     """A report table kept as versioned Parquet folders below ``path``.
 
-    ``replace`` validates first, writes the new table into a fresh version
-    folder and only then points ``_current`` at it, so a rejected input or a
-    job that dies mid-write leaves the previous table readable. ``append``
-    adds a new part folder to the current version.
+    ``replace`` validates first and then writes the new table into a fresh
+    version folder; readers take the newest complete version, so a rejected
+    input or a job that dies mid-write leaves the previous table readable.
+    ``append`` adds files to the current version.
     """
 
-    POINTER = "_current"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def current_version(self) -> str | None:
         """Folder of the current table, or None before the first write."""
-        p, fs = self._fs(f"{self.path}/{self.POINTER}")
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            name = reader.readLine()
-        finally:
-            stream.close()
-        return f"{self.path}/{name.strip()}" if name else None
-
-    def _point_to(self, name: str) -> None:
-        tmp, fs = self._fs(f"{self.path}/.{self.POINTER}-{uuid.uuid4().hex}")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(name.encode("utf-8")))
-        finally:
-            out.close()
-        final, _ = self._fs(f"{self.path}/{self.POINTER}")
-        fs.delete(final, False)
-        fs.rename(tmp, final)
+        return latest_version(self.spark, self.path)
 
     def exists(self) -> bool:
         """True once a table has been written."""
@@ -82,9 +52,7 @@ class ReportStore:
 
     def replace(self, df: DataFrame) -> None:
         check_columns(df)
-        name = f"v={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
-        self._point_to(name)
+        df.write.mode("errorifexists").parquet(new_version(self.path))
 
     def append(self, df: DataFrame) -> None:
         check_columns(df)

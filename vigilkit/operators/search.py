@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import dates, scores, severity
 from vigilkit.operators import ranking, scoring
-from vigilkit.operators.parallel import broadcast_if_small, spread
+from vigilkit.operators.parallel import broadcast_within, spread
 
 # Inline flags that make a pattern case-insensitive with Unicode case folding.
 REGEX_FLAGS = "(?iU)"
@@ -130,10 +130,15 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     norm = normalize_searches(searches).where("valid")
     drugs = reports.select("drug_name").distinct()
     events = reports.select("adverse_event").distinct()
-    drug_ok = broadcast_if_small(_pattern_matches(norm, drugs, "drug_name", "drug_pat"))
-    event_ok = broadcast_if_small(_pattern_matches(norm, events, "adverse_event", "event_pat"))
-    params = broadcast_if_small(
-        norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows"))
+    # Proven bounds for the broadcast decisions: a match table has at most one row per
+    # search and distinct value (null included); the parameters one row per search.
+    n_searches = searches.count()
+    n_drugs, n_events = reports.agg(F.count_distinct("drug_name"), F.count_distinct("adverse_event")).first()
+    drug_ok = broadcast_within(_pattern_matches(norm, drugs, "drug_name", "drug_pat"), n_searches * (n_drugs + 1))
+    event_ok = broadcast_within(_pattern_matches(norm, events, "adverse_event", "event_pat"),
+                                n_searches * (n_events + 1))
+    params = broadcast_within(
+        norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows"), n_searches)
 
     r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "date_reported",
                               severity.case_severity().alias("severity")))

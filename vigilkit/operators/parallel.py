@@ -23,23 +23,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-# Largest row count a side may have to be broadcast by ``broadcast_if_small``.
+# Largest row count a join side may have to be broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay shuffle-joined.
-
-    Static size estimates can be wrong in both directions (a small file of a
-    big table, a join output that is really tiny), so the decision rests on
-    the measured row count of the side itself.
-    """
-    from pyspark.sql import functions as F
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def broadcast_within(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a proven upper bound on its rows is small enough."""
     from pyspark.sql import functions as F

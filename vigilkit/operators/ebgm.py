@@ -283,7 +283,8 @@ def with_bounds(scored: DataFrame, prior, lower: float = 0.05, upper: float = 0.
     # The pair table is small after aggregation (adaptive execution may pack it into one
     # partition) but each row costs a root search, so spread it over the cluster's cores.
     width = scored.sparkSession.sparkContext.defaultParallelism
-    return scored.repartition(width).withColumn("_b", b).withColumns({"eb05": F.col("_b.lo"), "eb95": F.col("_b.hi")}).drop("_b")
+    with_b = scored.repartition(width).withColumn("_b", b)
+    return with_b.withColumns({"eb05": F.col("_b.lo"), "eb95": F.col("_b.hi")}).drop("_b")
 
 
 def ebgm(ct: DataFrame) -> DataFrame:

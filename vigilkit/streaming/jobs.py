@@ -12,8 +12,10 @@ double-counts a row:
 - stateless splits (quarantine, staging) write one folder per batch id, so a
   replayed batch overwrites its own output.
 
-``run`` drives a job with ``availableNow`` (all data present now, in bounded
-micro-batches) and returns when the source is drained.
+By default a job drains what is present now (``availableNow``, in bounded
+micro-batches) and ``run`` returns when the source is drained; pass
+``every='1 minute'`` to a ``start_*`` function to keep it running on a
+processing-time trigger instead.
 """
 
 from __future__ import annotations
@@ -78,9 +80,10 @@ def _write_complete(out_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(df: DataFrame, mode: str, writer, checkpoint: str, trigger_once: bool = True):
+def _start(df: DataFrame, mode: str, writer, checkpoint: str, every: str | None = None):
+    """Start the query: drain what is there now, or with ``every`` (e.g. '1 minute') keep running."""
     w = df.writeStream.outputMode(mode).foreachBatch(writer).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True).start() if trigger_once else w.start()
+    return w.trigger(processingTime=every).start() if every else w.trigger(availableNow=True).start()
 
 
 # ---- running totals and counts -----------------------------------------------
@@ -95,14 +98,14 @@ def pair_counts(stream: DataFrame) -> DataFrame:
             .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("count")))
 
 
-def start_report_totals(stream: DataFrame, out_path: str, checkpoint: str):
+def start_report_totals(stream: DataFrame, out_path: str, checkpoint: str, every: str | None = None):
     """Running totals of all and flagged reports; the one-row table is rewritten each batch."""
-    return _start(report_totals(stream), "complete", _write_complete(out_path), checkpoint)
+    return _start(report_totals(stream), "complete", _write_complete(out_path), checkpoint, every)
 
 
-def start_pair_counts(stream: DataFrame, out_path: str, checkpoint: str):
+def start_pair_counts(stream: DataFrame, out_path: str, checkpoint: str, every: str | None = None):
     """Running count per pair; the full count table is rewritten after each batch."""
-    return _start(pair_counts(stream), "complete", _write_complete(out_path), checkpoint)
+    return _start(pair_counts(stream), "complete", _write_complete(out_path), checkpoint, every)
 
 
 # ---- monthly counts merged in place ------------------------------------------
@@ -152,13 +155,14 @@ def _merge_into(table_path: str, keys: list[str]) -> Callable[[DataFrame, int],
     return merge
 
 
-def start_monthly_counts(stream: DataFrame, table_path: str, checkpoint: str):
+def start_monthly_counts(stream: DataFrame, table_path: str, checkpoint: str, every: str | None = None):
     """Counts per pair and month; changed month rows are updated in place each batch.
 
     Late rows count in their own month, so no watermark applies and state
     holds one row per pair and month.
     """
-    return _start(monthly_pair_counts(stream), "update", _merge_into(table_path, [*PAIR, "month"]), checkpoint)
+    merge = _merge_into(table_path, [*PAIR, "month"])
+    return _start(monthly_pair_counts(stream), "update", merge, checkpoint, every)
 
 
 # ---- daily serious volume with a quarantine ------------------------------------
@@ -181,9 +185,10 @@ def _split_daily(out_path: str, days: int) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_serious_volume(stream: DataFrame, out_path: str, checkpoint: str, late_days: int = LATE_DAYS):
+def start_serious_volume(stream: DataFrame, out_path: str, checkpoint: str, every: str | None = None,
+                         late_days: int = LATE_DAYS):
     """Per-batch daily counts and a quarantine of late or undated rows, both idempotent per batch."""
-    return _start(stream, "append", _split_daily(out_path, late_days), checkpoint)
+    return _start(stream, "append", _split_daily(out_path, late_days), checkpoint, every)
 
 
 def read_serious_volume(spark: SparkSession, out_path: str) -> DataFrame:
@@ -210,16 +215,17 @@ def _write_pair_means(out_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_triaged_pairs(stream: DataFrame, out_path: str, checkpoint: str):
+def start_triaged_pairs(stream: DataFrame, out_path: str, checkpoint: str, every: str | None = None):
     """Cases scored with the stand-in probability; running count and mean per signal pair."""
     scored = stream.withColumn("probability", scores.stand_in_probability("case_id"))
-    return _start(triaged_pair_totals(scored), "complete", _write_pair_means(out_path), checkpoint)
+    return _start(triaged_pair_totals(scored), "complete", _write_pair_means(out_path), checkpoint, every)
 
 
-def start_triage_with_model(stream: DataFrame, model: PipelineModel, out_path: str, checkpoint: str):
+def start_triage_with_model(stream: DataFrame, model: PipelineModel, out_path: str, checkpoint: str,
+                            every: str | None = None):
     """Cases scored by one loaded model bundle; running count and mean probability per signal pair."""
     scored = triage.predict(model, stream)
-    return _start(triaged_pair_totals(scored), "complete", _write_pair_means(out_path), checkpoint)
+    return _start(triaged_pair_totals(scored), "complete", _write_pair_means(out_path), checkpoint, every)
 
 
 # ---- upload lines ----------------------------------------------------------------
@@ -243,10 +249,11 @@ def _stage_lines(files: DataFrame, width: int, out_path: str) -> Callable[[DataF
     return write
 
 
-def start_upload_ingest(stream: DataFrame, files: DataFrame, out_path: str, checkpoint: str):
+def start_upload_ingest(stream: DataFrame, files: DataFrame, out_path: str, checkpoint: str,
+                        every: str | None = None):
     """Stage conformed lines per batch; lines of files lacking required columns go to quarantine."""
     width = uploads.max_header_width(files)
-    return _start(stream, "append", _stage_lines(files, width, out_path), checkpoint)
+    return _start(stream, "append", _stage_lines(files, width, out_path), checkpoint, every)
 
 
 def read_upload_reports(spark: SparkSession, out_path: str) -> DataFrame:

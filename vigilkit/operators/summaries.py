@@ -171,8 +171,19 @@ def quality_counts(df: DataFrame) -> DataFrame:
 
 def duplicate_groups(df: DataFrame, fields=("patient_id", "sex", "age", "drug_name", "indication",
                                             "adverse_event", "outcome", "date_reported")) -> DataFrame:
-    """Groups of two or more reports equal in every content field (null equals null)."""
-    return (df.groupBy(*fields).agg(
+    """Groups of two or more reports equal in every content field (null equals null).
+
+    A first aggregate counts a 64-bit hash of the fields (map-side combined,
+    cheap whatever the text widths); only rows whose hash occurs twice or more
+    go on to the exact grouping that builds the lists, so the wide aggregate
+    sees the candidate copies rather than the whole table. Hash collisions only
+    add candidates, which the exact grouping then separates.
+    """
+    key = F.xxhash64(*[F.col(c) for c in fields])
+    repeated = (df.select(key.alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select("_k"))
+    candidates = df.withColumn("_k", key).join(repeated, on="_k", how="left_semi")
+    return (candidates.groupBy(*fields).agg(
         F.min("report_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("report_seq")).alias("seqs"),
         F.min("received_at").alias("first_received"))

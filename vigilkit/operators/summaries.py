@@ -99,11 +99,14 @@ def event_stats_all(df: DataFrame, salt_buckets: int | None = ranking.DEFAULT_SA
     whole in one task.
     """
     rows = df.where(F.col("adverse_event").isNotNull())
-    anchors = rows.groupBy("adverse_event").agg(F.max("date_reported").alias("anchor"))
-    with_anchor = rows.join(anchors, on="adverse_event")
-    totals = with_anchor.groupBy("adverse_event").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(scores.is_recent("date_reported", F.col("anchor"))).alias("recent_30d"))
+    # Totals from (event, timestamp) cells: reports mostly share midnight timestamps, so
+    # the cells are far fewer than the rows, and only they meet the per-event anchors.
+    cells = rows.groupBy("adverse_event", "date_reported").agg(F.count(F.lit(1)).alias("_n"))
+    anchors = cells.groupBy("adverse_event").agg(F.max("date_reported").alias("anchor"))
+    recent = scores.is_recent("date_reported", F.col("anchor"))
+    totals = (cells.join(anchors, on="adverse_event").groupBy("adverse_event").agg(
+        F.sum("_n").alias("total"),
+        F.coalesce(F.sum(F.when(recent, F.col("_n"))), F.lit(0)).cast("bigint").alias("recent_30d")))
     by_drug = (rows.where(F.col("drug_name").isNotNull()).groupBy("adverse_event", "drug_name")
                .agg(F.count(F.lit(1)).alias("count")))
     top_drugs = ranking.top_k_per_group(by_drug, ["adverse_event"],

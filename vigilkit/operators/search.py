@@ -132,7 +132,7 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     events = reports.select("adverse_event").distinct()
     # Proven bounds for the broadcast decisions: a match table has at most one row per
     # search and distinct value (null included); the parameters one row per search.
-    n_searches = searches.count()
+    n_searches, k = searches.agg(F.count(F.lit(1)), F.max("max_rows")).first()
     n_drugs, n_events = reports.agg(F.count_distinct("drug_name"), F.count_distinct("adverse_event")).first()
     drug_ok = broadcast_within(_pattern_matches(norm, drugs, "drug_name", "drug_pat"), n_searches * (n_drugs + 1))
     event_ok = broadcast_within(_pattern_matches(norm, events, "adverse_event", "event_pat"),
@@ -168,8 +168,7 @@ def run_saved_searches(reports: DataFrame, searches: DataFrame,
     score = scores.signal_score("severity", "pair_count", "date_reported", "anchor")
     scored = (kept.join(counts, on=keys, how="left").join(anchors, on="search_id", how="left")
               .select("search_id", "report_seq", "max_rows", score.alias("signal_score")))
-    k = searches.agg(F.max("max_rows")).first()[0] or 0
     order = [F.col("signal_score").desc_nulls_last(), F.col("report_seq").asc()]
-    best = ranking.top_k_per_group(scored, ["search_id"], order, int(k), salt_of=F.col("report_seq"),
+    best = ranking.top_k_per_group(scored, ["search_id"], order, int(k or 0), salt_of=F.col("report_seq"),
                                    salt_buckets=salt_buckets, limit_col="max_rows")
     return best.select("search_id", "rank", "report_seq", "signal_score")

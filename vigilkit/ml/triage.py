@@ -160,7 +160,10 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``is_signal`` and ``probability`` (of class 1); a narrow transform on executors."""
-    scored = model.transform(df)
+    forest = model.stages[-1].copy()
+    # Only the class probability is needed: skip the raw-score and label columns.
+    forest.setRawPredictionCol("").setPredictionCol("")
+    scored = PipelineModel(stages=[*model.stages[:-1], forest]).transform(df)
     prob = vector_to_array(F.col("probability"))[1]
     keep = [c for c in df.columns]
     return scored.select(*keep, (prob > 0.5).alias("is_signal"), prob.alias("probability"))

@@ -135,9 +135,9 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
     """Label, encode, split 80/20 and fit the forest.
 
     Codes and scaling are fitted on all reports, as the label rule is known
-    for every stored report. Returns the model bundle and the labelled,
-    encoded held-out rows (with ``split``) for evaluation. Training data with
-    a single label is refused.
+    for every stored report. Returns the model bundle and the labelled
+    held-out rows (with ``label`` and ``split``) for evaluation. Training data
+    with a single label is refused.
     """
     labelled = with_null_category(reports).withColumn("label", label_column().cast("double"))
     labelled = labelled.withColumn("split", split_column())
@@ -165,8 +165,7 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     forest.setRawPredictionCol("").setPredictionCol("")
     scored = PipelineModel(stages=[*model.stages[:-1], forest]).transform(df)
     prob = vector_to_array(F.col("probability"))[1]
-    keep = [c for c in df.columns]
-    return scored.select(*keep, (prob > 0.5).alias("is_signal"), prob.alias("probability"))
+    return scored.select(*df.columns, (prob > 0.5).alias("is_signal"), prob.alias("probability"))
 
 
 def save(model: PipelineModel, path: str) -> None:

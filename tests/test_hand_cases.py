@@ -140,3 +140,9 @@ def test_empty_table_keeps_schema(spark):
     assert (k["total_reports"], k["flagged_events"], k["new_signals_detected"], k["top_risk_drugs"]) == (0, 0, 0, [])
     e = summaries.event_stats(empty, "rash").first()
     assert (e["total"], e["recent_30d"], e["by_drug"], e["cases"]) == (0, 0, [], [])
+
+
+def test_rising_only_option(eight):
+    all_signs = [r["n_value"] for r in trends.top_slopes(eight, 5).orderBy("rank").collect()]
+    rising = [r["n_value"] for r in trends.top_slopes(eight, 5, positive_only=True).orderBy("rank").collect()]
+    assert all_signs == [22, 9, 7, 0, 0] and rising == [22, 9, 7]

@@ -219,3 +219,25 @@ def test_store_versions_and_rejection(spark, tmp_path):
     assert store.read().count() == 2
     store.append(first)
     assert store.read().count() == 3
+
+
+def test_csv_ingest_receipt_and_rejection(spark, tmp_path):
+    """Made-up CSV uploads: an accepted one replaces the table, a rejected one leaves it."""
+    from vigilkit.sources import csv_reports
+    good = tmp_path / "good.csv"
+    good.write_text("drug_name,adverse_event,outcome,date_reported,age\n"
+                    "Alpha,Rash,Fatal,2024-01-05,45\nBeta,\"Rash, mild\",NA,junk,unknown\n")
+    bad = tmp_path / "bad.csv"
+    bad.write_text("Drug_Name,adverse_event,outcome\nAlpha,Rash,Fatal\n")
+    store = ReportStore(spark, str(tmp_path / "store"))
+    receipt = csv_reports.ingest_csv(spark, str(good), store)
+    assert receipt["rows"] == 2 and receipt["columns"][:9] == [
+        "report_seq", "patient_id", "sex", "age", "drug_name", "indication", "adverse_event", "outcome",
+        "date_reported"]
+    with pytest.raises(MissingColumnsError) as err:
+        csv_reports.ingest_csv(spark, str(bad), store)
+    assert err.value.missing == ["drug_name", "date_reported"]
+    rows = sorted(store.read().collect(), key=lambda r: r["report_seq"])
+    assert [(r["patient_id"], r["drug_name"], r["adverse_event"], r["outcome"], r["age"]) for r in rows] == [
+        (1, "Alpha", "Rash", "Fatal", 45.0), (2, "Beta", "Rash, mild", None, None)]
+    assert rows[0]["date_reported"] == dt.datetime(2024, 1, 5) and rows[1]["date_reported"] is None

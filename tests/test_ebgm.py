@@ -42,3 +42,11 @@ def test_incomplete_gamma_and_bounds(spark, sf001):
     out = ebgm.ebgm(dp.contingency(reports)).collect()
     for r in out:
         assert r["eb05"] <= r["ebgm"] <= r["eb95"]
+
+
+def test_review_ranking_order(spark, sf001):
+    from vigilkit.plans import signals
+    rows = sorted(signals.ebgm_review_ranking(spark, sf001).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert all(x["eb05"] >= y["eb05"] for x, y in zip(rows, rows[1:]))
+    assert all(r["eb05"] <= r["ebgm"] <= r["eb95"] for r in rows)

@@ -77,6 +77,25 @@ def signal_first_detected(spark: SparkSession, data_dir: str) -> DataFrame:
     return dp.first_signals(read_reports(spark, data_dir))
 
 
+def ebgm_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed pair in review order: EB05 descending, with EBGM, PRR and the trend N.
+
+    EB05, the lower 5% posterior bound of the reporting ratio, puts pairs with
+    strong and well-supported excess reporting first; PRR and the twelve-month
+    N show whether the excess is raw or rising. Pairs without rows in the
+    window have N = 0.
+    """
+    reports = read_reports(spark, data_dir)
+    ct = dp.contingency(reports)
+    scored = ebgm.ebgm(ct).select(*PAIR, "a", "expected", "ebgm", "eb05", "eb95", stats.prr().alias("prr"))
+    slopes = trends.sparse_slopes(reports)
+    joined = (scored.join(slopes, on=PAIR, how="left")
+              .withColumn("n_value", F.coalesce(F.col("n_value"), F.lit(0).cast("bigint"))))
+    ranked = ranking.global_rank(joined, [F.col("eb05").desc(), F.col("drug_name").asc(),
+                                          F.col("adverse_event").asc()])
+    return ranked.select("rank", *PAIR, "a", "expected", "ebgm", "eb05", "eb95", "prr", "n_value")
+
+
 # ---- trends ------------------------------------------------------------------
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,23 @@ def test_rising_only_option(eight):
     all_signs = [r["n_value"] for r in trends.top_slopes(eight, 5).orderBy("rank").collect()]
     rising = [r["n_value"] for r in trends.top_slopes(eight, 5, positive_only=True).orderBy("rank").collect()]
     assert all_signs == [22, 9, 7, 0, 0] and rising == [22, 9, 7]
+
+
+def test_alert_list(spark, eight, tmp_path):
+    from vigilkit.plans import signals
+    folder = tmp_path / "eight"
+    eight.write.parquet(str(folder / "case_reports.parquet"))
+    got = [(r["position"], r["message"], r["severity"]) for r in
+           signals.alerts(spark, str(folder)).orderBy("position").collect()]
+    assert got == [(1, "Emerging signal: Alpha — Seizure (slope 0.08)", "low"),
+                   (2, "Emerging signal: Alpha — Rash (slope 0.03)", "low"),
+                   (3, "Emerging signal: Beta — Seizure (slope 0.02)", "low")]
+    # Made-up table for the test: twelve recent fatal reports of one pair, one grid pair only.
+    rows = [(i, 200 + i, "F", 50.0, "Delta", "Pain", "Rash", "Fatal", D(2025, 3, 1 + i)) for i in range(12)]
+    one = spark.createDataFrame(rows, REPORT_SCHEMA).withColumn("received_at", F.col("date_reported"))
+    folder2 = tmp_path / "one"
+    one.write.parquet(str(folder2 / "case_reports.parquet"))
+    got2 = [(r["position"], r["message"], r["severity"]) for r in
+            signals.alerts(spark, str(folder2)).orderBy("position").collect()]
+    assert got2 == [(1, "Emerging signal: Delta — Rash (slope 0.46)", "medium"),
+                    (2, "High severity volume: 12 serious outcomes in 30 days", "high")]

@@ -104,22 +104,31 @@ def grid_slopes(df: DataFrame) -> DataFrame:
             .withColumn("slope", slope()))
 
 
-def top_slopes(df: DataFrame, k: int, positive_only: bool = False) -> DataFrame:
-    """The ``k`` grid pairs with the largest N (ties by drug, event), of any sign.
+def top_slopes_counted(df: DataFrame, k: int, positive_only: bool = False) -> tuple[DataFrame, int]:
+    """The ``k`` grid pairs with the largest N (ties by drug, event), and how many there are.
 
     When at least ``k`` pairs have a positive N - the usual case - no zero or
     negative pair can enter the top k, so the answer comes from the sparse
     sums alone; only otherwise is the drugs x events grid built. The choice
-    rests on one scalar count. With ``positive_only`` only rising pairs are
-    ranked, so fewer than ``k`` rows may come back.
+    rests on one scalar count, which also gives the number of rows returned.
+    With ``positive_only`` only rising pairs are ranked, so fewer than ``k``
+    rows may come back.
     """
     from vigilkit.operators import ranking
     order = [F.col("n_value").desc(), F.col("drug_name").asc(), F.col("adverse_event").asc()]
     sparse = sparse_slopes(df)
-    positive = sparse.where(F.col("n_value") > 0)
-    if positive_only or positive.count() >= k:
-        return ranking.top_k(positive.withColumn("slope", slope()), order, k)
-    return ranking.top_k(grid_slopes(df), order, k)
+    positive = sparse.where(F.col("n_value") > 0).withColumn("slope", slope())
+    n_positive = positive.count()
+    if positive_only or n_positive >= k:
+        return ranking.top_k(positive, order, k), min(k, n_positive)
+    rows = grid_rows(df)
+    cells = rows.agg(F.count_distinct("drug_name") * F.count_distinct("adverse_event")).first()[0] or 0
+    return ranking.top_k(grid_slopes(df), order, k), min(k, int(cells))
+
+
+def top_slopes(df: DataFrame, k: int, positive_only: bool = False) -> DataFrame:
+    """The ``k`` grid pairs with the largest N (ties by drug, event); see ``top_slopes_counted``."""
+    return top_slopes_counted(df, k, positive_only)[0]
 
 
 def window_months(anchor: Column) -> Column:

@@ -140,7 +140,7 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     the 30 days up to the anchor. Positions number the alerts in this order.
     """
     reports = read_reports(spark, data_dir)
-    steep = trends.top_slopes(reports, ALERT_SLOPES)
+    steep, n_trends = trends.top_slopes_counted(reports, ALERT_SLOPES)
     trend_alerts = steep.select(
         F.col("rank").alias("position"),
         F.format_string("Emerging signal: %s — %s (slope %.2f)", "drug_name", "adverse_event",
@@ -149,9 +149,8 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     anchor = scoring.anchor_of(reports)
     n_serious = reports.agg(F.count_if(severity.is_serious() & scores.is_recent("date_reported", anchor))
                             .alias("n"))
-    n_trends = trend_alerts.select(F.count(F.lit(1))).scalar()
     volume = (n_serious.where(F.col("n") >= VOLUME_ALERT_MIN)
-              .select((n_trends + 1).cast("int").alias("position"),
+              .select(F.lit(n_trends + 1).cast("int").alias("position"),
                       F.format_string("High severity volume: %d serious outcomes in 30 days", "n").alias("message"),
                       F.lit("high").alias("severity")))
     return trend_alerts.unionByName(volume)

@@ -63,6 +63,7 @@ CASES = {
     "top_pairs_by_prr": (signals.top_pairs_by_prr, signals.TOP_PAIRS_BY_PRR_SQL, ["rank"]),
     "case_narratives": (narratives.case_narratives, narratives.CASE_NARRATIVES_SQL, ["report_seq"]),
     "upload_receipts": (ingest.upload_receipts, ingest.UPLOAD_RECEIPTS_SQL, ["upload_id"]),
+    "conform_legacy_reports": (ingest.conform_legacy_reports, ingest.CONFORM_LEGACY_REPORTS_SQL, ["legacy_id"]),
     "category_codes": (triage.category_codes, triage.CATEGORY_CODES_SQL, ["feature", "value"]),
     "age_standardization": (triage.age_standardization, triage.AGE_STANDARDIZATION_SQL, None),
     "split_reports": (triage.split_reports, triage.SPLIT_REPORTS_SQL, ["report_seq"]),

@@ -100,3 +100,12 @@ SELECT upload_id, len(missing_columns) = 0 AND NOT parse_error AS accepted, miss
                                    lambda c: NOT list_contains(names, c))) END AS columns
 FROM r
 """
+
+CONFORM_LEGACY_REPORTS_SQL = """
+SELECT row_number() OVER (ORDER BY id) AS report_seq, row_number() OVER (ORDER BY id) AS patient_id,
+  sex, age::DOUBLE AS age, drug_name, indication, adverse_event, outcome,
+  CASE WHEN regexp_full_match(date_reported, '\\d{4}-\\d{2}-\\d{2}')
+       THEN try_strptime(date_reported, '%Y-%m-%d') END AS date_reported,
+  id AS legacy_id
+FROM legacy_reports
+"""

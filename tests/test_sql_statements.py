@@ -37,6 +37,7 @@ CASES = {
                                 ["first_seq"]),
     "repeat_patient_pairs": (summaries.repeat_patient_pairs, summaries.REPEAT_PATIENT_PAIRS_SQL,
                              ["drug_name", "adverse_event"]),
+    "approx_top_pairs": (summaries.approx_top_pairs, summaries.APPROX_TOP_PAIRS_SQL, ["rank"]),
     "contingency_tables": (signals.contingency_tables, signals.CONTINGENCY_TABLES_SQL,
                            ["drug_name", "adverse_event"]),
     "prr_all_pairs": (signals.prr_all_pairs, signals.PRR_ALL_PAIRS_SQL, ["drug_name", "adverse_event"]),

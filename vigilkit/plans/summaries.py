@@ -198,3 +198,11 @@ SELECT drug_name, adverse_event, count(*) AS patients, count_if(n >= 2) AS repea
   sum(n - 1)::BIGINT AS repeat_reports
 FROM p GROUP BY 1, 2 HAVING count_if(n >= 2) > 0
 """
+
+APPROX_TOP_PAIRS_SQL = """
+SELECT (row_number() OVER (ORDER BY approx_count DESC, drug_name, adverse_event))::INT AS rank,
+  drug_name, adverse_event, approx_count FROM (
+  SELECT drug_name, adverse_event, count(*) AS approx_count FROM case_reports
+  WHERE drug_name IS NOT NULL AND adverse_event IS NOT NULL GROUP BY 1, 2)
+ORDER BY rank LIMIT 20
+"""

@@ -45,6 +45,8 @@ CASES = {
     "prr_distinct_pairs": (signals.prr_distinct_pairs, signals.PRR_DISTINCT_PAIRS_SQL,
                            ["drug_name", "adverse_event"]),
     "prr_by_year": (signals.prr_by_year, signals.PRR_BY_YEAR_SQL, ["year", "drug_name", "adverse_event"]),
+    "stratified_prr": (signals.stratified_prr, signals.STRATIFIED_PRR_SQL,
+                       ["sex_group", "age_band", "drug_name", "adverse_event"]),
     "reporting_odds_ratio": (signals.reporting_odds_ratio, signals.REPORTING_ODDS_RATIO_SQL,
                              ["drug_name", "adverse_event"]),
     "prr_chi_squared": (signals.prr_chi_squared, signals.PRR_CHI_SQUARED_SQL, ["drug_name", "adverse_event"]),

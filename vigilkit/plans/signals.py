@@ -77,6 +77,41 @@ def signal_first_detected(spark: SparkSession, data_dir: str) -> DataFrame:
     return dp.first_signals(read_reports(spark, data_dir))
 
 
+# Sex groups: upper-cased, trimmed text M or MALE is M, F or FEMALE is F, anything else U.
+SEX_GROUPS = {"M": "M", "MALE": "M", "F": "F", "FEMALE": "F"}
+# Age bands as (label, upper bound) in years: below 18, below 45, below 65, up to 120 inclusive.
+# Zero, negative, missing or larger ages are 'unknown'.
+AGE_BANDS = (("0-17", 18.0), ("18-44", 45.0), ("45-64", 65.0))
+OLDEST_BAND, MAX_AGE = "65+", 120.0
+
+
+def sex_group() -> F.Column:
+    text = F.upper(F.trim(F.col("sex")))
+    out = None
+    for key, value in SEX_GROUPS.items():
+        out = F.when(text == key, value) if out is None else out.when(text == key, value)
+    return out.otherwise(F.lit("U"))
+
+
+def age_band() -> F.Column:
+    age = F.col("age")
+    out = F.when(age.isNull() | (age <= 0) | (age > MAX_AGE), F.lit("unknown"))
+    for label, upper in AGE_BANDS:
+        out = out.when(age < upper, F.lit(label))
+    return out.otherwise(F.lit(OLDEST_BAND))
+
+
+def stratified_prr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PRR of every pair within each sex group and age band.
+
+    Each stratum is its own population (null drug or event included), so a
+    signal confined to one group shows there even when the overall PRR is
+    diluted. One aggregate over (stratum, drug, event) feeds every 2x2 table.
+    """
+    reports = read_reports(spark, data_dir).withColumns({"sex_group": sex_group(), "age_band": age_band()})
+    return dp.with_prr(dp.contingency(reports, by=["sex_group", "age_band"]))
+
+
 def ebgm_review_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed pair in review order: EB05 descending, with EBGM, PRR and the trend N.
 
@@ -429,3 +464,27 @@ h AS (SELECT *, row_number() OVER (PARTITION BY drug_name, adverse_event ORDER B
       WHERE a >= 3 AND prr >= 2 AND chi_squared >= 4)
 SELECT drug_name, adverse_event, month AS first_month, a, b, c, d, prr, chi_squared FROM h WHERE rn = 1
 """
+
+STRATIFIED_PRR_SQL = """
+WITH r AS (
+  SELECT *,
+    CASE upper(trim(sex)) WHEN 'M' THEN 'M' WHEN 'MALE' THEN 'M' WHEN 'F' THEN 'F' WHEN 'FEMALE' THEN 'F'
+      ELSE 'U' END AS sex_group,
+    CASE WHEN age IS NULL OR age <= 0 OR age > 120 THEN 'unknown' WHEN age < 18 THEN '0-17'
+      WHEN age < 45 THEN '18-44' WHEN age < 65 THEN '45-64' ELSE '65+' END AS age_band
+  FROM case_reports),
+cells AS (SELECT sex_group, age_band, drug_name, adverse_event, count(*) AS cell FROM r GROUP BY ALL),
+n AS (SELECT sex_group, age_band, sum(cell) AS n FROM cells GROUP BY 1, 2),
+nd AS (SELECT sex_group, age_band, drug_name, sum(cell) AS n_drug FROM cells WHERE drug_name IS NOT NULL
+       GROUP BY 1, 2, 3),
+ne AS (SELECT sex_group, age_band, adverse_event, sum(cell) AS n_event FROM cells WHERE adverse_event IS NOT NULL
+       GROUP BY 1, 2, 3),
+ct AS (SELECT c.sex_group, c.age_band, c.drug_name, c.adverse_event, c.cell::BIGINT AS a,
+         (nd.n_drug - c.cell)::BIGINT AS b, (ne.n_event - c.cell)::BIGINT AS c,
+         (n.n - nd.n_drug - ne.n_event + c.cell)::BIGINT AS d
+       FROM cells c
+       JOIN nd ON c.sex_group = nd.sex_group AND c.age_band = nd.age_band AND c.drug_name = nd.drug_name
+       JOIN ne ON c.sex_group = ne.sex_group AND c.age_band = ne.age_band AND c.adverse_event = ne.adverse_event
+       JOIN n ON c.sex_group = n.sex_group AND c.age_band = n.age_band)
+SELECT *, """ + _PRR + """ AS prr FROM ct
+"""

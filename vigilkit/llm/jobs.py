@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilkit.llm import packing, prefix_bpe, token_store, word_pieces
+from vigilkit.llm import (
+    fingerprints,
+    near_duplicates,
+    neighbours,
+    packing,
+    prefix_bpe,
+    repeated_text,
+    surrogates,
+    token_store,
+    toxicity,
+    word_pieces,
+)
 from vigilkit.llm.storage import new_folder
 from vigilkit.llm.tokens import read_bytes, tokenizer_path
 from vigilkit.sources.tables import read_table
@@ -45,3 +56,41 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, data_dir, "documents"), read_bytes(tokenizer_path("word_bpe_49k.json")), END_ID)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash of every document, of an edited copy, and their likeness."""
+    return fingerprints.compare_edited(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "change-this-key") -> DataFrame:
+    """All documents with personal data replaced by surrogates. Set a secret ``key`` of your own."""
+    return surrogates.replace(read_table(spark, data_dir, "documents"), key)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: three-word shingles, similarity 0.85 or more."""
+    found = near_duplicates.components(read_table(spark, data_dir, "documents"), size=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without stretches of 100 bytes that occurred before."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, among all others."""
+    vectors = neighbours.usable(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return neighbours.nearest(vectors.where("id % 100 = 0"), vectors, 10)

@@ -22,8 +22,8 @@ from vigilkit.llm.storage import stored
 SHARD_VECTORS = 6000
 # Links of a vector in each direction, near vectors they are chosen from, and one in how many rises a layer.
 LINKS, CHOICE, RISE = 16, 48, 16
-# Vectors that a search keeps in view, and queries that are searched together.
-IN_VIEW, QUERIES_AT_ONCE = 128, 256
+# Vectors that a search keeps in view, queries that are searched together, and queries for which a graph is copied once.
+IN_VIEW, QUERIES_AT_ONCE, QUERIES_OF_BLOCK = 128, 256, 1024
 
 
 def _nearest(vectors: np.ndarray, choice: int) -> np.ndarray:
@@ -152,9 +152,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     result of its own, other rows with an equal vector are. Only vectors with
     equally many components are compared. Queries are searched in blocks, each in every shard.
     """
-    blocks = F.pmod(F.xxhash64("id"), F.lit(queries.count() // QUERIES_AT_ONCE + 1)).alias("block")
-    asked = queries.select(F.size("vector").alias("width"), blocks, F.struct("id", "vector").alias("query"))
-    asked = asked.groupBy("width", "block").agg(F.collect_list("query").alias("queries"))
+    blocks = F.pmod(F.xxhash64("id"), F.lit(queries.count() // QUERIES_OF_BLOCK + 1)).alias("block")
+    grouped = queries.select(F.size("vector").alias("width"), blocks, F.struct("id", "vector").alias("query"))
+    grouped = grouped.groupBy("width", "block").agg(F.collect_list("query").alias("queries"))
 
     def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -163,7 +163,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
                 values = np.frombuffer(one["vectors"], np.float64).reshape(-1, one["width"])
                 layers = [(np.frombuffer(n, np.int32), np.frombuffer(l, np.int32).reshape(-1, 2 * LINKS))
                           for n, l in zip(one["nodes"], one["links"])]
-                near, far = search(values, layers, np.array([q["vector"] for q in one["queries"]]), k + 1)
+                asked = np.array([q["vector"] for q in one["queries"]])
+                parts = [search(values, layers, asked[i:i + QUERIES_AT_ONCE], k + 1) for i in range(0, len(asked), QUERIES_AT_ONCE)]
+                near, far = (np.concatenate(part) for part in zip(*parts))
                 out = [(query["id"], other, distance) for query, nodes, distances in zip(one["queries"], near, np.sqrt(far))
                        for other, distance in sorted(((i, d) for node, d in zip(nodes, distances) if node >= 0
                                                       for i in one["ids"][node] if i != query["id"]), key=lambda x: (x[1], x[0]))[:k]]
@@ -172,7 +174,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
                                                   pa.array(columns[2], pa.float64())], ["query_id", "vec_id", "score"])
 
     graphs = index(vectors, k)
-    pairs = graphs.join(asked, "width").repartition("width", "block", F.xxhash64("vectors"))
+    pairs = graphs.join(grouped, "width").repartition("width", "block", F.xxhash64("vectors"))
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = pairs.mapInArrow(found, "query_id long, vec_id long, score double").withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

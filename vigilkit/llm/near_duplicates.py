@@ -8,8 +8,9 @@
    similarity of two classes, corrected for chance. In each bucket, the tree of the most similar
    pairs is confirmed first; it ties most copies together.
 4. Then all pairs of a bucket that are still in different components and may
-   reach the threshold by their estimate are confirmed. So no link between
-   components is missed, and copies are never expanded into all pairs.
+   reach the threshold by their estimate are compared where they are, and only links
+   that join components leave the task. So no link between components is
+   missed, and copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilkit.llm.components import connected
@@ -31,8 +33,8 @@ ROWS_PER_BAND = 5
 MISSED = 1e-6
 # Standard deviations that an estimate may lie below the threshold.
 MARGIN = 5
-# Buckets with more classes than this are compared in blocks of twice as many, each in a call of its own.
-BLOCK = 2048
+# Buckets with more classes or shingles than this are compared in blocks of twice as many, each in a call of its own.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 21
 MEMO_WORDS = 500_000
 
 
@@ -128,51 +130,93 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return members.join(first, "key", "left_semi").select("key", "node", "n")
 
 
-def _candidates(members: DataFrame, count: int, percent: int, tree: bool) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of a bucket that may be similar enough.
-
-    ``members`` has ``key``, ``node``, ``n``, ``signature`` and ``root``. With
-    ``tree``, only the most similar pairs that hold a bucket together; otherwise all with different roots.
-    """
+def _least_estimate(count: int, percent: int) -> float:
+    """The lowest estimate from ``count`` pairs of bits that a pair at the threshold may have."""
     at = percent / 100 * 0.75 + 0.25
-    least = percent / 100 - MARGIN * math.sqrt(at * (1 - at) / count) / 0.75
-    cells = F.ceil(F.col("n") / BLOCK).cast("int")
+    return percent / 100 - MARGIN * math.sqrt(at * (1 - at) / count) / 0.75
+
+
+def _dealt(members: DataFrame, cells: Column) -> DataFrame:
+    """Each bucket in blocks ``low``, ``high`` of two of its ``cells``, so that any two members meet in one."""
     cell = F.pmod(F.xxhash64("node"), cells).cast("int")
     dealt = members.select("*", cell.alias("cell"), F.explode(F.sequence(F.lit(0), cells - 1)).alias("other"))
-    dealt = dealt.select("key", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"),
-                         "cell", "node", "root", "signature")
+    return dealt.select("*", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
+
+
+def _signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(table.num_rows, -1)
+
+
+def _likely_links(members: DataFrame, count: int, percent: int) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of classes: the most similar ones that hold each bucket together.
+
+    ``members`` has ``key``, ``node``, ``n`` and ``signature``.
+    """
+    least = _least_estimate(count, percent)
+    dealt = _dealt(members, F.ceil(F.col("n") / BLOCK).cast("int")).select("key", "low", "high", "node", "signature")
 
-    def pairs(table: pa.Table) -> pa.Table:
+    def tree(table: pa.Table) -> pa.Table:
         order = np.argsort(nodes := table["node"].to_numpy())
-        nodes, roots, cell = nodes[order], table["root"].to_numpy()[order], table["cell"].to_numpy()[order]
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint64).reshape(len(nodes), -1)[order]
-        one_cell = table["low"][0].as_py() == table["high"][0].as_py()
-        a, b = [], []
-        if tree:
-            near, via, open_ = estimates(signatures[0], signatures, count), np.zeros(len(nodes), int), np.ones(len(nodes), bool)
-            open_[0] = False
-            for _ in range(len(nodes) - 1):
-                i = int(np.where(open_, near, -9).argmax())
-                if near[i] >= least:
-                    a.append(nodes[via[i]])
-                    b.append(nodes[i])
-                open_[i] = False
-                new = estimates(signatures[i], signatures, count)
-                closer = new > near
-                near[closer], via[closer] = new[closer], i
-        else:
-            for i in range(len(nodes) - 1):
-                fit = (roots[i + 1:] != roots[i]) & (one_cell | (cell[i + 1:] != cell[i]))
-                later = np.flatnonzero(fit) + i + 1
-                later = later[estimates(signatures[i], signatures[later], count) >= least] if len(later) else later
-                a += [nodes[i]] * len(later)
-                b += nodes[later].tolist()
+        nodes, signatures, a, b = nodes[order], _signatures(table)[order], [], []
+        near, via, open_ = estimates(signatures[0], signatures, count), np.zeros(len(nodes), int), np.ones(len(nodes), bool)
+        open_[0] = False
+        for _ in range(len(nodes) - 1):
+            i = int(np.where(open_, near, -9).argmax())
+            if near[i] >= least:
+                a.append(nodes[via[i]])
+                b.append(nodes[i])
+            open_[i] = False
+            new = estimates(signatures[i], signatures, count)
+            closer = new > near
+            near[closer], via[closer] = new[closer], i
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    found = dealt.groupBy("key", "low", "high").applyInArrow(pairs, "a long, b long")
+    found = dealt.groupBy("key", "low", "high").applyInArrow(tree, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _missing_links(members: DataFrame, sets: DataFrame, count: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between classes of a bucket whose ``root`` differs, as many as it takes to join them.
+
+    ``members`` has ``key``, ``node``, ``n``, ``size`` (of the set), ``signature`` and ``root``.
+    """
+    least, own = _least_estimate(count, percent), Window.partitionBy("key")
+    split = members.select("*", (F.min("root").over(own) != F.max("root").over(own)).alias("apart"),
+                           F.sum("size").over(own).alias("volume")).where("apart")
+    dealt = _dealt(split, F.ceil(F.greatest(F.col("n") / BLOCK, F.col("volume") / BLOCK_SHINGLES)).cast("int"))
+    dealt = dealt.select("key", "low", "high", "cell", "node", "root", "signature").join(sets, "node")
+
+    def links(table: pa.Table) -> pa.Table:
+        nodes, cell, signatures = table["node"].to_numpy(), table["cell"].to_numpy(), _signatures(table)
+        one_cell = table["low"][0].as_py() == table["high"][0].as_py()
+        root = np.unique(table["root"].to_numpy(), return_inverse=True)[1]
+        sizes = pc.list_value_length(table["shingles"]).to_numpy().astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        kinds, shingles = np.unique(pc.list_flatten(table["shingles"]).to_numpy(), return_inverse=True)
+        mine, a, b = np.zeros(len(kinds), bool), [], []
+        for i in range(len(nodes) - 1):
+            small, large = np.minimum(sizes[i + 1:], sizes[i]), np.maximum(sizes[i + 1:], sizes[i])
+            fit = (root[i + 1:] != root[i]) & (one_cell | (cell[i + 1:] != cell[i])) & (100 * small >= percent * large)
+            later = np.flatnonzero(fit) + i + 1
+            later = later[estimates(signatures[i], signatures[later], count) >= least]
+            if not len(later):
+                continue
+            ends = np.cumsum(sizes[later])
+            firsts = ends - sizes[later]
+            mine[shingles[begins[i]:begins[i] + sizes[i]]] = True
+            shared = mine[shingles[np.repeat(begins[later] - firsts, sizes[later]) + np.arange(ends[-1])]]
+            mine[shingles[begins[i]:begins[i] + sizes[i]]] = False
+            common = np.add.reduceat(shared, firsts, dtype=np.int64)
+            for j in later[100 * common >= percent * (sizes[i] + sizes[later] - common)]:
+                if root[j] != root[i]:
+                    a.append(nodes[i])
+                    b.append(nodes[j])
+                    root[root == root[j]] = root[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(links, "a long, b long").distinct()
+
+
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     """``node`` and its full set, from the text of one document of each wanted class."""
     import hashlib
@@ -212,20 +256,17 @@ def components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """
     count = ROWS_PER_BAND * band_count(percent)
     sketches = stored(sketch(docs, size, count), "sketches")
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "bands", "signature"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "n_shingles", "bands", "signature"))
     classes = sketches.where("n_shingles > 0").groupBy("digest").agg(best.alias("best"))
-    classes = stored(classes.select("digest", F.col("best.doc_id").alias("first_id"), "best.bands", "best.signature",
+    classes = stored(classes.select("digest", F.col("best.doc_id").alias("first_id"), F.col("best.n_shingles").alias("size"), "best.bands", "best.signature",
                                     F.monotonically_increasing_id().alias("node")), "classes")
-    members = stored(_buckets(classes).join(classes.select("node", "signature"), "node"), "members")
+    members = stored(_buckets(classes).join(classes.select("node", "size", "signature"), "node"), "members")
     sets = stored(_shingle_sets(docs, classes.join(members, "node", "left_semi").select("node", "digest", "first_id"), size)
                   .dropDuplicates(["node"]), "sets")
-    tree = _candidates(members.withColumn("root", F.col("node")), count, percent, tree=True)
-    links = stored(_confirmed(tree, sets, percent), "links")
+    links = stored(_confirmed(_likely_links(members, count, percent), sets, percent), "links")
     roots = connected(links)
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    own = Window.partitionBy("key")
-    split = rooted.withColumn("_apart", F.min("root").over(own) != F.max("root").over(own)).where("_apart").drop("_apart")
-    more = _confirmed(_candidates(split, count, percent, tree=False), sets, percent)
+    more = _missing_links(rooted, sets, count, percent)
     roots = connected(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
     grouped = classes.select("digest", "node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))

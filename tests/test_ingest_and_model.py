@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigilkit.ml import triage
+from vigilkit.operators import summaries as operators
 from vigilkit.plans import ingest, summaries
 from vigilkit.plans import triage as triage_plans
 from vigilkit.sources import uploads
@@ -241,3 +242,35 @@ def test_csv_ingest_receipt_and_rejection(spark, tmp_path):
     assert [(r["patient_id"], r["drug_name"], r["adverse_event"], r["outcome"], r["age"]) for r in rows] == [
         (1, "Alpha", "Rash", "Fatal", 45.0), (2, "Beta", "Rash, mild", None, None)]
     assert rows[0]["date_reported"] == dt.datetime(2024, 1, 5) and rows[1]["date_reported"] is None
+
+
+def test_every_accepted_upload_becomes_a_version_in_order(spark, tmp_path):
+    """Made-up uploads: a very long quoted field, a header that differs from a report column in case, a rejected file."""
+    head = "drug_name,adverse_event,outcome,date_reported"
+    long_field = '"' + "a,b" * 33_000 + '""x"'
+    files = spark.createDataFrame(
+        [(1, "2024-01-02 00:00:00", head), (2, "2024-01-01 00:00:00", head + ",Sex,note"), (3, "2024-01-03 00:00:00", "drug_name")],
+        "upload_id bigint, uploaded_at string, header string")
+    lines = spark.createDataFrame(
+        [(1, 1, f"X,{long_field},Fatal,2024-01-01"), (2, 1, "Y,Rash,Recovered,2024-01-01,F,n"), (3, 1, "Z")],
+        "upload_id bigint, line_no bigint, line string")
+    written = []
+
+    class Recorder(ReportStore):
+        def replace(self, df):
+            super().replace(df)
+            written.append(self.read().collect())
+
+    store = Recorder(spark, str(tmp_path / "store"))
+    receipts = {r.upload_id: r.accepted for r in ingest.ingest_uploads(spark, files, lines, store).collect()}
+    assert receipts == {1: True, 2: True, 3: False}
+    assert [[r.drug_name for r in rows] for rows in written] == [["Y"], ["X"]]
+    assert (written[0][0].sex, written[0][0]["Sex_"], written[0][0].note) == ("Unknown", "F", "n")
+    assert len(written[1][0].adverse_event) == 99_002
+
+
+def test_pairs_without_repeats_have_zeros(spark):
+    rows = spark.createDataFrame([(1, "X", "Rash"), (1, "X", "Rash"), (2, "X", "Rash"), (1, "Y", "Rash"), (None, "Z", "Rash")],
+                                 "patient_id bigint, drug_name string, adverse_event string")
+    got = {tuple(r) for r in operators.repeat_patient_pairs(rows).collect()}
+    assert got == {("X", "Rash", 2, 1, 1), ("Y", "Rash", 1, 0, 0)}

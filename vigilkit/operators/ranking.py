@@ -58,7 +58,7 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, rank_type: str = "int") -> DataFrame:
     """Number all rows 1..n by ``order`` without funnelling them through one task.
 
     Rows are range-partitioned on the order and sorted within each partition;
@@ -82,5 +82,5 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
         "_offset", F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = offsets.select("_pid", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
     ranked = tagged.join(F.broadcast(offsets), on="_pid")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast(rank_type)).drop(
         "_pid", "_pos", "_offset")

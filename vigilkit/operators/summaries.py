@@ -220,7 +220,7 @@ def repeat_patient_pairs(df: DataFrame) -> DataFrame:
     """Per observed pair: patients reporting it, patients reporting it more than once, and extra reports.
 
     Repeated reports of one patient for one pair are follow-ups or copies
-    rather than independent cases. Two partial aggregates: first per
+    rather than independent cases; pairs without any have zeros. Two partial aggregates: first per
     (patient, drug, event), then per pair; rows without a patient are left out.
     """
     per_patient = (df.where(F.col("patient_id").isNotNull() & F.col("drug_name").isNotNull()
@@ -229,5 +229,4 @@ def repeat_patient_pairs(df: DataFrame) -> DataFrame:
     return (per_patient.groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("patients"),
         F.count_if(F.col("_n") >= 2).alias("repeat_patients"),
-        F.sum(F.col("_n") - F.lit(1)).cast("bigint").alias("repeat_reports"))
-        .where(F.col("repeat_patients") > 0))
+        F.sum(F.col("_n") - F.lit(1)).cast("bigint").alias("repeat_reports")))

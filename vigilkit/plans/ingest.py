@@ -2,9 +2,8 @@
 
 Uploads apply in (uploaded_at, upload_id) order and each accepted upload
 replaces the stored table, so after a run the table holds the last accepted
-file. The batch job validates every file in one distributed pass and then
-writes that file once: each earlier replacement would be overwritten by a
-later one, so writing it could not change the final table.
+file and its earlier versions the ones before. All files are validated and
+parsed in distributed passes over all lines; only publishing goes file by file.
 """
 
 from __future__ import annotations
@@ -29,22 +28,23 @@ def upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, store: ReportStore) -> DataFrame:
-    """Validate all uploads, then make the stored table the last accepted file.
+    """Validate all uploads, then replace the stored table by each accepted file in upload order.
 
     Returns the receipts. A run with no accepted file leaves the store untouched.
     """
     rec = uploads.receipts(files, lines)
-    order = [F.col("uploaded_at").desc(), F.col("upload_id").desc()]
-    last = (rec.where("accepted").join(files.select("upload_id", "uploaded_at", "header"), on="upload_id")
-            .orderBy(*order).limit(1).select("upload_id", "header").first())
-    if last is None:
+    accepted = files.join(rec.where("accepted").select("upload_id"), on="upload_id")
+    in_order = accepted.orderBy("uploaded_at", "upload_id").select("upload_id", "header").collect()  # one row a file
+    if not in_order:
         return rec
-    upload_id, header = last[0], last[1]
-    width = len(header.split(","))
-    chosen = lines.where(F.col("upload_id") == F.lit(upload_id))
-    conformed = uploads.conform_lines(chosen, files.where(F.col("upload_id") == F.lit(upload_id)), width,
-                                      keep_extra=True)
-    store.replace(uploads.with_extra_columns(conformed, header))
+    width = max(len(upload["header"].split(",")) for upload in in_order)
+    conformed = uploads.conform_lines(lines, accepted, width, keep_extra=True)
+    folder = new_run_folder(spark, "parsed_uploads")
+    conformed.write.partitionBy("upload_id").mode("append").parquet(folder)
+    parsed = spark.read.schema(conformed.schema).parquet(folder)
+    for upload in in_order:
+        own = parsed.where(F.col("upload_id") == F.lit(upload["upload_id"]))
+        store.replace(uploads.with_extra_columns(own, upload["header"]))
     return rec
 
 
@@ -66,7 +66,7 @@ def conform_legacy(legacy: DataFrame) -> DataFrame:
     ``id`` is kept as ``legacy_id``. Only ``yyyy-MM-dd`` dates parse.
     """
     check_columns(legacy, LEGACY_REQUIRED)
-    ranked = ranking.global_rank(legacy, [F.col("id").asc()], rank_col="_n")
+    ranked = ranking.global_rank(legacy, [F.col("id").asc()], rank_col="_n", rank_type="bigint")
     seq = F.col("_n").cast("bigint")
     return ranked.select(
         seq.alias("report_seq"), seq.alias("patient_id"), "sex", F.col("age").cast("double").alias("age"),

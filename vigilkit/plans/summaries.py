@@ -196,7 +196,7 @@ WITH p AS (SELECT patient_id, drug_name, adverse_event, count(*) AS n FROM case_
            WHERE patient_id IS NOT NULL AND drug_name IS NOT NULL AND adverse_event IS NOT NULL GROUP BY 1, 2, 3)
 SELECT drug_name, adverse_event, count(*) AS patients, count_if(n >= 2) AS repeat_patients,
   sum(n - 1)::BIGINT AS repeat_reports
-FROM p GROUP BY 1, 2 HAVING count_if(n >= 2) > 0
+FROM p GROUP BY 1, 2
 """
 
 APPROX_TOP_PAIRS_SQL = """

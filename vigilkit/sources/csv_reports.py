@@ -17,7 +17,7 @@ from vigilkit.functions import dates
 from vigilkit.operators import ranking
 from vigilkit.sources.store import ReportStore, check_columns
 from vigilkit.sources.tables import REPORT_COLUMNS
-from vigilkit.sources.uploads import NULL_TOKENS, null_tokens_to_null
+from vigilkit.sources.uploads import NULL_TOKENS, free_names, null_tokens_to_null
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -38,7 +38,7 @@ def with_file_order(df: DataFrame, name: str = "file_row") -> DataFrame:
                        F.col("_metadata.file_block_start").alias("_block"),
                        F.monotonically_increasing_id().alias("_pos"))
     ranked = ranking.global_rank(tagged, [F.col("_file").asc(), F.col("_block").asc(), F.col("_pos").asc()],
-                                 rank_col=name)
+                                 rank_col=name, rank_type="bigint")
     return ranked.drop("_file", "_block", "_pos")
 
 
@@ -61,7 +61,7 @@ def conform_csv(df: DataFrame) -> DataFrame:
     return out.select(seq.alias("report_seq"), pid.alias("patient_id"), sex.alias("sex"), age.alias("age"),
                       "drug_name", indication.alias("indication"), "adverse_event", "outcome",
                       dates.parse_report_date("date_reported").alias("date_reported"),
-                      *[F.col(f"`{c}`") for c in extras])
+                      *[F.col(f"`{c}`").alias(free) for c, free in zip(extras, free_names(extras, REPORT_COLUMNS))])
 
 
 def ingest_csv(spark: SparkSession, path: str, store: ReportStore) -> dict:

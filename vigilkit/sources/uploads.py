@@ -23,8 +23,9 @@ from vigilkit.sources.tables import OPTIONAL_DEFAULTS, REPORT_COLUMNS, REQUIRED_
 
 # Cell texts that stand for a missing value.
 NULL_TOKENS = ("", "NA", "N/A", "null", "None", "nan")
-# A doubled-quote aware pattern of one quoted field, used to count separators outside quotes.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# Quoted text, used to count separators outside quotes. A field with doubled quotes is several such pieces in a row.
+# One repeated character class needs no stack, so fields may be of any length.
+QUOTED_FIELD = r'"[^"]*"'
 
 
 def header_names(header="header") -> Column:
@@ -120,9 +121,21 @@ def to_report_layout(conformed: DataFrame) -> DataFrame:
     return conformed.select(F.col("line_no").cast("bigint").alias("report_seq"), *REPORT_COLUMNS[1:])
 
 
+def free_names(names: list[str], taken) -> list[str]:
+    """Names for extra columns that differ from ``taken`` and each other in more than case; clashing ones get a ``_``."""
+    used, out = {name.lower() for name in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 def with_extra_columns(conformed: DataFrame, header: str) -> DataFrame:
-    """Append the file's extra (non-report) columns, by name, for storing."""
+    """Append the file's extra (non-report) columns, by name, for storing; see ``free_names``."""
     names = header.split(",")
     extras = [n for n in names if n not in REPORT_COLUMNS]
-    cols = [null_tokens_to_null(F.element_at(F.col("cells"), names.index(n) + 1)).alias(n) for n in extras]
+    cols = [null_tokens_to_null(F.element_at(F.col("cells"), names.index(n) + 1)).alias(free)
+            for n, free in zip(extras, free_names(extras, REPORT_COLUMNS))]
     return conformed.select(F.col("line_no").cast("bigint").alias("report_seq"), *REPORT_COLUMNS[1:], *cols)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from vigilkit.functions import text
 from vigilkit.operators import disproportionality as dp
 from vigilkit.operators import scoring, summaries, trends
+from vigilkit.plans import signals
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +56,11 @@ def test_results_survive_repartitioning(odd_reports):
     assert rows(summaries.event_stats_all(odd_reports).select("adverse_event", "total", "recent_30d")) == \
         rows(summaries.event_stats_all(shuffled).select("adverse_event", "total", "recent_30d"))
     assert rows(dp.contingency(odd_reports)) == rows(dp.contingency(shuffled))
+
+
+def test_pair_statistics_read_the_report_columns_once(spark, odd_reports, tmp_path):
+    odd_reports.write.parquet(str(tmp_path / "case_reports.parquet"))
+    for job in (signals.contingency_tables, signals.prr_all_pairs, signals.pair_signal_summary):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+        scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+        assert sum("drug_name" in columns for columns in scans) == 1, job.__name__

@@ -9,15 +9,16 @@ yields every marginal:
     n = sum of all cells,
     a = cell, b = n_drug - a, c = n_event - a, d = n - a - b - c.
 
-Only the first aggregate touches the report rows (one shuffle with map-side
-combining); the marginals are sums over the much smaller cell table.
+The report columns are read once (one shuffle with map-side combining); the
+marginals are window sums over the much smaller cell table. The total is a
+plain row count, which reads no column unless strata are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilkit.functions import stats
@@ -30,33 +31,33 @@ def cell_counts(df: DataFrame, by: Sequence[str] = (), drug: str = "drug_name",
     return df.groupBy(*by, drug, event).agg(F.count(F.lit(1)).alias("cell"))
 
 
-def contingency_from_cells(cells: DataFrame, by: Sequence[str] = (), drug: str = "drug_name",
-                           event: str = "adverse_event") -> DataFrame:
-    """a, b, c, d of every observed pair (both keys non-null) from a cell table."""
-    by = list(by)
-    n_drug = (cells.where(F.col(drug).isNotNull()).groupBy(*by, drug)
-              .agg(F.sum("cell").alias("n_drug")))
-    n_event = (cells.where(F.col(event).isNotNull()).groupBy(*by, event)
-               .agg(F.sum("cell").alias("n_event")))
-    if by:
-        total = cells.groupBy(*by).agg(F.sum("cell").alias("n"))
-    pairs = cells.where(F.col(drug).isNotNull() & F.col(event).isNotNull())
-    out = pairs.join(n_drug, on=[*by, drug]).join(n_event, on=[*by, event])
-    if by:
-        out = out.join(total, on=by)
-    else:
-        out = out.withColumn("n", cells.select(F.sum("cell")).scalar())
+def row_totals(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n``, the rows of ``df``, in each stratum if ``by`` names any."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+
+
+def contingency_from_cells(cells: DataFrame, totals: DataFrame, by: Sequence[str] = (),
+                           keep: Sequence[str] = ()) -> DataFrame:
+    """a, b, c, d of every observed pair (both keys non-null) from a cell table.
+
+    ``totals`` comes from ``row_totals``; further columns of ``cells`` named in ``keep`` stay.
+    """
+    drug, event = PAIR
+    sums = {"n_drug": F.sum("cell").over(Window.partitionBy(*by, drug)),
+            "n_event": F.sum("cell").over(Window.partitionBy(*by, event))}
+    out = cells.withColumns(sums).where(F.col(drug).isNotNull() & F.col(event).isNotNull())
+    out = out.join(totals, on=list(by)) if by else out.withColumn("n", totals.scalar())
     a = F.col("cell")
-    return (out.select(*by, drug, event,
-                       a.alias("a"),
-                       (F.col("n_drug") - a).alias("b"),
-                       (F.col("n_event") - a).alias("c"),
-                       (F.col("n") - F.col("n_drug") - F.col("n_event") + a).alias("d")))
+    return out.select(*by, drug, event,
+                      a.alias("a"),
+                      (F.col("n_drug") - a).alias("b"),
+                      (F.col("n_event") - a).alias("c"),
+                      (F.col("n") - F.col("n_drug") - F.col("n_event") + a).alias("d"), *keep)
 
 
 def contingency(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """a, b, c, d of every observed (drug_name, adverse_event) pair of ``df``."""
-    return contingency_from_cells(cell_counts(df, by), by)
+    return contingency_from_cells(cell_counts(df, by), row_totals(df, by), by)
 
 
 def with_prr(df: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def distinct_pair_contingency(df: DataFrame) -> DataFrame:
     """a, b, c, d with each distinct observed pair as one unit of the population."""
     pairs = (df.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
              .select(*PAIR).distinct().withColumn("cell", F.lit(1).cast("bigint")))
-    return contingency_from_cells(pairs)
+    return contingency_from_cells(pairs, row_totals(pairs))
 
 
 def ror_table(ct: DataFrame) -> DataFrame:

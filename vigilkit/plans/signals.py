@@ -209,9 +209,8 @@ def pair_signal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(scores.clipped_days("date_reported", anchor)).alias("_days"),
         F.coalesce(F.sum(F.lit(2) * x - F.lit(11)), F.lit(0)).cast("bigint").alias("n_value"),
         F.count_if(scores.is_recent("date_reported", anchor)).alias("recent_30d"))
-    ct = dp.contingency_from_cells(cells.select(*PAIR, "cell"))
-    extra = cells.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
-    out = ct.join(extra, on=PAIR)
+    out = dp.contingency_from_cells(cells, dp.row_totals(reports),
+                                    keep=["dated", "_sev", "_days", "n_value", "recent_30d"])
     m = F.col("dated").cast("double")
     avg_risk = (F.lit(scores.SEVERITY_WEIGHT) * F.col("_sev") / m
                 + F.lit(scores.RARITY_WEIGHT) / (F.lit(1.0) + F.col("a").cast("double"))

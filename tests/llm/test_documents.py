@@ -28,7 +28,7 @@ from vigilkit.llm import (
     toxicity,
     word_pieces,
 )
-from vigilkit.llm.tokens import read_bytes, tokenizer_path
+from vigilkit.llm.tokens import chunk_encoder, read_bytes, tokenizer_path
 
 SCHEMA = "doc_id long, text string, kept string, score string, n_entities string"  # with names that operators add
 PASSAGE = "This made-up passage is long enough to count: it goes on for well over a hundred bytes, é, ü and 漢字 included. "
@@ -286,3 +286,14 @@ def test_empty_tables(spark, tmp_path):
     for job in (jobs.word_piece_counts, jobs.documents_without_repeats, jobs.stored_token_ids, jobs.documents_without_personal_data,
                 jobs.edited_fingerprints, jobs.near_duplicate_groups, jobs.byte_bpe_round_trip, jobs.packed_sequences):
         assert job(spark, str(tmp_path)).count() == 0, job.__name__
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_of_chunks_equal_those_of_whole_texts(name):
+    encoder = chunk_encoder(read_bytes(tokenizer_path(name)))
+    # Made-up strings of white space, separators, marks and letters in any order.
+    pieces = ["a", "b.", ",", ".", "..", "'s", "'", "Z", "é", " ", "  ", "\n", "\t", "\x1c", "\x85", "9", "!", "_", "<|endoftext|>"]
+    draw = random.Random(3)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(5000)]
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [one.ids for one in whole]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import functools
 import os
 import re
+import struct
 from collections.abc import Iterable, Sequence
 
-# Where one chunk of text ends: before a space that follows a character other than white space.
-# Pre-tokenizers never join text across such a place, so chunks can be encoded apart.
-_CHUNK_END = re.compile(r"(?<=\S)(?= )")
+# One chunk of text: a run of white space and the run of other characters after it. Pre-tokenizers
+# never join text across such a place, so chunks can be encoded apart. Python counts
+# the separators 1C to 1F as white space, tokenizers don't.
+_chunks = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
 # Encoded chunks that a Python worker remembers before it starts afresh.
 MEMO_CHUNKS = 400_000
 
@@ -43,17 +45,23 @@ class ChunkEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        import numpy as np
-
+        memo = self.memo
         for text in texts:
-            chunks = _CHUNK_END.split(text or "")
-            if len(self.memo) > MEMO_CHUNKS:
-                self.memo.clear()
-            memo = self.memo
-            new = list(set(chunks).difference(memo))
-            for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                memo[chunk] = np.array(encoding.ids, dtype="<u4").tobytes()
-            yield b"".join([memo[chunk] for chunk in chunks])
+            chunks = _chunks(text or "")
+            if len(memo) > MEMO_CHUNKS:
+                memo.clear()
+            new = set(chunks).difference(memo)
+            # A word and the comma or full stop after it are tokens of their own, so they are encoded once for all.
+            marked = [chunk for chunk in new if chunk[-1] in ".," and "a" <= chunk[-2:-1] <= "z"]
+            new.difference_update(marked)
+            new.update(part for chunk in marked for part in (chunk[:-1], chunk[-1]) if part not in memo)
+            if new:
+                ordered = list(new)
+                for chunk, encoding in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
+                    memo[chunk] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
+            for chunk in marked:
+                memo[chunk] = memo[chunk[:-1]] + memo[chunk[-1]]
+            yield b"".join(map(memo.__getitem__, chunks))
 
 
 @functools.lru_cache(maxsize=2)

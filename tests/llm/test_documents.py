@@ -297,3 +297,12 @@ def test_ids_of_chunks_equal_those_of_whole_texts(name):
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(5000)]
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [one.ids for one in whole]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_letter_end_before_punctuation(name):
+    encoder = chunk_encoder(read_bytes(tokenizer_path(name)))
+    texts = [f"{chr(i)}.{chr(i)}_ {chr(i)}'s" for i in range(0x110000) if chr(i).isalnum()]
+    whole = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, ids, one in zip(texts, encoder.encode(texts), whole):
+        assert np.frombuffer(ids, "<u4").tolist() == one.ids, ascii(text)

@@ -8,12 +8,14 @@ import re
 import struct
 from collections.abc import Iterable, Sequence
 
-# One chunk of text: a run of white space and the run of other characters after it. Pre-tokenizers
-# never join text across such a place, so chunks can be encoded apart. Python counts
-# the separators 1C to 1F as white space, tokenizers don't.
-_chunks = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+").findall
-# Encoded chunks that a Python worker remembers before it starts afresh.
-MEMO_CHUNKS = 400_000
+# One chunk of text: white space and the word after it, without the punctuation that follows; or any other
+# run of characters, with the white space before it. Pre-tokenizers never join text across such a place, so chunks
+# can be encoded apart. Python counts the separators 1C to 1F as white space, tokenizers don't. Normalizers turn
+# the dotted capital I, and some letters from U+0900 on, into a letter and a mark, which punctuation does join.
+_SPACE, _MARKS, _LETTER = r"[^\S\x1c-\x1f]", r"!-/:-@\[-`{-~", r"[^\W_\u0130\u0900-\U0010ffff]"
+_chunks = re.compile(rf"{_SPACE}*{_LETTER}++(?![^{_MARKS}\s])|{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+").findall
+# Encoded chunks that a Python worker remembers before it starts afresh, about 200 bytes each.
+MEMO_CHUNKS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -50,17 +52,11 @@ class ChunkEncoder:
             chunks = _chunks(text or "")
             if len(memo) > MEMO_CHUNKS:
                 memo.clear()
-            new = set(chunks).difference(memo)
-            # A word and the comma or full stop after it are tokens of their own, so they are encoded once for all.
-            marked = [chunk for chunk in new if chunk[-1] in ".," and "a" <= chunk[-2:-1] <= "z"]
-            new.difference_update(marked)
-            new.update(part for chunk in marked for part in (chunk[:-1], chunk[-1]) if part not in memo)
+            new = list(set(chunks).difference(memo))
             if new:
-                ordered = list(new)
-                for chunk, encoding in zip(ordered, self.tokenizer.encode_batch_fast(ordered, add_special_tokens=False)):
-                    memo[chunk] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-            for chunk in marked:
-                memo[chunk] = memo[chunk[:-1]] + memo[chunk[-1]]
+                for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                    ids = encoding.ids
+                    memo[chunk] = struct.pack(f"<{len(ids)}I", *ids)
             yield b"".join(map(memo.__getitem__, chunks))
 
 

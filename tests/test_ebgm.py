@@ -44,6 +44,22 @@ def test_incomplete_gamma_and_bounds(spark, sf001):
         assert r["eb05"] <= r["ebgm"] <= r["eb95"]
 
 
+def test_bounds_of_very_large_counts():
+    import numpy as np
+    # One step across the border of the two ways: P(a + 1, x) = P(a, x) - x^a exp(-x) / gamma(a + 1).
+    a = ebgm.LARGE_SHAPE - 0.5
+    for x in (a * 0.97, a, a + 40, a * 1.03):
+        below, above = (ebgm.gamma_p(np.array([s]), np.array([x]))[0] for s in (a, a + 1))
+        assert math.isclose(above, below - math.exp(a * math.log(x) - x - math.lgamma(a + 1)), abs_tol=1e-7)
+    prior = (0.2, 0.1, 2.0, 4.0, 1 / 3)
+    for count in (1e4, 1e6, 1e8):
+        n, e, q = np.array([count]), np.array([count / 2]), np.array([0.5])
+        assert math.isclose(ebgm.gamma_p(n, n)[0], 0.5 + 1 / (3 * math.sqrt(2 * math.pi * count)), abs_tol=1e-6)
+        low, high = (ebgm.posterior_quantile(p, n, e, q, prior)[0] for p in (0.05, 0.95))
+        # About 1.645 standard deviations to either side of twice as many reports as expected.
+        assert math.isclose((high - low) / 2, 2 * 1.6449 / math.sqrt(count), rel_tol=0.05)
+
+
 def test_review_ranking_order(spark, sf001):
     from vigilkit.plans import signals
     rows = sorted(signals.ebgm_review_ranking(spark, sf001).collect(), key=lambda r: r["rank"])

@@ -166,3 +166,27 @@ def test_alert_list(spark, eight, tmp_path):
             signals.alerts(spark, str(folder2)).orderBy("position").collect()]
     assert got2 == [(1, "Emerging signal: Delta — Rash (slope 0.46)", "medium"),
                     (2, "High severity volume: 12 serious outcomes in 30 days", "high")]
+
+
+def test_ingredients_of_drug_texts(spark):
+    from vigilkit.operators.ingredients import ingredients
+    # Made-up drug texts for the test.
+    texts = {"A 40 mg / B 2.5 mg, film-coated tablets": ["A", "B"], "B12 / B12 5 mg": ["B12"], "A/B": ["A/B"],
+             "A /  / C": ["A", "C"], ", tablets": [], "Zinc 5mg": ["Zinc"], None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "drug_name string").select("drug_name", ingredients()).collect()
+    assert {r[0]: r[1] for r in rows} == texts
+
+
+def test_level_pairs_fill_the_steepest_trends(eight):
+    got = [(r["drug_name"], r["adverse_event"], r["n_value"]) for r in trends.top_slopes(eight, 9).orderBy("rank").collect()]
+    assert got == [("Alpha", "Seizure", 22), ("Alpha", "Rash", 9), ("Beta", "Seizure", 7), ("Alpha", "Anaphylaxis", 0),
+                   ("Beta", "Rash", 0), ("Beta", "Anaphylaxis", -11)]
+
+
+def test_review_queue_holds_the_newest_first_signals(spark, sf001):
+    from vigilkit.plans import periodic, signals
+    queue = periodic.signal_review_queue(spark, sf001).collect()
+    firsts = signals.signal_first_detected(spark, sf001).collect()
+    newest = spark.read.parquet(f"{sf001}/case_reports.parquet").agg(F.max("date_reported")).first()[0]
+    want = {(r["drug_name"], r["adverse_event"], r["a"]) for r in firsts if r["first_month"] == newest.date().replace(day=1)}
+    assert {(r["drug_name"], r["adverse_event"], r["a"]) for r in queue} == want and all(r["ebgm"] > 0 for r in queue)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from vigilkit.plans import ingest, narratives, reports, signals, streams, summaries, triage
+from vigilkit.plans import ingest, ingredients, narratives, periodic, reports, signals, streams, summaries, triage
 
 # (job, SQL statement, key columns used to line rows up)
 CASES = {
@@ -64,6 +64,11 @@ CASES = {
     "triaged_pairs": (signals.triaged_pairs, signals.TRIAGED_PAIRS_SQL, ["drug_name", "adverse_event"]),
     "top_pairs_by_triage": (signals.top_pairs_by_triage, signals.TOP_PAIRS_BY_TRIAGE_SQL, ["rank"]),
     "top_pairs_by_prr": (signals.top_pairs_by_prr, signals.TOP_PAIRS_BY_PRR_SQL, ["rank"]),
+    "ingredient_pairs": (ingredients.ingredient_pairs, ingredients.INGREDIENT_PAIRS_SQL, ["ingredient", "adverse_event"]),
+    "ingredient_interactions": (ingredients.ingredient_interactions, ingredients.INGREDIENT_INTERACTIONS_SQL,
+                                ["ingredient_a", "ingredient_b", "adverse_event"]),
+    "safety_update_tables": (periodic.safety_update_tables, periodic.SAFETY_UPDATE_TABLES_SQL,
+                             ["level", "drug_name", "adverse_event"]),
     "case_narratives": (narratives.case_narratives, narratives.CASE_NARRATIVES_SQL, ["report_seq"]),
     "upload_receipts": (ingest.upload_receipts, ingest.UPLOAD_RECEIPTS_SQL, ["upload_id"]),
     "conform_legacy_reports": (ingest.conform_legacy_reports, ingest.CONFORM_LEGACY_REPORTS_SQL, ["legacy_id"]),

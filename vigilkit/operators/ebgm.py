@@ -39,6 +39,8 @@ N_LOG_BIN = 0.01
 E_LOG_BIN = 0.02
 # Starting prior (alpha1, beta1, alpha2, beta2, P), the usual published starting point.
 START = (0.2, 0.1, 2.0, 4.0, 1 / 3)
+# Shape of a gamma distribution above which its normal approximation errs by less than 1e-8.
+LARGE_SHAPE = 5000
 
 _HALF_LOG_2PI = 0.5 * math.log(2 * math.pi)
 
@@ -183,18 +185,33 @@ def shrink(pairs: DataFrame, prior) -> DataFrame:
             .withColumn("ic", post_log / F.lit(math.log(2.0))))
 
 
+def _gamma_p_large(a: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """P(a, x) for large a: the uniform normal approximation with its first correction term."""
+    mu = (x - a) / a
+    eta = np.sign(mu) * np.sqrt(np.maximum(2.0 * (mu - np.log1p(mu)), 0.0))
+    near = np.abs(eta) < 0.01
+    correction = np.where(near, -1 / 3 + eta / 12 - 2 * eta ** 2 / 135,
+                          1.0 / np.where(near, 1.0, mu) - 1.0 / np.where(near, 1.0, eta))
+    tail = np.array([math.erfc(z) for z in eta * np.sqrt(a / 2.0)], dtype=float) / 2.0
+    return 1.0 - tail - np.exp(-a * eta ** 2 / 2.0) / np.sqrt(2.0 * math.pi * a) * correction
+
+
 def gamma_p(a: np.ndarray, x: np.ndarray, max_terms: int = 1000, eps: float = 1e-15) -> np.ndarray:
     """Regularized lower incomplete gamma P(a, x), vectorized.
 
     The power series is used below x = a + 1 and the continued fraction for
-    the upper tail above it; both stop once every element has converged.
+    the upper tail above it; both stop once every element has converged. Both
+    need ever more terms as a grows, so a large a takes the normal approximation.
     """
     a = np.asarray(a, dtype=float)
     x = np.asarray(x, dtype=float)
     out = np.zeros(np.broadcast(a, x).shape)
     a, x = np.broadcast_to(a, out.shape), np.broadcast_to(x, out.shape)
     pos = x > 0
+    large = pos & (a > LARGE_SHAPE)
+    out[large] = _gamma_p_large(a[large], x[large])
     log_front = np.where(pos, a * np.log(np.where(pos, x, 1.0)) - x - _lgamma_np(a), -np.inf)
+    pos = pos & ~large
     low = pos & (x < a + 1.0)
     if low.any():
         aa, xx = a[low], x[low]

@@ -104,12 +104,27 @@ def grid_slopes(df: DataFrame) -> DataFrame:
             .withColumn("slope", slope()))
 
 
+def first_level_pairs(rows: DataFrame, moving: DataFrame, k: int) -> DataFrame:
+    """Grid pairs with N = 0, the first ``k`` by drug and event among them.
+
+    ``moving`` holds the pairs with another N. Every drug that isn't moving with
+    all events has a level pair, so the first ``k`` such drugs are enough.
+    """
+    events = rows.select("adverse_event").distinct()
+    busy = moving.groupBy("drug_name").agg(F.count(F.lit(1)).alias("_moving"))
+    level = (rows.select("drug_name").distinct().join(busy, on="drug_name", how="left")
+             .where(F.coalesce("_moving", F.lit(0)) < events.select(F.count(F.lit(1))).scalar()))
+    names = [r["drug_name"] for r in level.orderBy("drug_name").limit(k).collect()]
+    pairs = events.select(F.explode(F.lit(names).cast("array<string>")).alias("drug_name"), "adverse_event")
+    return pairs.join(moving, on=PAIR, how="left_anti").withColumn("n_value", F.lit(0).cast("bigint"))
+
+
 def top_slopes_counted(df: DataFrame, k: int, positive_only: bool = False) -> tuple[DataFrame, int]:
     """The ``k`` grid pairs with the largest N (ties by drug, event), and how many there are.
 
     When at least ``k`` pairs have a positive N - the usual case - no zero or
     negative pair can enter the top k, so the answer comes from the sparse
-    sums alone; only otherwise is the drugs x events grid built. The choice
+    sums alone; only otherwise are the first level pairs looked up. The choice
     rests on one scalar count, which also gives the number of rows returned.
     With ``positive_only`` only rising pairs are ranked, so fewer than ``k``
     rows may come back.
@@ -123,7 +138,9 @@ def top_slopes_counted(df: DataFrame, k: int, positive_only: bool = False) -> tu
         return ranking.top_k(positive, order, k), min(k, n_positive)
     rows = grid_rows(df)
     cells = rows.agg(F.count_distinct("drug_name") * F.count_distinct("adverse_event")).first()[0] or 0
-    return ranking.top_k(grid_slopes(df), order, k), min(k, int(cells))
+    moving = sparse.where(F.col("n_value") != 0)
+    candidates = moving.unionByName(first_level_pairs(rows, moving, k)).withColumn("slope", slope())
+    return ranking.top_k(candidates, order, k), min(k, int(cells))
 
 
 def top_slopes(df: DataFrame, k: int, positive_only: bool = False) -> DataFrame:

@@ -82,20 +82,21 @@ def test_upload_stream_appends_accepted_files_across_restarts(spark, sf001):
     src, out, cp = f"{folder}/src", f"{folder}/out", f"{folder}/cp"
     lines.where(F.col("line_no") % 2 == 0).repartition(2).write.parquet(src)
 
-    def start():
-        return jobs.start_upload_ingest(jobs.read_stream(spark, src, lines.schema, files_per_batch=1), files, out, cp)
+    def start(known=files):
+        return jobs.start_upload_ingest(jobs.read_stream(spark, src, lines.schema, files_per_batch=1), known, out, cp)
 
-    jobs.run(start)
+    # At first every third file has lines, but no header yet.
+    jobs.run(lambda: start(files.where("upload_id % 3 <> 0")))
     lines.where(F.col("line_no") % 2 == 1).repartition(2).write.mode("append").parquet(src)
     jobs.run(start)
     jobs.run(start)
     accepted = uploads.receipts(files, lines).where("accepted").select("upload_id")
     width = uploads.max_header_width(files)
     want = uploads.conform_lines(lines.join(accepted, on="upload_id"), files, width)
-    got = jobs.read_upload_reports(spark, out).select(*want.columns)
+    got = jobs.read_upload_reports(spark, out, files).select(*want.columns)
     assert _rows(got) == _rows(want)
     rejected_lines = lines.join(accepted, on="upload_id", how="left_anti").count()
-    assert jobs.read_upload_quarantine(spark, out).count() == rejected_lines
+    assert jobs.read_upload_quarantine(spark, out, files).count() == rejected_lines
 
 
 def test_model_stream_equals_batch(spark, data_root):

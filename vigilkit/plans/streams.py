@@ -81,7 +81,7 @@ def ingest_upload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "upload_files")
     src = _source(spark, data_dir, "upload_lines")
     jobs.run(lambda: jobs.start_upload_ingest(src, files, f"{run}/out", f"{run}/checkpoint"))
-    return jobs.read_upload_reports(spark, f"{run}/out").select(
+    return jobs.read_upload_reports(spark, f"{run}/out", files).select(
         "upload_id", F.col("line_no").cast("int").alias("line_no"), "patient_id", "sex", "age", "drug_name",
         "indication", "adverse_event", "outcome", "date_reported")
 

@@ -15,6 +15,8 @@ become 'Unknown', absent age 0, absent patient_id the line number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +84,13 @@ def receipts(files: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(accepted, F.col("stored_columns")).alias("columns"))
 
 
-def conform_lines(lines: DataFrame, files: DataFrame, width: int, keep_extra: bool = False) -> DataFrame:
+def conform_lines(lines: DataFrame, files: DataFrame, width: int, keep_extra: bool = False,
+                  carry: Sequence[str] = ()) -> DataFrame:
     """Lines of uploads in the report layout, each parsed by its own file's header.
 
     Adds ``upload_id`` and ``line_no``. With ``keep_extra`` the parsed cells
     stay available as ``cells`` and the header as ``names`` for extra columns.
+    Columns of ``lines`` named in ``carry`` are kept.
     """
     names = header_names()
     joined = lines.join(files.select("upload_id", names.alias("names")), on="upload_id")
@@ -112,7 +116,7 @@ def conform_lines(lines: DataFrame, files: DataFrame, width: int, keep_extra: bo
         cell("adverse_event").alias("adverse_event"),
         cell("outcome").alias("outcome"),
         dates.parse_report_date(cell("date_reported")).alias("date_reported"),
-        *(["cells", "names"] if keep_extra else []))
+        *(["cells", "names"] if keep_extra else []), *carry)
     return out
 
 

@@ -230,43 +230,59 @@ def start_triage_with_model(stream: DataFrame, model: PipelineModel, out_path: s
 
 # ---- upload lines ----------------------------------------------------------------
 
-def _stage_lines(files: DataFrame, width: int, out_path: str) -> Callable[[DataFrame, int], None]:
+def _with_header(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines with ``_fits``, whether their file's header is known and complete, and its ``_width``."""
     names = uploads.header_names()
     missing = F.filter(F.array(*[F.lit(c) for c in uploads.REQUIRED_COLUMNS]),
                        lambda c: ~F.array_contains(names, c))
-    heads = files.select("upload_id", (F.size(missing) > 0).alias("_missing"), F.size(names).alias("_width"))
+    heads = files.select("upload_id", (F.size(missing) == 0).alias("_fits"), F.size(names).alias("_width"))
+    joined = lines.select("upload_id", "line_no", "line").join(heads, on="upload_id", how="left")
+    return joined.withColumn("_fits", F.coalesce("_fits", F.lit(False)))
+
+
+def _conformed(lines: DataFrame, files: DataFrame, width: int) -> DataFrame:
+    """The fitting lines in the report layout, with ``_too_long`` for those with more fields than their header."""
+    good = lines.where("_fits").withColumn("_too_long", uploads.field_count() > F.col("_width"))
+    return uploads.conform_lines(good, files, width, carry=["_too_long"])
 
+
+def _stage_lines(files: DataFrame, width: int, out_path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.join(heads, on="upload_id", how="left")
-        bad_header = F.coalesce(F.col("_missing"), F.lit(True))
-        (tagged.where(bad_header).select("upload_id", "line_no", "line")
+        tagged = _with_header(batch, files)
+        (tagged.where("NOT _fits").select("upload_id", "line_no", "line")
          .write.mode("overwrite").parquet(f"{out_path}/quarantine/batch={batch_id}"))
-        good = tagged.where(~bad_header).withColumn("_too_long", uploads.field_count() > F.col("_width"))
-        conformed = uploads.conform_lines(good.select("upload_id", "line_no", "line", "_too_long"), files, width)
-        flags = good.select("upload_id", "line_no", "_too_long")
-        (conformed.join(flags, on=["upload_id", "line_no"])
+        (_conformed(tagged, files, width)
          .write.mode("overwrite").parquet(f"{out_path}/staged/batch={batch_id}"))
     return write
 
 
 def start_upload_ingest(stream: DataFrame, files: DataFrame, out_path: str, checkpoint: str,
                         every: str | None = None):
-    """Stage conformed lines per batch; lines of files lacking required columns go to quarantine."""
+    """Stage conformed lines per batch; lines without a complete header go to quarantine.
+
+    Lines that arrive before their file's header wait there until the readers below know it.
+    """
     width = uploads.max_header_width(files)
     return _start(stream, "append", _stage_lines(files, width, out_path), checkpoint, every)
 
 
-def read_upload_reports(spark: SparkSession, out_path: str) -> DataFrame:
-    """The appended report table: staged lines of files with no overlong line."""
-    staged = spark.read.parquet(f"{out_path}/staged")
+def _staged_lines(spark: SparkSession, out_path: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All conformed lines, those included whose header came after them, and the lines still in quarantine."""
+    waiting = _with_header(spark.read.parquet(f"{out_path}/quarantine"), files)
+    late = _conformed(waiting, files, uploads.max_header_width(files))
+    return spark.read.parquet(f"{out_path}/staged").drop("batch").unionByName(late), waiting.where("NOT _fits")
+
+
+def read_upload_reports(spark: SparkSession, out_path: str, files: DataFrame) -> DataFrame:
+    """The appended report table: conformed lines of files with no overlong line. ``files`` has the headers known now."""
+    staged, _ = _staged_lines(spark, out_path, files)
     rejected = staged.where("_too_long").select("upload_id").distinct()
-    return staged.join(rejected, on="upload_id", how="left_anti").drop("_too_long", "batch")
+    return staged.join(rejected, on="upload_id", how="left_anti").drop("_too_long")
 
 
-def read_upload_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
-    """Lines of rejected files: bad headers, and every line of a file with an overlong line."""
-    staged = spark.read.parquet(f"{out_path}/staged")
+def read_upload_quarantine(spark: SparkSession, out_path: str, files: DataFrame) -> DataFrame:
+    """Lines left out: no or a bad header so far, and every line of a file with an overlong line."""
+    staged, waiting = _staged_lines(spark, out_path, files)
     rejected = staged.where("_too_long").select("upload_id").distinct()
-    late_rejects = staged.join(rejected, on="upload_id").select("upload_id", "line_no")
-    early = spark.read.parquet(f"{out_path}/quarantine").select("upload_id", "line_no")
-    return early.unionByName(late_rejects)
+    overlong = staged.join(rejected, on="upload_id").select("upload_id", "line_no")
+    return waiting.select("upload_id", "line_no").unionByName(overlong)

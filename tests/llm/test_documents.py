@@ -136,6 +136,28 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert _by_id(surrogates.replace(df, "key")) == got and _by_id(surrogates.replace(df, "other"))[1].text != first
 
 
+def test_phone_and_card_numbers_of_all_formats_are_found(spark):
+    """The numbers are made up for this test or reserved for examples."""
+    numbers = [
+        "555-123-4567", "555.123.4567", "1-555-123-4567", "(555) 123-4567", "+1 555 123 4567", "+15551234567", "+44 20 7946 0958",
+        "+44 (0)20 7946 0958", "0044 20 7946 0958", "+49 30 1234567", "+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78",
+        "020 7946 0958", "(020) 7946 0958", "07700 900123", "030/1234567", "+7 495 123-45-67", "8 (495) 123-45-67",
+        "3782 822463 10005", "3782-822463-10005", "378282246310005", "4111 1111 1111 1111"]
+    texts = [text for n in numbers for text in (f"Call {n}.", f"({n}), 12 people", f"{n} 10.1.2.3")]
+    got = _by_id(surrogates.replace(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    assert [t for i, t in enumerate(texts) if got[i].n_entities != 1 + t.endswith(".3")] == []
+    shape = lambda text: re.sub(r"\d", "0", text.removesuffix("10.1.2.3"))
+    assert [t for i, t in enumerate(texts) if numbers[i // 3] in got[i].text or shape(t) not in re.sub(r"\d", "0", got[i].text)] == []
+
+
+def test_plain_numbers_stay(spark):
+    texts = ["12 of 34", "1,234,567.89", "1 234 567 890", "5551234567", "123456789012345", "2024-01-15 10:30", "15.01.2024",
+             "3.14159265358979", "0.555 123 4567", "ISBN 978-0-306-40615-7", "ISSN 0317-8471", "1990-2024", "+5 000", "-100 200 300",
+             "v10.20.30", "20240115-103000", "0012345678901234567", "05-12-24 10 30"]
+    got = _by_id(surrogates.replace(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    assert [got[i].text for i in range(len(texts))] == texts
+
+
 def _simhash(text):
     votes = [0] * 64
     for word in (text or "").lower().split():

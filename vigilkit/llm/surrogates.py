@@ -18,13 +18,29 @@ from pyspark.sql import functions as F
 
 from vigilkit.llm.storage import stored
 
-# Repeats are of single characters only: repeated groups would exhaust the stack on very long texts.
+# Groups repeat a bounded number of times: without a bound they would exhaust the stack on very long texts.
 _MALE, _FEMALE = "Mr|Herr|Monsieur|Señor|Господин", "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа"
 _NAME = r"\p{Lu}[\p{L}'-]++"
+_DIGIT = r"(?:[ ./-]?\(?\d\)?)"
+# Numbers without a country code need separators, as plain numbers have none, and don't go on after another one.
+PHONES = [
+    r"\+?\d{0,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
+    # After a country code: countries with ten digits, those with nine, and others, up to an address that follows.
+    rf"(?:\+|00(?=\d{{1,3}}[ .-]))(?:1|7|44|52|90|91)(?:[ .-]?\(0\))?{_DIGIT}{{10}}",
+    rf"(?:\+|00(?=\d{{1,3}}[ .-]))(?:27|3[1234]|4[1568]|61|351|380)(?:[ .-]?\(0\))?{_DIGIT}{{9}}",
+    rf"\+[1-9](?:(?! \d+\.\d+\.\d+\.\d){_DIGIT}){{7,14}}",
+    r"00[1-9]\d{0,2}[ .-]\d{1,5}[ ./-]\d{3,8}(?:[ .-]\d{2,4}){0,2}",
+    # North America, Russia, France, and other countries with a leading zero.
+    r"(?<!\d[.-])(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
+    r"(?<!\d[.-])8[ -]?\(?\d{3}\)?[ -]?\d{3}-\d{2}-\d{2}(?!-?\d)",
+    r"(?<!\d[.-])0[1-9](?<gap>[ .-])\d{2}\k<gap>\d{2}\k<gap>\d{2}\k<gap>\d{2}(?![.-]?\d)",
+    r"(?<!\d[.-])(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ ./-])(?:\d{3,4}[ .-]\d{3,4}|\d{5,8})(?![.-]?\d)",
+]
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9][A-Za-z0-9-]*+\.[A-Za-z0-9.-]*[A-Za-z0-9]",
-    "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
-    "card": r"(?<![\w.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\w)",
+    "card": (r"(?<![\w.])(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
+             r"|3[0689]\d{2}[ -]\d{6}[ -]\d{4})(?!\w)"),
+    "phone": rf"(?<![\w+])(?:{'|'.join(PHONES)})(?!\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\w)(?!\.\d)",
     "secret": r"(?<!\w)[0-9a-fA-F]{32,}+(?!\w)",
@@ -33,7 +49,7 @@ PATTERNS = {
 }
 _of = lambda *kinds: "|".join(PATTERNS[kind] for kind in kinds)
 # Any entity. The first character rules most alternatives out at once.
-ENTITY = (f"{_of('email')}|(?=[+(0-9])(?:{_of('phone', 'card', 'ssn', 'address')})|(?=[0-9a-fA-F])(?:{_of('secret')})"
+ENTITY = (f"{_of('email')}|(?=[+(0-9])(?:{_of('card', 'phone', 'ssn', 'address')})|(?=[0-9a-fA-F])(?:{_of('secret')})"
           f"|(?=[MHFSГ])(?:{_of('man', 'woman')})")
 
 # Given names by gender, and syllables of surnames, for names in Latin and in Cyrillic letters.
@@ -73,9 +89,9 @@ def _surrogate(kind: Column, entity: Column, key: str, attempt: Column) -> Colum
     seed = F.concat_ws("/", F.lit(key), kind, entity, attempt.cast("string"))
 
     def like(text: Column) -> Column:
-        """Each letter or digit gives way to another of its sort; the first digit is not zero."""
+        """Each letter or digit gives way to another of its sort; the first digit is zero only where a phone number's is."""
         def other(char: Column, i: Column) -> Column:
-            digit = F.when(i == 0, 1 + _draw(seed, i, 9)).otherwise(_draw(seed, i, 10)).cast("string")
+            digit = F.when((i == 0) & (kind == "phone") & (char == "0"), 0).when(i == 0, 1 + _draw(seed, i, 9)).otherwise(_draw(seed, i, 10)).cast("string")
             letters = F.when(kind == "secret", _draw(seed, i, 6)).otherwise(_draw(seed, i, 26))
             return F.when(char.rlike("[0-9]"), digit).when(
                 char.rlike("[a-z]"), F.char(97 + letters)).otherwise(char)

@@ -46,10 +46,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return near_duplicates.deduplicate(docs)
 
 
+def _without(data: Column, removed: Column) -> Column:
+    """The text of UTF-8 ``data`` without some spans of bytes. A character that an edge splits goes as a whole."""
+    codes = lambda start, n: F.hex(F.substring(data, (start + 1).cast("int"), n.cast("int")))
+    n_bytes = lambda found: F.length(found) / 2
+    split = lambda at: codes(at, F.lit(1)).rlike("^[89AB]")
+    begun = lambda at: F.regexp_extract(codes(F.greatest(at - 3, F.lit(0)), F.least(at, F.lit(3))), "^(?:..)*([C-F].(?:[89AB].)*)$", 1)
+    before = F.transform(removed, lambda span: (span["start"] - F.when(split(span["start"]), n_bytes(begun(span["start"]))).otherwise(0)).cast("int"))
+    after = F.transform(removed, lambda span: (span["end"] + n_bytes(F.regexp_extract(codes(span["end"], F.lit(3)), "^(?:[89AB].)*", 0))).cast("int"))
+    kept = F.zip_with(F.concat(F.array(F.lit(0)), after), F.concat(before, F.array(F.length(data))),
+                      lambda start, end: F.substring(data, start + 1, F.greatest(end - start, F.lit(0))).cast("string"))
+    return F.array_join(kept, "")
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages that occurred before. Characters that are cut in two go as a whole."""
-    cut = repeated_text.remove_repeats(_slim(docs))
-    left = F.when(F.col("n_removed") > 0, F.replace(F.expr("make_valid_utf8(kept)"), F.lit("�"), F.lit(""))).otherwise(F.col("text"))
+    cut = repeated_text.remove_repeats(_slim(docs)).withColumn("_data", F.col("text").cast("binary"))
+    left = F.when(F.col("n_removed") > 0, _without(F.col("_data"), F.col("removed"))).otherwise(F.col("text"))
     return _full(cut, left, docs.columns)
 
 

@@ -14,6 +14,7 @@ import tiktoken
 import tokenizers
 import xxhash
 
+import corpus_pipeline
 from vigilkit.llm import (
     fingerprints,
     jobs,
@@ -82,6 +83,13 @@ def test_repeated_stretches_go(spark, data_dir, texts, monkeypatch, runs):
     assert [tuple(got[i])[1:] for i in range(len(texts))] == list(_without_repeats(texts))
 
 
+def test_only_characters_split_by_a_cut_go(spark):
+    """The letters around the passage share a byte with those around its first occurrence."""
+    texts = [f"é{PASSAGE}é", f"a\ufffd ĩ{PASSAGE}è end\ufffd", f"\ufffd{PASSAGE}\ufffd", "\ufffd", None]
+    got = _by_id(corpus_pipeline.cut_repeats(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ""))
+    assert [got[i].text for i in range(len(texts))] == [texts[0], "a\ufffd  end\ufffd", "\ufffd\ufffd", "\ufffd", None]
+
+
 def test_suffixes_sort_like_plain_bytes():
     chance = np.random.default_rng(1)
     data = chance.integers(97, 99, 3000).astype(np.uint8)

@@ -166,6 +166,27 @@ def test_plain_numbers_stay(spark):
     assert [got[i].text for i in range(len(texts))] == texts
 
 
+def test_names_keep_their_surname_and_go_without_a_title_too(spark):
+    """The people are made up for this test."""
+    texts = ["Mr. Carl Moss met Dr. Carl Moss. Then Carl Moss left; Moss's hat and MOSS stayed. Will it rain?", "Mr. Moss, Mrs. Moss",
+             "Mr. John F. Kennard said: F. Kennard", "Prof. Dr. Anna van der Berg-Lund and Frau O'Brady. Anna knows O'Brady.",
+             "Mr. Will Stone came. Will Stone stay? Will he?", "The Elm Dr. The house. Carl Moss", "Señor Luis Garza Peña y Señora Rita Garza",
+             "Господин Иван Котов. Котов ушёл.", "Mr. He left. He did."]
+    got = _by_id(surrogates.replace(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    new = [got[i].text for i in range(len(texts))]
+    carl, moss = re.match(r"Mr\. (\w+) (\w+) met", new[0]).groups()
+    assert new[0] == texts[0].replace("Carl", carl).replace("Moss", moss).replace("MOSS", moss.upper()) and moss not in texts[0]
+    assert new[1] == f"Mr. {moss}, Mrs. {moss}" and new[5] == texts[5] and [got[i].n_entities for i in (0, 1, 5)] == [5, 2, 0]
+    first, initial, last = re.fullmatch(r"Mr\. (\w+) (\w)\. (\w+) said: \2\. \3", new[2]).groups()
+    assert initial != "F" and not {first, last} & {"John", "Kennard"}
+    anna, berg, brady = re.fullmatch(r"Prof\. Dr\. (\w+) van der (\w+) and Frau (\w+)\. \1 knows \3\.", new[3]).groups()
+    assert len({anna, berg, brady, "Anna"}) == 4
+    assert re.fullmatch(r"Mr\. (\w+) (\w+) came\. \1 \2 stay\? Will he\?", new[4]) and "Stone" not in new[4]
+    assert re.fullmatch(r"Señor (\w+) (\w+) (\w+) y Señora (\w+) \2", new[6]) and not re.search("Luis|Garza|Peña|Rita", new[6])
+    assert re.fullmatch(r"Господин (\w+) (\w+)\. \2 ушёл\.", new[7]) and "Котов" not in new[7]
+    assert re.fullmatch(r"Mr\. (?!He)\w+ left\. He did\.", new[8])
+
+
 def _simhash(text):
     votes = [0] * 64
     for word in (text or "").lower().split():

@@ -16,10 +16,12 @@ from vigilkit.llm import (
     neighbours,
     packing,
     prefix_bpe,
+    repeated_lines,
     repeated_text,
     surrogates,
     token_store,
     toxicity,
+    whitening,
     word_pieces,
 )
 from vigilkit.llm.storage import new_folder
@@ -94,3 +96,23 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding, among all others."""
     vectors = neighbours.usable(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     return neighbours.nearest(vectors.where("id % 100 = 0"), vectors, 10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding in its first 16 principal components, each with variance 1.
+
+    A ``deviation`` too large for a long is null.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(embeddings, "embedding")
+    return whitening.transform(embeddings, "vec_id", "embedding", model).select(
+        F.col("id").alias("vec_id"), "component", F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", "explained",
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because others have them too, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.remove_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

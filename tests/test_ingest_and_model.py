@@ -108,11 +108,13 @@ def test_codes_and_scaling(spark):
     for c in ("drug_name", "indication", "adverse_event"):
         train_rows = train_rows.withColumn(c, F.lit("x"))
     enc = triage.fit_encoder(train_rows)
+    assert {r.value: r.code for r in triage.fit_encoder(train_rows.withColumn("indication", F.when(F.col("sex") == "b", "\U0001f48a").otherwise("\uff21")))
+            .codes.where("feature = 'indication'").collect()} == {"\uff21": 0, "\U0001f48a": 1}  # by code point, not by UTF-16 unit
     cases = spark.createDataFrame([("B", 1), ("a", 2), ("b", 3), ("z", 4), (None, 5), ("nan", 6)],
                                   "sex string, k int").withColumn("age", F.lit(None).cast("double"))
     for c in ("drug_name", "indication", "adverse_event"):
         cases = cases.withColumn(c, F.lit("x"))
-    codes = [r["sex_code"] for r in triage.encode(enc, cases).orderBy("k").collect()]
+    codes = [r["sex_code"] for r in enc.encode(cases).orderBy("k").collect()]
     assert codes == [0, 1, 2, -1, -1, 3]
     stats = triage.age_stats(train_rows).first()
     assert math.isclose(stats["age_mean"], 52.5) and math.isclose(stats["age_sd"], 14.430869689661812)

@@ -9,22 +9,24 @@ encoded, an unseen text or a null gets -1, while the text ``nan`` keeps its
 code. Age: z-score with the mean and population standard deviation of the
 non-null training ages (a zero deviation scales by 1); a null age becomes 0.0.
 
-The fitted bundle is one MLlib ``PipelineModel`` - string indexers, a SQL
-step that maps unseen codes to -1 and scales age, the assembler and the
-forest - so codes, scaling and trees are saved and loaded together.
+The codes are a table that cases are joined with, so a vocabulary of any size
+works and none of its texts passes through the Spark driver. A saved bundle
+holds that table, the age scaling and the forest in one folder.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from dataclasses import dataclass
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import severity
-from vigilkit.operators.parallel import spread
+from vigilkit.operators import ranking
+from vigilkit.session import work_root
 from vigilkit.sources.versions import latest_version, mark_complete, new_version
 
 # Categorical features in model order, their code columns, and the numeric feature.
@@ -34,14 +36,19 @@ CODE_COLUMNS = {"sex": "sex_code", "drug_name": "drug_code", "indication": "indi
 AGE = "age"
 # Text standing for a null category at training time.
 NULL_CATEGORY = "nan"
-# Forest settings: 100 trees, seed 42, two features tried per split.
+# Forest settings. There are enough bins for rare events to be told from their neighbours in code order.
 NUM_TREES = 100
 SEED = 42
-FEATURES_PER_SPLIT = "2"
+FEATURES_PER_SPLIT = "3"
 MAX_DEPTH = 10
-MAX_BINS = 128
+MAX_BINS = 512
 # Node-statistics memory per training task; small enough for many tasks on a modest heap.
 NODE_MEMORY_MB = 32
+# Training rows per partition. Trees draw their rows by partition, so the number must not depend on the machine.
+ROWS_PER_PARTITION = 10_000
+MAX_PARTITIONS = 10_000
+# Codes of a feature are sent to every task while its texts, added up, are smaller than this.
+BROADCAST_MAX_BYTES = 32 << 20
 # Held-out share and seed of the train/test split.
 TEST_SHARE = 0.2
 SPLIT_SEED = 42
@@ -81,7 +88,6 @@ def category_codes(df: DataFrame) -> DataFrame:
     The distinct values are ranked with a distributed global rank over
     (feature, value); subtracting each feature's first rank gives 0..k-1.
     """
-    from vigilkit.operators import ranking
     parts = None
     for feat in CATEGORICAL:
         vals = (with_null_category(df.select(*CATEGORICAL)).select(F.lit(feat).alias("feature"),
@@ -93,123 +99,130 @@ def category_codes(df: DataFrame) -> DataFrame:
             .select("feature", "value", (F.col("_r") - F.col("_first")).cast("int").alias("code")))
 
 
-def encoding_stage(indexers, mean: float, scale: float) -> SQLTransformer:
-    """SQL step: unseen/null codes (index k) become -1, age is scaled (null gives 0.0)."""
-    cols = []
-    for ix, feat in zip(indexers, CATEGORICAL):
-        k = len(ix.labelsArray[0])
-        raw = f"_{CODE_COLUMNS[feat]}_raw"
-        cols.append(f"CAST(CASE WHEN {raw} >= {k} THEN -1 ELSE {raw} END AS INT) AS {CODE_COLUMNS[feat]}")
-    cols.append(f"COALESCE((CAST({AGE} AS DOUBLE) - ({mean!r})) / ({scale!r}), 0.0D) AS age_scaled")
-    return SQLTransformer(statement="SELECT *, " + ", ".join(cols) + " FROM __THIS__")
-
-
 def feature_columns() -> list[str]:
     return [CODE_COLUMNS[f] for f in CATEGORICAL] + ["age_scaled"]
 
 
-def fit_encoder(reports: DataFrame) -> PipelineModel:
-    """Fit codes and age scaling on all reports; returns the encoding part of the bundle."""
+@dataclass
+class Encoder:
+    """Category codes (feature, value, code), the bytes of each feature's texts, and the age scaling."""
+
+    codes: DataFrame
+    text_bytes: dict[str, int]
+    age_mean: float
+    age_scale: float
+
+    @classmethod
+    def of(cls, codes: DataFrame, age_mean: float, age_scale: float) -> Encoder:
+        sizes = codes.groupBy("feature").agg(F.sum(F.octet_length("value")).alias("bytes"))
+        return cls(codes, {row.feature: row.bytes for row in sizes.collect()}, age_mean, age_scale)
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Code columns and scaled age added to ``df``; works on streams, too."""
+        out = df
+        for feature, column in CODE_COLUMNS.items():
+            codes = self.codes.where(F.col("feature") == feature).select(F.col("value").alias("_value"), F.col("code").alias(column))
+            if self.text_bytes.get(feature, 0) <= BROADCAST_MAX_BYTES:
+                codes = F.broadcast(codes)
+            out = out.join(codes, F.col(feature) == F.col("_value"), "left").drop("_value")
+            out = out.withColumn(column, F.coalesce(column, F.lit(-1)))
+        scaled = (F.col(AGE).cast("double") - F.lit(self.age_mean)) / F.lit(self.age_scale)
+        return out.withColumn("age_scaled", F.coalesce(scaled, F.lit(0.0)))
+
+
+@dataclass
+class TriageModel:
+    """The encoder and the forest that was trained on what it returned."""
+
+    encoder: Encoder
+    forest: RandomForestClassificationModel
+
+
+def fit_encoder(reports: DataFrame) -> Encoder:
+    """Fit codes and age scaling on all reports. The codes are kept in the shared work folder."""
     stats = age_stats(reports).first()
-    if stats is None or stats["ages"] == 0:
-        mean, scale = 0.0, 1.0
-    else:
-        mean, scale = float(stats["age_mean"]), float(stats["age_scale"])
-    training = with_null_category(reports)
-    indexers = []
-    for feat in CATEGORICAL:
-        ix = StringIndexer(inputCol=feat, outputCol=f"_{CODE_COLUMNS[feat]}_raw",
-                           stringOrderType="alphabetAsc", handleInvalid="keep").fit(training)
-        indexers.append(ix)
-    return PipelineModel(stages=[*indexers, encoding_stage(indexers, mean, scale)])
+    mean, scale = (float(stats["age_mean"]), float(stats["age_scale"])) if stats["ages"] else (0.0, 1.0)
+    work_root(reports.sparkSession)
+    return Encoder.of(category_codes(reports).checkpoint(), mean, scale)
 
 
-def encode(encoder: PipelineModel, df: DataFrame) -> DataFrame:
-    """Code columns and scaled age added to ``df`` (nulls code -1)."""
-    out = encoder.transform(df)
-    return out.drop(*[f"_{CODE_COLUMNS[f]}_raw" for f in CATEGORICAL])
+def _with_features(encoded: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=feature_columns(), outputCol="features").transform(encoded)
 
 
 def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
-          max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> tuple[PipelineModel, DataFrame]:
+          max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> tuple[TriageModel, DataFrame]:
     """Label, encode, split 80/20 and fit the forest.
 
     Codes and scaling are fitted on all reports, as the label rule is known
-    for every stored report. Returns the model bundle and the labelled
+    for every stored report. Returns the model and the labelled
     held-out rows (with ``label`` and ``split``) for evaluation. Training data
-    with a single label is refused.
+    with a single label is refused. The same reports give the same forest on any machine.
     """
     labelled = with_null_category(reports).withColumn("label", label_column().cast("double"))
     labelled = labelled.withColumn("split", split_column())
     train_rows = labelled.where(F.col("split") == "train")
-    classes = train_rows.agg(F.count_distinct("label")).first()[0]
-    if classes < 2:
+    found = train_rows.agg(F.count_distinct("label").alias("labels"), F.count(F.lit(1)).alias("rows")).first()
+    if found["labels"] < 2:
         raise ValueError("training data holds one label only; a forest needs both classes")
     encoder = fit_encoder(reports)
-    assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed,
                                     maxDepth=max_depth, maxBins=max_bins,
                                     featureSubsetStrategy=FEATURES_PER_SPLIT, impurity="gini",
                                     maxMemoryInMB=NODE_MEMORY_MB)
-    encoded_train = spread(assembler.transform(encode(encoder, train_rows)))
-    fitted = forest.fit(encoded_train)
-    model = PipelineModel(stages=[*encoder.stages, assembler, fitted])
-    test_rows = labelled.where(F.col("split") == "test")
-    return model, test_rows
+    partitions = min(found["rows"] // ROWS_PER_PARTITION + 1, MAX_PARTITIONS)
+    encoded = _with_features(encoder.encode(train_rows)).select("report_seq", "label", "features")
+    fitted = forest.fit(encoded.repartition(partitions, "report_seq").sortWithinPartitions("report_seq", "features"))
+    return TriageModel(encoder, fitted), labelled.where(F.col("split") == "test")
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``df`` plus ``is_signal`` and ``probability`` (of class 1); a narrow transform on executors."""
-    forest = model.stages[-1].copy()
+def predict(model: TriageModel, df: DataFrame) -> DataFrame:
+    """``df`` plus ``is_signal`` and ``probability`` (of class 1)."""
+    forest = model.forest.copy()
     # Only the class probability is needed: skip the raw-score and label columns.
     forest.setRawPredictionCol("").setPredictionCol("")
-    scored = PipelineModel(stages=[*model.stages[:-1], forest]).transform(df)
+    scored = forest.transform(_with_features(model.encoder.encode(df)))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*df.columns, (prob > 0.5).alias("is_signal"), prob.alias("probability"))
 
 
-def save(model: PipelineModel, path: str) -> None:
+def save(model: TriageModel, path: str) -> None:
     """Save the bundle as a new version below ``path``; loads take the newest complete one.
 
     A job that dies while writing leaves the previous bundle in use.
     """
-    version = new_version(path)
-    model.write().save(version)
-    mark_complete(SparkSession.getActiveSession(), version)
-    _LOADED.pop(path, None)
-
+    spark, version, encoder = model.encoder.codes.sparkSession, new_version(path), model.encoder
+    encoder.codes.write.parquet(f"{version}/codes")
+    spark.createDataFrame([(encoder.age_mean, encoder.age_scale)], "mean double, scale double").write.parquet(f"{version}/age")
+    model.forest.write().save(f"{version}/forest")
+    mark_complete(spark, version)
 
-_LOADED: dict[str, PipelineModel] = {}
 
-
-def _complete_version(path: str) -> str | None:
-    spark = SparkSession.getActiveSession()
-    return latest_version(spark, path, marker="_COMPLETE")
+_LOADED: dict[tuple[str, str], TriageModel] = {}
 
 
-def load(path: str) -> PipelineModel:
+def load(path: str) -> TriageModel:
     """Load the newest saved bundle below ``path``; a missing model raises.
 
-    A bundle is read once per process.
+    A bundle is read once per Spark application.
     """
-    if path not in _LOADED:
-        version = _complete_version(path)
-        if version is None:
-            raise FileNotFoundError(f"no saved triage model at {path}")
-        _LOADED[path] = PipelineModel.load(version)
-    return _LOADED[path]
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    return latest_version(spark, path, marker="_COMPLETE") is not None
-
-
-def load_or_train(spark: SparkSession, reports: DataFrame, path: str) -> PipelineModel:
+    spark = SparkSession.getActiveSession()
+    version = latest_version(spark, path, marker="_COMPLETE")
+    if version is None:
+        raise FileNotFoundError(f"no saved triage model at {path}")
+    key = (spark.sparkContext.applicationId, version)
+    if key not in _LOADED:
+        age = spark.read.parquet(f"{version}/age").first()
+        encoder = Encoder.of(spark.read.parquet(f"{version}/codes"), age["mean"], age["scale"])
+        _LOADED[key] = TriageModel(encoder, RandomForestClassificationModel.load(f"{version}/forest"))
+    return _LOADED[key]
+
+
+def load_or_train(spark: SparkSession, reports: DataFrame, path: str) -> TriageModel:
     """The saved bundle at ``path``, or a new one trained on ``reports`` and saved there."""
-    if model_exists(spark, path):
-        return load(path)
-    model, _ = train(reports)
-    save(model, path)
+    if latest_version(spark, path, marker="_COMPLETE") is None:
+        model, _ = train(reports)
+        save(model, path)
     return load(path)
 
 

@@ -23,8 +23,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-# Largest row count a join side may have to be broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest row count a join side may have to be broadcast. Its rows are short: numbers and single words.
+BROADCAST_MAX_ROWS = 100_000
 
 
 def broadcast_within(df: DataFrame, bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

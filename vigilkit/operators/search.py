@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilkit.functions import dates, scores, severity
 from vigilkit.operators import ranking, scoring
-from vigilkit.operators.parallel import broadcast_within, spread
+from vigilkit.operators.parallel import broadcast_within
+from vigilkit.session import work_root
+from vigilkit.sources.tables import PAIR
 
 # Inline flags that make a pattern case-insensitive with Unicode case folding.
 REGEX_FLAGS = "(?iU)"
@@ -105,70 +108,71 @@ def normalize_searches(searches: DataFrame) -> DataFrame:
     return out.withColumn("valid", valid)
 
 
-def _pattern_matches(searches: DataFrame, vocab: DataFrame, value_col: str, pat_col: str) -> DataFrame:
-    """(search_id, value) for every vocabulary value a search's pattern lets through.
+def _matching(searches: DataFrame, cells: DataFrame, column: str, pattern: str, name: str) -> DataFrame:
+    """Each distinct value of ``column`` with the ids of the searches whose pattern lets it through.
 
-    This join runs between two small dimension tables (the search list and the
-    distinct values of one column), never against the report rows. A search
-    without this filter lets every value through, null included.
+    This compares two small tables, the search list and the values of one
+    column, never the report rows. A search without this filter lets every value through, null included.
     """
-    s = searches.select("search_id", pat_col)
-    cond = F.col(pat_col).isNull() | regex_found(F.col(value_col), F.col(pat_col))
-    return s.join(vocab, on=cond, how="inner").select("search_id", value_col)
+    through = F.col(pattern).isNull() | regex_found(F.col(column), F.col(pattern))
+    found = cells.select(column).distinct().join(searches.select("search_id", pattern), through)
+    return found.groupBy(column).agg(F.collect_list("search_id").alias(name))
+
+
+def searches_of_pairs(reports: DataFrame, searches: DataFrame) -> DataFrame:
+    """Every observed pair that a search's text patterns let through, with the ids of these ``searches``."""
+    work_root(reports.sparkSession)
+    pairs = reports.select(*PAIR).distinct().checkpoint()  # read several times below
+    drugs = _matching(searches, pairs, "drug_name", "drug_pat", "by_drug").withColumnRenamed("drug_name", "_drug")
+    events = _matching(searches, pairs, "adverse_event", "event_pat", "by_event").withColumnRenamed("adverse_event", "_event")
+    return (pairs.join(drugs, F.col("drug_name").eqNullSafe(F.col("_drug")))
+            .join(events, F.col("adverse_event").eqNullSafe(F.col("_event")))
+            .select(*PAIR, F.array_intersect("by_drug", "by_event").alias("searches")).where(F.size("searches") > 0))
+
+
+def _kept(rows: DataFrame, pairs: DataFrame, params: DataFrame) -> DataFrame:
+    """``rows``, each once for every search that keeps it, with that search's entry in ``pairs`` and its parameters."""
+    named = pairs.select(F.col("drug_name").alias("_drug"), F.col("adverse_event").alias("_event"), "searches")
+    same_pair = F.col("drug_name").eqNullSafe(F.col("_drug")) & F.col("adverse_event").eqNullSafe(F.col("_event"))
+    matched = rows.join(named, same_pair).select(*rows.columns, F.explode("searches").alias("search"))
+    if isinstance(matched.schema["search"].dataType, T.StructType):
+        matched = matched.select(*rows.columns, "search.*")
+    else:
+        matched = matched.withColumnRenamed("search", "search_id")
+    return matched.join(params, "search_id").where(
+        (F.col("sex_val").isNull() | (F.upper("sex") == F.col("sex_val")))
+        & (F.col("min_age").isNull() | (F.col("age") >= F.col("min_age")))
+        & (F.col("max_age").isNull() | (F.col("age") <= F.col("max_age")))
+        & (F.col("start_ts").isNull() | (F.col("date_reported") >= F.col("start_ts")))
+        & (F.col("end_ts").isNull() | (F.col("date_reported") <= F.col("end_ts"))))
 
 
-def run_saved_searches(reports: DataFrame, searches: DataFrame,
-                       salt_buckets: int | None = ranking.DEFAULT_SALT_BUCKETS) -> DataFrame:
+def run_saved_searches(reports: DataFrame, searches: DataFrame) -> DataFrame:
     """Run every stored search over the reports at once.
 
     Each search keeps its own rows, then pair counts, anchor and scores are
     computed per search over those rows only; each search returns its top
-    ``max_rows`` rows by score. Text patterns are matched against the distinct
-    drug and event values, which turns the report-side filters into equi-joins
-    on the exact values; hot drugs are split by adaptive skew-join handling.
+    ``max_rows`` rows by score.
+
+    Text patterns are matched once per distinct drug and event; a report meets only the searches of its pair. A first
+    pass counts what each search keeps of a pair, a second one scores. Both join the reports with the table of
+    pairs, never with one another, and only the best rows of each partition are shuffled to be ranked.
     """
-    norm = normalize_searches(searches).where("valid")
-    drugs = reports.select("drug_name").distinct()
-    events = reports.select("adverse_event").distinct()
-    # Proven bounds for the broadcast decisions: a match table has at most one row per
-    # search and distinct value (null included); the parameters one row per search.
-    n_searches, k = searches.agg(F.count(F.lit(1)), F.max("max_rows")).first()
-    n_drugs, n_events = reports.agg(F.count_distinct("drug_name"), F.count_distinct("adverse_event")).first()
-    drug_ok = broadcast_within(_pattern_matches(norm, drugs, "drug_name", "drug_pat"), n_searches * (n_drugs + 1))
-    event_ok = broadcast_within(_pattern_matches(norm, events, "adverse_event", "event_pat"),
-                                n_searches * (n_events + 1))
-    params = broadcast_within(
-        norm.select("search_id", "sex_val", "min_age", "max_age", "start_ts", "end_ts", "max_rows"), n_searches)
-
-    r = spread(reports.select("report_seq", "drug_name", "adverse_event", "sex", "age", "date_reported",
-                              severity.case_severity().alias("severity")))
-    kept = (r.join(drug_ok, r["drug_name"].eqNullSafe(drug_ok["drug_name"]))
-            .drop(drug_ok["drug_name"]))
-    kept = (kept.join(event_ok, (kept["search_id"] == event_ok["search_id"])
-                      & kept["adverse_event"].eqNullSafe(event_ok["adverse_event"]))
-            .drop(event_ok["search_id"]).drop(event_ok["adverse_event"]))
-    kept = kept.join(params, on="search_id")
-    age = F.col("age")
-    kept = kept.where(
-        (F.col("sex_val").isNull() | (F.upper("sex") == F.upper("sex_val")))
-        & (F.col("min_age").isNull() | (age >= F.col("min_age")))
-        & (F.col("max_age").isNull() | (age <= F.col("max_age")))
-        & (F.col("start_ts").isNull() | (F.col("date_reported") >= F.col("start_ts")))
-        & (F.col("end_ts").isNull() | (F.col("date_reported") <= F.col("end_ts"))))
-    kept = kept.select("search_id", "report_seq", "drug_name", "adverse_event", "severity", "date_reported",
-                       "max_rows")
-
-    # One aggregate per (search, drug, event), null keys kept: pair counts, and per-search anchors
-    # as the maximum over a search's cells.
-    keys = ["search_id", "drug_name", "adverse_event"]
-    cells = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("cell"), F.max("date_reported").alias("newest"))
-    counts = (cells.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
-              .select(*keys, F.col("cell").alias("pair_count")))
-    anchors = cells.groupBy("search_id").agg(F.max("newest").alias("anchor"))
+    n_searches, most = searches.agg(F.count(F.lit(1)), F.max("max_rows")).first()
+    valid = normalize_searches(searches).where("valid")
+    params = valid.select("search_id", F.upper("sex_val").alias("sex_val"), "min_age", "max_age", "start_ts", "end_ts", "max_rows")
+    rows = reports.select("report_seq", *PAIR, "sex", "age", "date_reported", severity.case_severity().alias("severity"))
+
+    counted = (_kept(rows.drop("report_seq", "severity"), searches_of_pairs(reports, valid), broadcast_within(params, n_searches))
+               .groupBy(*PAIR, "search_id").agg(F.count(F.lit(1)).alias("n"), F.max("date_reported").alias("newest")).checkpoint())
+    known = F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull()
+    entry = F.struct("search_id", F.when(known, F.col("n")).alias("pair_count"))
+    pairs = counted.groupBy(*PAIR).agg(F.collect_list(entry).alias("searches"))
+    params = params.join(counted.groupBy("search_id").agg(F.max("newest").alias("anchor")), "search_id")
+
     score = scores.signal_score("severity", "pair_count", "date_reported", "anchor")
-    scored = (kept.join(counts, on=keys, how="left").join(anchors, on="search_id", how="left")
-              .select("search_id", "report_seq", "max_rows", score.alias("signal_score")))
+    scored = (_kept(rows, pairs, broadcast_within(params, n_searches))
+              .select("search_id", "max_rows", "report_seq", score.alias("signal_score")))
     order = [F.col("signal_score").desc_nulls_last(), F.col("report_seq").asc()]
-    best = ranking.top_k_per_group(scored, ["search_id"], order, int(k or 0), salt_of=F.col("report_seq"),
-                                   salt_buckets=salt_buckets, limit_col="max_rows")
+    best = ranking.top_k_per_group(scored, ["search_id"], order, most or 0, salt_of=F.spark_partition_id(), limit_col="max_rows")
     return best.select("search_id", "rank", "report_seq", "signal_score")

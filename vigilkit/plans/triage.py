@@ -50,7 +50,7 @@ def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming cases as model features, with codes and scaling fitted on the stored reports."""
     encoder = triage.fit_encoder(read_reports(spark, data_dir))
     cases = read_table(spark, data_dir, "triage_cases").dropDuplicates(["case_id"])
-    return triage.encode(encoder, cases).select("case_id", *triage.feature_columns())
+    return encoder.encode(cases).select("case_id", *triage.feature_columns())
 
 
 def train_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -221,7 +220,7 @@ def start_triaged_pairs(stream: DataFrame, out_path: str, checkpoint: str, every
     return _start(triaged_pair_totals(scored), "complete", _write_pair_means(out_path), checkpoint, every)
 
 
-def start_triage_with_model(stream: DataFrame, model: PipelineModel, out_path: str, checkpoint: str,
+def start_triage_with_model(stream: DataFrame, model: triage.TriageModel, out_path: str, checkpoint: str,
                             every: str | None = None):
     """Cases scored by one loaded model bundle; running count and mean probability per signal pair."""
     scored = triage.predict(model, stream)

@@ -60,6 +60,9 @@ CASES = {
     "trend_slopes": (signals.trend_slopes, signals.TREND_SLOPES_SQL, ["drug_name", "adverse_event"]),
     "signal_trends": (signals.signal_trends, signals.SIGNAL_TRENDS_SQL, ["drug_name", "adverse_event"]),
     "watch_pair_trends": (signals.watch_pair_trends, signals.WATCH_PAIR_TRENDS_SQL, ["watch_id"]),
+    "observed_pair_trends": (signals.observed_pair_trends, signals.OBSERVED_PAIR_TRENDS_SQL, ["drug_name", "adverse_event"]),
+    "pool_legacy_reports": (ingest.pool_legacy_reports, ingest.POOL_LEGACY_REPORTS_SQL, ["source", "source_id"]),
+    "triage_case_drift": (triage.triage_case_drift, triage.TRIAGE_CASE_DRIFT_SQL, ["feature", "week"]),
     "alerts": (signals.alerts, signals.ALERTS_SQL, ["position"]),
     "triaged_pairs": (signals.triaged_pairs, signals.TRIAGED_PAIRS_SQL, ["drug_name", "adverse_event"]),
     "top_pairs_by_triage": (signals.top_pairs_by_triage, signals.TOP_PAIRS_BY_TRIAGE_SQL, ["rank"]),

@@ -1,15 +1,14 @@
 """Case-note text: the templated note, its key terms and every span of each term.
 
-The note and key terms are JVM-side column expressions; the occurrence
-search is a small vectorized (Arrow-batched) helper, see ``term_spans``.
+All of it are column expressions, so no note leaves the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Clauses of a case note, in order: label and source column.
 NOTE_CLAUSES = (("Adverse event", "adverse_event"), ("Drug", "drug_name"),
@@ -40,44 +39,38 @@ def key_terms(columns=TERM_COLUMNS, skip: str = MISSING_TEXT) -> Column:
     return F.filter(arr, lambda t: t.isNotNull() & (t != F.lit("")) & (t != F.lit(skip)))
 
 
-SPAN_TYPE = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()),
-                                      T.StructField("end", T.IntegerType()),
-                                      T.StructField("term", T.StringType())]))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is worked out once, however often it occurs there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def find_spans(note: str | None, terms) -> list[dict]:
-    """Every occurrence of each term in the lower-cased note, overlaps included.
+def _places(text: Column, term: Column) -> Column:
+    """All 1-based positions of ``term`` in ``text``, overlapping ones included.
 
-    Starts are 0-based character offsets, ``end = start + len(term)``, and
-    ``term`` is the value as stored; sorted by start, then term order.
+    Each step looks for the next place after the last. There are as many as places that
+    don't overlap, unless the term can overlap itself: then its start recurs in it.
     """
-    if note is None or terms is None:
-        return []
-    low = note.lower()
-    found = []
-    for idx, term in enumerate(terms):
-        needle = term.lower()
-        if not needle:
-            continue
-        at = low.find(needle)
-        while at >= 0:
-            found.append((at, idx, at + len(term), term))
-            at = low.find(needle, at + 1)
-    found.sort(key=lambda f: (f[0], f[1]))
-    return [{"start": a, "end": e, "term": t} for a, _, e, t in found]
-
-
-@F.pandas_udf(SPAN_TYPE)
-def _spans_udf(notes: pd.Series, terms: pd.Series) -> pd.Series:
-    return pd.Series([find_spans(n, t) for n, t in zip(notes, terms)])
+    length = F.char_length(term)
+    apart = F.floor((F.char_length(text) - F.char_length(F.replace(text, term, F.lit("")))) / length)
+    locate = lambda part, whole, start: F.call_function("locate", part, whole, start)
+    overlaps = (F.left(term, F.lit(1)) == F.right(term, F.lit(1))) | (locate(F.left(term, F.lit(2)), term, F.lit(2)) > 0)
+    steps = F.when(apart > 0, F.sequence(F.lit(1), F.when(overlaps, apart * length).otherwise(apart).cast("int")))
+    following = lambda last: F.array_append(last, locate(term, text, F.coalesce(F.try_element_at(last, F.lit(-1)), F.lit(0)) + 1))
+    walk = F.aggregate(steps, F.array().cast("array<int>"),
+                       lambda found, _: F.when(F.array_contains(found, 0), found).otherwise(following(found)))
+    return F.filter(F.coalesce(walk, F.array().cast("array<int>")), lambda place: place > 0)
 
 
 def term_spans(text: Column, terms: Column) -> Column:
-    """ARRAY<STRUCT<start INT, end INT, term STRING>> of every term occurrence in ``text``.
+    """ARRAY<STRUCT<start INT, end INT, term STRING>> of every occurrence of each term in ``text``, ignoring case.
 
-    The note and its terms are built by JVM expressions; only the substring
-    search runs in Python, on Arrow batches. Measured on 400,000 notes it adds
-    a fraction of a second where the equivalent regex-split expression adds
-    several seconds, because the split recompiles a pattern per row.
+    Starts are 0-based character offsets, ``end = start + length of the term``, and
+    ``term`` is the value as stored; sorted by start, then term order. Overlaps are included.
     """
-    return _spans_udf(text, terms)
+    def spans(low: Column) -> Column:
+        span = lambda place, term, i: F.struct((place - 1).alias("start"), i, (place - 1 + F.char_length(term)).alias("end"), term.alias("term"))
+        of_term = lambda term, i: F.transform(_named(F.lower(term), lambda needle: _places(low, needle)), lambda place: span(place, term, i))
+        return F.sort_array(F.flatten(F.transform(terms, of_term)))
+
+    return F.transform(_named(F.lower(text), spans),
+                       lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"), span["term"].alias("term")))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import dates
-from vigilkit.operators import ranking
+from vigilkit.operators import linkage, ranking
 from vigilkit.session import new_run_folder
 from vigilkit.sources import uploads
 from vigilkit.sources.store import ReportStore, check_columns
-from vigilkit.sources.tables import REPORT_COLUMNS, REPORT_SCHEMA, read_table
+from vigilkit.sources.tables import REPORT_COLUMNS, REPORT_SCHEMA, read_reports, read_table
 
 # Columns an old export must carry (it has ``id`` instead of a patient id).
 LEGACY_REQUIRED = ("id", "drug_name", "adverse_event", "outcome", "date_reported")
@@ -81,6 +81,15 @@ def conform_legacy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def pool_legacy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reports and those of the older system that they lack, written as a new table and read from there."""
+    legacy = conform_legacy(read_table(spark, data_dir, "legacy_reports"))
+    pooled = linkage.pool_reports(read_reports(spark, data_dir), legacy)
+    folder = new_run_folder(spark, "pooled_reports")
+    pooled.write.mode("append").parquet(folder)
+    return spark.read.schema(pooled.schema).parquet(folder)
+
+
 UPLOAD_RECEIPTS_SQL = """
 WITH f AS (SELECT upload_id, string_split(header, ',') AS names FROM upload_files),
 l AS (SELECT l.upload_id, count(*) AS n,
@@ -109,3 +118,20 @@ SELECT row_number() OVER (ORDER BY id) AS report_seq, row_number() OVER (ORDER B
   id AS legacy_id
 FROM legacy_reports
 """
+
+POOL_LEGACY_REPORTS_SQL = """
+WITH ours AS (
+  SELECT min(report_seq) AS source_id, count(*) AS copies, patient_id, sex, age, drug_name, indication, adverse_event, outcome, date_reported
+  FROM case_reports GROUP BY ALL),
+theirs AS (
+  SELECT id, row_number() OVER (ORDER BY id) AS patient_id, sex, age::DOUBLE AS age, drug_name, indication, adverse_event, outcome,
+    CASE WHEN regexp_full_match(date_reported, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(date_reported, '%Y-%m-%d') END AS date_reported
+  FROM legacy_reports)
+SELECT 'stored' AS source, source_id, patient_id, sex, age, drug_name, indication, adverse_event, outcome, date_reported, copies FROM ours
+UNION ALL
+SELECT 'legacy', id, patient_id, sex, age, drug_name, indication, adverse_event, outcome, date_reported, 1 FROM theirs t
+WHERE date_reported IS NULL OR NOT EXISTS (
+  SELECT 1 FROM case_reports r WHERE r.date_reported::DATE = t.date_reported::DATE AND floor(r.age) IS NOT DISTINCT FROM t.age
+    AND r.sex IS NOT DISTINCT FROM t.sex AND r.drug_name IS NOT DISTINCT FROM t.drug_name AND r.indication IS NOT DISTINCT FROM t.indication
+    AND r.adverse_event IS NOT DISTINCT FROM t.adverse_event AND r.outcome IS NOT DISTINCT FROM t.outcome)
+"""

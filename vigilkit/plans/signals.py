@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.functions import scores, severity, stats
 from vigilkit.operators import disproportionality as dp
-from vigilkit.operators import ebgm, ranking, scoring, trends
+from vigilkit.operators import delays, ebgm, ranking, scoring, trends
 from vigilkit.sources.tables import PAIR, read_reports, read_table
 
 # Slopes turned into alerts, the serious-volume alert threshold, and pairs marked as steepest.
@@ -163,6 +163,11 @@ def signal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
                     "points", trends.slope().alias("slope"), "top_rank"))
 
 
+def observed_pair_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month counts and slope of every observed pair, also corrected for reports that are still to arrive."""
+    return delays.observed_trends(read_reports(spark, data_dir))
+
+
 def watch_pair_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve monthly counts and slope of each watched pair only."""
     return trends.watch_series(read_reports(spark, data_dir), read_table(spark, data_dir, "watch_pairs"))
@@ -487,3 +492,27 @@ ct AS (SELECT c.sex_group, c.age_band, c.drug_name, c.adverse_event, c.cell::BIG
        JOIN n ON c.sex_group = n.sex_group AND c.age_band = n.age_band)
 SELECT *, """ + _PRR + """ AS prr FROM ct
 """
+
+OBSERVED_PAIR_TRENDS_SQL = """
+WITH ends AS (SELECT max(date_reported) AS anchor, max(received_at) AS newest FROM case_reports),
+r AS (
+  SELECT drug_name, adverse_event,
+    11 - (12 * (year(anchor) - year(date_reported)) + month(anchor) - month(date_reported)) AS x,
+    greatest((epoch_us(received_at) - epoch_us(date_reported)) // 86400000000, 0) AS delay,
+    greatest((epoch_us(newest) - epoch_us(date_reported)) // 86400000000, 0) AS age
+  FROM case_reports, ends WHERE date_reported IS NOT NULL),
+steps AS (
+  SELECT s, 1 - (SELECT count(*) FROM r WHERE delay = s) / (SELECT count(*) FROM r WHERE delay <= s AND age >= s) AS kept
+  FROM (SELECT DISTINCT delay AS s FROM r)),
+f AS (SELECT age, coalesce((SELECT product(kept) FROM steps WHERE s > age), 1) AS f FROM (SELECT DISTINCT age FROM r)),
+w AS (SELECT r.*, f.f FROM r JOIN f USING (age) WHERE drug_name IS NOT NULL AND adverse_event IS NOT NULL),
+cells AS (
+  SELECT p.drug_name, p.adverse_event, m.x, count(w.x) AS n, coalesce(sum(CASE WHEN w.f > 0 THEN 1 / w.f END), 0) AS e,
+    count(*) FILTER (w.f = 0) AS unknown
+  FROM (SELECT DISTINCT drug_name, adverse_event FROM w) p CROSS JOIN range(12) m(x)
+    LEFT JOIN w ON w.drug_name = p.drug_name AND w.adverse_event = p.adverse_event AND w.x = m.x GROUP BY ALL)
+SELECT drug_name, adverse_event, list(n ORDER BY x) AS counts, (sum((2 * x - 11) * n) / 286)::DOUBLE AS slope,
+  CASE WHEN sum(unknown) = 0 THEN list(e::DOUBLE ORDER BY x) END AS expected,
+  CASE WHEN sum(unknown) = 0 THEN round(sum((2 * x - 11) * e) / 286, 6)::DOUBLE END AS adjusted_slope
+FROM cells GROUP BY ALL
+"""

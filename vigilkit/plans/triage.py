@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import scores
-from vigilkit.ml import triage
+from vigilkit.ml import drift, triage
 from vigilkit.operators import disproportionality as dp
 from vigilkit.operators.parallel import spread
 from vigilkit.session import default_model_path
@@ -93,6 +93,11 @@ def triage_cases_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_pair.join(ct.select(*PAIR, "prr"), on=PAIR)
 
 
+def triage_case_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By feature and week, how far incoming cases are from the reports that the model was fitted on."""
+    return drift.weekly_drift(read_reports(spark, data_dir), read_table(spark, data_dir, "triage_cases"))
+
+
 CATEGORY_CODES_SQL = """
 WITH v AS (
   SELECT DISTINCT 'sex' AS feature, coalesce(sex, 'nan') AS value FROM case_reports
@@ -154,3 +159,28 @@ UNION ALL SELECT 'accuracy', NULL, NULL, (tp0 + tp1) / n, n FROM f
 UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n FROM f
 UNION ALL SELECT 'weighted avg', (s0 * p0 + s1 * p1) / n, (s0 * r0 + s1 * r1) / n, (s0 * f0 + s1 * f1) / n, n FROM f
 """
+
+TRIAGE_CASE_DRIFT_SQL = """
+WITH c AS (SELECT DISTINCT ON (case_id) * FROM triage_cases),
+cv AS (
+  SELECT date_trunc('week', received_at)::DATE AS week, unnest([
+    {'f': 'sex', 'v': coalesce(sex, 'nan'), 'm': sex IS NULL}, {'f': 'drug_name', 'v': coalesce(drug_name, 'nan'), 'm': drug_name IS NULL},
+    {'f': 'indication', 'v': coalesce(indication, 'nan'), 'm': indication IS NULL},
+    {'f': 'adverse_event', 'v': coalesce(adverse_event, 'nan'), 'm': adverse_event IS NULL},
+    {'f': 'age', 'v': coalesce(floor(age)::BIGINT::VARCHAR, 'none'), 'm': false}]) AS x FROM c),
+rv AS (
+  SELECT unnest([{'f': 'sex', 'v': coalesce(sex, 'nan')}, {'f': 'drug_name', 'v': coalesce(drug_name, 'nan')},
+    {'f': 'indication', 'v': coalesce(indication, 'nan')}, {'f': 'adverse_event', 'v': coalesce(adverse_event, 'nan')},
+    {'f': 'age', 'v': coalesce(floor(age)::BIGINT::VARCHAR, 'none')}]) AS x FROM case_reports),
+q AS (SELECT x.f AS f, x.v AS v, count(*) / (SELECT count(*) FROM case_reports) AS q FROM rv GROUP BY ALL),
+weeks AS (SELECT week, x.f AS f, count(*) AS cases, count_if(x.m OR x.v NOT IN (SELECT v FROM q WHERE q.f = x.f)) AS unseen FROM cv GROUP BY ALL),
+p AS (SELECT week, x.f AS f, x.v AS v, count(*) AS n FROM cv GROUP BY ALL),
+grid AS (
+  SELECT w.f, w.week, coalesce(p.n, 0) / w.cases AS p, coalesce(q.q, 0) AS q
+  FROM weeks w JOIN (SELECT DISTINCT f, v FROM q UNION SELECT DISTINCT f, v FROM p) a ON a.f = w.f
+    LEFT JOIN p ON p.week = w.week AND p.f = a.f AND p.v = a.v LEFT JOIN q ON q.f = a.f AND q.v = a.v)
+SELECT f AS feature, week, cases,
+  sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) / 2 ELSE 0 END + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) / 2 ELSE 0 END)::DOUBLE AS divergence,
+  CASE WHEN f <> 'age' THEN unseen END AS unseen
+FROM grid JOIN weeks USING (f, week) GROUP BY ALL
+"""

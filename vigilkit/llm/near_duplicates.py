@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilkit.llm.components import connected
-from vigilkit.llm.storage import stored
+from vigilkit.llm.storage import quoted, stored
 
 ROWS_PER_BAND = 5
 # Share of pairs at the threshold that may meet in no bucket.
@@ -289,7 +289,7 @@ def deduplicate(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     chosen = chosen.select(F.col("component_id").alias("_id"), F.col("text_hash").alias("_hash"), "rows")
     blank = found.where("n_shingles = 0").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                                  F.lit(1).cast("long").alias("rows")).distinct()
-    marked = docs.select(F.struct(*docs.columns).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"),
+    marked = docs.select(F.struct(*quoted(docs)).alias("_row"), F.col("doc_id").cast("long").alias("doc_id"),
                          F.xxhash64("text").alias("text_hash"))
     chosen = chosen.unionByName(blank)
     kept = marked.join(chosen, marked["doc_id"].eqNullSafe(chosen["_id"]) & (marked["text_hash"] == chosen["_hash"]))

@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import functools
 import hashlib
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -22,6 +24,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Encoded pieces, and judged token pairs, that a Python worker remembers before it starts afresh.
 MEMO_PIECES = 400_000
 MEMO_PAIRS = 1_000_000
+# Characters of text that are split at once, or one text if it is longer.
+GROUP_CHARS = 1_000_000
 
 
 class PrefixBpe:
@@ -31,6 +35,12 @@ class PrefixBpe:
         self.ranks = ranks
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        # Lengths of the tokens with these last bytes (up to three), longest first. Few others need to be tried.
+        lengths: dict[bytes, set[int]] = defaultdict(set)
+        for token in ranks:
+            for size in {min(size, len(token)) for size in (1, 2, 3)}:
+                lengths[token[-size:]].add(len(token))
+        self._lengths = {tail: tuple(sorted(found | set(range(1, len(tail))), reverse=True)) for tail, found in lengths.items()}
         self._fits: dict[tuple[int, int], bool] = {}
         self._whole: dict[int, bool] = {}
         self._halves: dict[int, tuple[int, int] | None] = {}
@@ -90,10 +100,11 @@ class PrefixBpe:
 
     def extend(self, data: bytes, last: list[int], stop: int | None = None) -> None:
         """Add the last token of each further prefix of ``data`` to ``last`` (entry i: the first i+1 bytes)."""
-        ranks = self.ranks
+        ranks, lengths = self.ranks, self._lengths
         for end in range(len(last) + 1, (len(data) if stop is None else stop) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(data[start:end])
+            for length in lengths.get(data[max(0, end - 3):end], (2, 1)):
+                start = end - length
+                token = ranks.get(data[start:end]) if start >= 0 else None
                 if token is not None and (self.fits(last[start - 1], token) if start else self.whole(token)):
                     last.append(token)
                     break
@@ -165,24 +176,78 @@ def parse_ranks(table: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, table.splitlines()) if token}
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that finds all matches of a pattern with Unicode classes such as ``\\p{L}``.
+
+    Python's own ``re`` is twice as fast as ``regex`` but lacks these classes, so they are spelled out for it, up to
+    U+FFFF. Texts with characters beyond that go to ``regex``.
+    """
+    import regex
+
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    escaped = lambda ends: "-".join(f"\\u{ord(c):04x}" for c in ends)
+
+    @functools.cache
+    def members(name: str) -> str:
+        ranges = []
+        for match in regex.finditer(name, every):
+            if ranges and ord(match[0]) == ord(ranges[-1][1]) + 1:
+                ranges[-1][1] = match[0]
+            else:
+                ranges.append([match[0], match[0]])
+        return "".join(map(escaped, ranges))
+
+    spelled, inside = [], False
+    for part in re.findall(r"\\p\{\w+\}|\\.|.", pattern, re.DOTALL):
+        inside = part == "[" or inside and part != "]"
+        if part == r"\S" and not inside:
+            part = f"[^{members(r'\s')}]"
+        elif part == r"\s" or part.startswith(r"\p"):
+            part = members(part) if inside else f"[{members(part)}]"
+        spelled.append(part)
+    fast, general = re.compile("".join(spelled)).findall, regex.compile(pattern).findall
+    return lambda text: (fast if len(text.encode("utf-16-le")) == 2 * len(text) else general)(text)
+
+
 class TextCodec:
     """Splits texts by a pattern and encodes each distinct piece once."""
 
     def __init__(self, table: bytes, pattern: str):
-        import regex
-
         self.bpe = PrefixBpe(parse_ranks(table))
-        self.split = regex.compile(pattern).findall
-        self.memo: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> list[int]:
-        pieces = self.split(text)
-        if len(self.memo) > MEMO_PIECES:
-            self.memo.clear()
-        memo = self.memo
-        for piece in set(pieces).difference(memo):
-            memo[piece] = self.bpe.encode(piece.encode("utf-8"))
-        return list(chain.from_iterable([memo[piece] for piece in pieces]))
+        self.split = splitter(pattern)
+        self.pieces: dict[str, tuple[int, ...]] = {}
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        """Encode pieces in order, so that each only adds entries to those of the prefix it shares with the last one."""
+        before, last = b"", []
+        for piece in sorted(pieces):
+            data = piece.encode("utf-8")
+            if data in self.bpe.ranks:
+                self.pieces[piece] = (self.bpe.ranks[data],)
+                continue
+            shared = min(len(before), len(data))
+            while before[:shared] != data[:shared]:
+                shared -= 1
+            del last[shared:]
+            self.bpe.extend(data, last)
+            self.pieces[piece] = tuple(self.bpe.tokens(last))
+            before = data
+
+    def encode(self, texts: Sequence[str | None]) -> Iterator[list[int]]:
+        """The token ids of each text; null counts as empty. Several whole texts are split before their new pieces are encoded."""
+        start = 0
+        while start < len(texts):
+            end, size = start, 0
+            while end < len(texts) and size < GROUP_CHARS:
+                size += len(texts[end] or "")
+                end += 1
+            found = [self.split(text or "") for text in texts[start:end]]
+            if len(self.pieces) > MEMO_PIECES:
+                self.pieces.clear()
+            self._learn(set(chain.from_iterable(found)).difference(self.pieces))
+            for pieces in found:
+                yield list(chain.from_iterable(map(self.pieces.__getitem__, pieces)))
+            start = end
 
 
 @functools.lru_cache(maxsize=2)
@@ -200,7 +265,7 @@ def encode_texts(docs: DataFrame, table: bytes, pattern: str = SPLIT_PATTERN) ->
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = text_codec(table, pattern)
         for batch in rows:
-            tokens = [codec.encode(text or "") for text in batch.column("text").to_pylist()]
+            tokens = list(codec.encode(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tokens, pa.list_(pa.int32()))], ["doc_id", "tokens"])
 
@@ -219,8 +284,8 @@ def round_trip_digests(docs: DataFrame, table: bytes, pattern: str = SPLIT_PATTE
         names = {token: str(token) for token in codec.bpe.token_bytes}
         for batch in rows:
             out = []
-            for text in batch.column("text").to_pylist():
-                tokens = codec.encode(text or "")
+            texts = batch.column("text").to_pylist()
+            for text, tokens in zip(texts, codec.encode(texts)):
                 decoded = codec.bpe.decode(tokens)
                 out.append((len(tokens), hashlib.sha256(",".join(map(names.__getitem__, tokens)).encode()).hexdigest(),
                             hashlib.sha256(decoded).hexdigest(), decoded == (text or "").encode("utf-8")))

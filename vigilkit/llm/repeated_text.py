@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilkit.llm.storage import stored
+from vigilkit.llm.storage import quoted, stored
 from vigilkit.llm.suffixes import HashedBytes, mixed, sort_suffixes
 
 # Length of a repeat, and of an anchor, in bytes.
@@ -182,7 +182,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     own = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     found = find_repeats(docs.select(own.alias("doc"), "text"))
     spans = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set(F.struct("tag", "start", "end")).alias("_spans"))
-    joined = docs.select(F.struct(*columns).alias("row"), F.col("text").alias("_text"), own.alias("_doc")).join(spans, "_doc", "left")
+    joined = docs.select(F.struct(*quoted(docs)).alias("row"), F.col("text").alias("_text"), own.alias("_doc")).join(spans, "_doc", "left")
     joined = joined.select("row", F.col("_text").alias("text"), F.col("_spans").alias("spans"))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +204,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                                              ["row", "kept", "n_bytes", "n_removed", "removed"])
 
-    kind = joined.schema["row"].dataType.simpleString()
-    done = joined.mapInArrow(batches, f"row {kind}, kept binary, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>")
+    kinds = joined.select("row", *[F.lit(None).cast(kind).alias(name) for name, kind in (
+        ("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("removed", "array<struct<start:long,end:long>>"))]).schema
+    done = joined.mapInArrow(batches, kinds)
     return done.select("row.*", "kept", "n_bytes", "n_removed", "removed")

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilkit.llm.storage import stored
+from vigilkit.llm.storage import quoted, stored
 
 # Groups repeat a bounded number of times: without a bound they would exhaust the stack on very long texts.
 _DIGIT = r"(?:[ ./-]?\(?\d\)?)"
@@ -220,9 +220,9 @@ def replace(docs: DataFrame, key: str) -> DataFrame:
     equal, and other columns are kept, but for one named ``n_entities``.
     """
     docs = docs.drop("n_entities")
-    packed = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").alias("_text"))
+    packed = docs.select(F.struct(*quoted(docs)).alias("_row"), F.col("text").alias("_text"))
     personal = F.coalesce(F.col("_text").rlike(f"{ENTITY}|{TITLED}"), F.lit(False))
-    columns = [F.col(f"_row.`{c}`") if c != "text" else F.col("_text").alias("text") for c in docs.columns]
+    columns = [F.col(f"_row.`{c}`").alias(c) if c != "text" else F.col("_text").alias("text") for c in docs.columns]
     clean = packed.where(~personal).select(*columns, F.lit(0).alias("n_entities"))
     found = [F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)).alias(name) for pattern, name in ((ENTITY, "_found"), (TITLED, "_titled"))]
     hit = stored(packed.where(personal).select("*", *found, F.monotonically_increasing_id().alias("_id")), "personal")

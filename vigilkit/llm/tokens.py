@@ -7,6 +7,10 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Sequence
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 # One chunk of text: white space and the word after it, without the punctuation that follows; or any other
 # run of characters, with the white space before it. Pre-tokenizers never join text across such a place, so chunks
@@ -15,7 +19,7 @@ from collections.abc import Iterable, Sequence
 _SPACE, _MARKS, _LETTER = r"[^\S\x1c-\x1f]", r"!-/:-@\[-`{-~", r"[^\W_\u0130\u0900-\U0010ffff]"
 _chunks = re.compile(rf"{_SPACE}*{_LETTER}++(?![^{_MARKS}\s])|{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+").findall
 # Encoded chunks that a Python worker remembers before it starts afresh, about 200 bytes each.
-MEMO_CHUNKS = 1_000_000
+MEMO_CHUNKS = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -29,6 +33,18 @@ def read_bytes(path: str) -> bytes:
         return file.read()
 
 
+_plain_word = re.compile(" ?[a-z]+").fullmatch
+_PROBE = "letters"
+
+
+def _before_letters(tokenizer: Tokenizer, space: str) -> str | None:
+    """What a tokenizer's model gets to see before a word of plain letters that follows ``space``; None if it splits or changes the word."""
+    text = space + _PROBE
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+    return pieces[0].removesuffix(_PROBE) if len(pieces) == 1 and pieces[0].endswith(_PROBE) else None
+
+
 class ChunkEncoder:
     """Encodes texts with a ``tokenizers`` file without special tokens.
 
@@ -44,6 +60,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[str, bytes] = {}
+        # Words of plain letters go straight to the model, which takes a quarter of the time.
+        self.before = {space: _before_letters(self.tokenizer, space) for space in ("", " ")}
+        self.model = self.tokenizer.model if None not in self.before.values() else None
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -53,6 +72,11 @@ class ChunkEncoder:
             if len(memo) > MEMO_CHUNKS:
                 memo.clear()
             new = list(set(chunks).difference(memo))
+            if self.model:
+                for chunk in filter(_plain_word, new):
+                    ids = [token.id for token in self.model.tokenize(self.before[" " if chunk[0] == " " else ""] + chunk.lstrip())]
+                    memo[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+                new = [chunk for chunk in new if chunk not in memo]
             if new:
                 for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                     ids = encoding.ids

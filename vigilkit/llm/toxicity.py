@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vigilkit.llm.storage import quoted
+
 # The model is fitted on at most this many labelled documents, taken by a hash of their id.
 TRAINING_ROWS = 20_000
 # Hash buckets of terms, and the length of a term's vector.
@@ -68,6 +70,6 @@ def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
     used = ["terms", "hashed", "features", "rawPrediction", "probability", "prediction"]
-    inner = docs.select(F.struct(*docs.columns).alias("_row"), terms(F.col("text")).alias("terms"))
+    inner = docs.select(F.struct(*quoted(docs)).alias("_row"), terms(F.col("text")).alias("terms"))
     scored = model.transform(inner).withColumn("_score", vector_to_array("probability")[1]).drop(*used)
     return scored.select("_row.*", F.col("_score").alias("score"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigilkit.llm import near_duplicates, packing, repeated_text, surrogates, toxicity
 from vigilkit.llm.jobs import END_ID
-from vigilkit.llm.storage import stored
+from vigilkit.llm.storage import quoted, stored
 from vigilkit.llm.tokens import read_bytes, tokenizer_path
 from vigilkit.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def _full(slim: DataFrame, text: Column, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that a model fitted on the labelled ones finds toxic."""
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    scored = toxicity.score(docs.select(F.struct(*docs.columns).alias("document"), "text"), model)
+    scored = toxicity.score(docs.select(F.struct(*quoted(docs)).alias("document"), "text"), model)
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("document.*")
 
 

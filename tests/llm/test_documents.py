@@ -343,7 +343,7 @@ def test_empty_tables(spark, tmp_path):
 def test_ids_of_chunks_equal_those_of_whole_texts(name):
     encoder = chunk_encoder(read_bytes(tokenizer_path(name)))
     # Made-up strings of white space, separators, marks and letters in any order.
-    pieces = ["a", "b.", ",", ".", "..", "'s", "'", "Z", "é", " ", "  ", "\n", "\t", "\x1c", "\x85", "9", "!", "_", "<|endoftext|>"]
+    pieces = ["a", "b.", ",", ".", "..", "'s", "'", "Z", "é", "É", "ñu", "\u0301", "İ", " ", "  ", "\n", "\t", "\x1c", "\x85", "9", "!", "_", "<|endoftext|>"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 14))) for _ in range(5000)]
     whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)

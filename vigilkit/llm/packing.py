@@ -75,7 +75,7 @@ def _cut_places(ids: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndar
     return at[order], cost[order]
 
 
-def pack(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096, keep_words: bool = True) -> DataFrame:
     """Lay all documents out in sequences of at most ``window`` tokens.
 
     ``tokenizer`` is the content of a ``tokenizers`` file; ``end_id`` follows
@@ -89,6 +89,10 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096) ->
     shuffle, so only its last sequence can be short of a good cut. Null and
     empty texts take up one token, the end id. Equal or null ids are packed as
     separate documents.
+
+    A Python worker remembers the ids of words from task to task, up to about 200 MB
+    of them. Without ``keep_words`` it forgets them after each task, which leaves the
+    memory to whatever the session does next.
     """
     end = struct.pack("<I", end_id)
 
@@ -133,6 +137,8 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int, window: int = 4096) ->
                 size += len(ids)
                 if size >= WINDOWS_AT_ONCE * window:
                     yield lay_out(last=False)
+        if not keep_words:
+            encoder.forget()
         if waiting:
             yield lay_out(last=True)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-import struct
+from array import array
 from collections.abc import Iterable, Sequence
 from typing import TYPE_CHECKING
 
@@ -33,16 +33,49 @@ def read_bytes(path: str) -> bytes:
         return file.read()
 
 
-_plain_word = re.compile(" ?[a-z]+").fullmatch
+# Latin letters that no normalizer joins with their neighbours, and words of nothing else.
+_LATIN = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_latin_word = re.compile(rf"([ \n]?)([{_LATIN}]+)").fullmatch
 _PROBE = "letters"
 
 
-def _before_letters(tokenizer: Tokenizer, space: str) -> str | None:
-    """What a tokenizer's model gets to see before a word of plain letters that follows ``space``; None if it splits or changes the word."""
-    text = space + _PROBE
-    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-    pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
-    return pieces[0].removesuffix(_PROBE) if len(pieces) == 1 and pieces[0].endswith(_PROBE) else None
+class _Words(dict[str, bytes]):
+    """The ids of each chunk, worked out when it is first asked for.
+
+    A word of Latin letters goes straight to the tokenizer's model, which takes a third of the time. What the
+    model has to see of each letter, and of the white space before a word, is learned from the tokenizer itself.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        seen = {letter: self._pieces(_PROBE + letter + _PROBE) for letter in map(chr, range(256)) if _latin_word(letter)}
+        self.letters = {ord(letter): pieces[0].removeprefix(_PROBE).removesuffix(_PROBE) for letter, pieces in seen.items()
+                        if len(pieces) == 1 and pieces[0].startswith(_PROBE) and pieces[0].endswith(_PROBE)}
+        self.before: dict[str, tuple[bytes, str]] = {}  # white space: ids of what is split off, and what stays with the word
+        for space in ("", " ", "\n") if len(self.letters) == len(seen) else ():
+            *apart, word = self._pieces(space + _PROBE) or [""]
+            if word.endswith(_PROBE):
+                self.before[space] = b"".join(map(self._model_ids, apart)), word.removesuffix(_PROBE)
+
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text that the model gets to see, each on its own."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else []
+
+    def _model_ids(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        word = _latin_word(chunk)
+        if word and word[1] in self.before:
+            apart, start = self.before[word[1]]
+            ids = apart + self._model_ids(start + word[2].translate(self.letters))
+        else:
+            ids = array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        self[chunk] = ids
+        return ids
 
 
 class ChunkEncoder:
@@ -59,29 +92,18 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition.decode("utf-8"))
         self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, bytes] = {}
-        # Words of plain letters go straight to the model, which takes a quarter of the time.
-        self.before = {space: _before_letters(self.tokenizer, space) for space in ("", " ")}
-        self.model = self.tokenizer.model if None not in self.before.values() else None
+        self.words = _Words(self.tokenizer)
 
     def encode(self, texts: Sequence[str | None]) -> Iterable[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        memo = self.memo
         for text in texts:
-            chunks = _chunks(text or "")
-            if len(memo) > MEMO_CHUNKS:
-                memo.clear()
-            new = list(set(chunks).difference(memo))
-            if self.model:
-                for chunk in filter(_plain_word, new):
-                    ids = [token.id for token in self.model.tokenize(self.before[" " if chunk[0] == " " else ""] + chunk.lstrip())]
-                    memo[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-                new = [chunk for chunk in new if chunk not in memo]
-            if new:
-                for chunk, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    ids = encoding.ids
-                    memo[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-            yield b"".join(map(memo.__getitem__, chunks))
+            if len(self.words) > MEMO_CHUNKS:
+                self.forget()
+            yield b"".join(map(self.words.__getitem__, _chunks(text or "")))
+
+    def forget(self) -> None:
+        """Free the memory that remembered chunks take."""
+        self.words.clear()
 
 
 @functools.lru_cache(maxsize=2)

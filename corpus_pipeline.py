@@ -74,7 +74,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the texts out in sequences of up to 4096 tokens."""
-    return packing.pack(docs, read_bytes(tokenizer_path("word_bpe_49k.json")), END_ID)
+    return packing.pack(docs, read_bytes(tokenizer_path("word_bpe_49k.json")), END_ID, keep_words=False)
 
 
 STAGES: list[tuple[str, Stage]] = [

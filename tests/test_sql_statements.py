@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows
-from vigilkit.plans import ingest, ingredients, narratives, periodic, reports, signals, streams, summaries, triage
+from vigilkit.plans import ingest, ingredients, narratives, patients, periodic, reports, signals, streams, summaries, triage
 
 # (job, SQL statement, key columns used to line rows up)
 CASES = {
@@ -75,6 +75,11 @@ CASES = {
     "case_narratives": (narratives.case_narratives, narratives.CASE_NARRATIVES_SQL, ["report_seq"]),
     "upload_receipts": (ingest.upload_receipts, ingest.UPLOAD_RECEIPTS_SQL, ["upload_id"]),
     "conform_legacy_reports": (ingest.conform_legacy_reports, ingest.CONFORM_LEGACY_REPORTS_SQL, ["legacy_id"]),
+    "upload_changes": (ingest.upload_changes, ingest.UPLOAD_CHANGES_SQL, ["upload_id"]),
+    "analysis_reports": (ingest.analysis_reports, ingest.ANALYSIS_REPORTS_SQL, ["report_seq"]),
+    "case_evidence": (patients.case_evidence, patients.CASE_EVIDENCE_SQL, ["case_id"]),
+    "prescribing_cascades": (patients.prescribing_cascades, patients.PRESCRIBING_CASCADES_SQL,
+                             ["drug_name", "adverse_event", "treatment_drug"]),
     "category_codes": (triage.category_codes, triage.CATEGORY_CODES_SQL, ["feature", "value"]),
     "age_standardization": (triage.age_standardization, triage.AGE_STANDARDIZATION_SQL, None),
     "split_reports": (triage.split_reports, triage.SPLIT_REPORTS_SQL, ["report_seq"]),

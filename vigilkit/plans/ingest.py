@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import dates
-from vigilkit.operators import linkage, ranking
+from vigilkit.operators import cleaning, linkage, ranking, upload_changes as changes
 from vigilkit.session import new_run_folder
 from vigilkit.sources import uploads
 from vigilkit.sources.store import ReportStore, check_columns
@@ -90,6 +90,25 @@ def pool_legacy_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(pooled.schema).parquet(folder)
 
 
+def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted upload kept and lost of the one it replaced."""
+    return changes.upload_changes(read_table(spark, data_dir, "upload_files"), read_table(spark, data_dir, "upload_lines"))
+
+
+def write_analysis_reports(reports: DataFrame, folder: str) -> tuple[str, str]:
+    """Write the cleaned reports, and as stored those without drug or event, below ``folder``; returns both paths."""
+    cleaned, set_aside = f"{folder}/cleaned", f"{folder}/quarantine"
+    reports.where(cleaning.lacks_pair()).write.parquet(set_aside)
+    cleaning.clean_reports(reports).write.parquet(cleaned)
+    return cleaned, set_aside
+
+
+def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reports made ready for analysis, written as a new table and read from there."""
+    cleaned, _ = write_analysis_reports(read_reports(spark, data_dir), new_run_folder(spark, "analysis_reports"))
+    return spark.read.parquet(cleaned)
+
+
 UPLOAD_RECEIPTS_SQL = """
 WITH f AS (SELECT upload_id, string_split(header, ',') AS names FROM upload_files),
 l AS (SELECT l.upload_id, count(*) AS n,
@@ -135,3 +154,45 @@ WHERE date_reported IS NULL OR NOT EXISTS (
     AND r.sex IS NOT DISTINCT FROM t.sex AND r.drug_name IS NOT DISTINCT FROM t.drug_name AND r.indication IS NOT DISTINCT FROM t.indication
     AND r.adverse_event IS NOT DISTINCT FROM t.adverse_event AND r.outcome IS NOT DISTINCT FROM t.outcome)
 """
+
+UPLOAD_CHANGES_SQL = """
+WITH f AS (SELECT upload_id, uploaded_at, string_split(header, ',') AS names FROM upload_files),
+parsed AS (
+  SELECT upload_id, names, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+    lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS cells
+  FROM upload_lines JOIN f USING (upload_id)),
+cells AS (SELECT upload_id, len(cells) > len(names) AS too_long, list_transform(['drug_name', 'adverse_event', 'outcome', 'date_reported'],
+    lambda c: CASE WHEN cells[list_position(names, c)] NOT IN ('', 'NA', 'N/A', 'null', 'None', 'nan')
+              THEN cells[list_position(names, c)] END) AS v FROM parsed),
+accepted AS (
+  SELECT upload_id, row_number() OVER (ORDER BY uploaded_at, upload_id) AS n,
+    (SELECT count(*) FROM cells c WHERE c.upload_id = f.upload_id) AS rows
+  FROM f WHERE list_has_all(names, ['drug_name', 'adverse_event', 'outcome', 'date_reported'])
+    AND upload_id NOT IN (SELECT upload_id FROM cells WHERE too_long)),
+counted AS (SELECT n, v, count(*) AS k FROM cells JOIN accepted USING (upload_id) GROUP BY ALL),
+kept AS (SELECT x.n, sum(least(x.k, y.k)) AS kept FROM counted x JOIN counted y ON y.n = x.n - 1 AND x.v IS NOT DISTINCT FROM y.v GROUP BY 1),
+pairs AS (SELECT DISTINCT n, v[1] AS drug, v[2] AS event FROM counted WHERE v[1] IS NOT NULL AND v[2] IS NOT NULL),
+lost AS (SELECT n + 1 AS n, count(*) AS lost FROM pairs p
+         WHERE NOT EXISTS (SELECT 1 FROM pairs q WHERE q.n = p.n + 1 AND q.drug = p.drug AND q.event = p.event) GROUP BY 1)
+SELECT a.upload_id, b.upload_id AS previous_id, a.rows, coalesce(b.rows, 0) AS previous_rows, coalesce(kept, 0)::BIGINT AS kept,
+  coalesce(lost, 0) AS lost_pairs
+FROM accepted a LEFT JOIN accepted b ON b.n = a.n - 1 LEFT JOIN kept ON kept.n = a.n LEFT JOIN lost ON lost.n = a.n
+"""
+
+_TERMS = ("drug_name", "indication", "adverse_event", "outcome")
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+ANALYSIS_REPORTS_SQL = f"""
+WITH trimmed AS (SELECT * REPLACE ({", ".join(f"trim({c}, {_BLANKS}) AS {c}" for c in _TERMS)}) FROM case_reports),
+named AS (SELECT * REPLACE ({", ".join(f"CASE WHEN lower({c}) NOT IN ('', 'nan') THEN {c} END AS {c}" for c in _TERMS)}) FROM trimmed),
+{", ".join(f"""best_{c} AS (SELECT lower({c}) AS k, {c} AS best FROM named WHERE {c} IS NOT NULL GROUP BY lower({c}), {c}
+  QUALIFY row_number() OVER (PARTITION BY lower({c}) ORDER BY count(*) DESC, {c}) = 1)""" for c in _TERMS)},
+spelled AS (
+  SELECT report_seq, received_at, patient_id, date_reported, {", ".join(f"best_{c}.best AS {c}" for c in _TERMS)},
+    CASE WHEN lower(trim(sex)) IN ('m', 'male') THEN 'M' WHEN lower(trim(sex)) IN ('f', 'female') THEN 'F' ELSE 'Unknown' END AS sex,
+    CASE WHEN age > 0 AND age <= 120 THEN age END AS age
+  FROM named {" ".join(f"LEFT JOIN best_{c} ON best_{c}.k = lower(named.{c})" for c in _TERMS)})
+SELECT min(report_seq) AS report_seq, patient_id, sex, age, drug_name, indication, adverse_event, outcome, date_reported,
+  arg_min(received_at, report_seq) AS received_at, count(*) AS copies
+FROM spelled WHERE drug_name IS NOT NULL AND adverse_event IS NOT NULL
+GROUP BY patient_id, sex, age, drug_name, indication, adverse_event, outcome, date_reported
+"""

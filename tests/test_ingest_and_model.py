@@ -276,3 +276,29 @@ def test_pairs_without_repeats_have_zeros(spark):
                                  "patient_id bigint, drug_name string, adverse_event string")
     got = {tuple(r) for r in operators.repeat_patient_pairs(rows).collect()}
     assert got == {("X", "Rash", 2, 1, 1), ("Y", "Rash", 1, 0, 0)}
+
+
+def test_many_uploads_take_no_more_jobs_than_few(spark, tmp_path):
+    """Made-up uploads: one without lines, extra columns in two orders, one of them named like the column that numbers the tables."""
+    head = "drug_name,adverse_event,outcome,date_reported"
+
+    def ingested(n):
+        heads = [head + ",table_no,note", "note,table_no," + head]
+        files = spark.createDataFrame([(i, f"2024-01-01 00:00:{i:02}", heads[i % 2]) for i in range(n)],
+                                      "upload_id bigint, uploaded_at string, header string")
+        lines = spark.createDataFrame(
+            [(i, 1, (f"X{i},Rash,Fatal,2024-01-01,t{i},n{i}", f"n{i},t{i},X{i},Rash,Fatal,2024-01-01")[i % 2]) for i in range(1, n)],
+            "upload_id bigint, line_no bigint, line string")
+        store, seen = ReportStore(spark, str(tmp_path / f"store{n}")), []
+        replace = store.replace
+        store.replace = lambda table: (replace(table), seen.append(store.current_version()))
+        spark.sparkContext.setJobGroup(f"ingest{n}", "ingest")
+        ingest.ingest_uploads(spark, files, lines, store)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"ingest{n}"))
+        spark.sparkContext.setJobGroup("other", "other")
+        assert seen == sorted(set(seen)) and spark.read.parquet(seen[0]).count() == 0
+        for i in range(1, n):
+            assert [(r.drug_name, r.table_no, r.note) for r in spark.read.parquet(seen[i]).collect()] == [(f"X{i}", f"t{i}", f"n{i}")]
+        return jobs
+
+    assert ingested(16) <= ingested(3) + 6

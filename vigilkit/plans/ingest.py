@@ -2,14 +2,16 @@
 
 Uploads apply in (uploaded_at, upload_id) order and each accepted upload
 replaces the stored table, so after a run the table holds the last accepted
-file and its earlier versions the ones before. All files are validated and
-parsed in distributed passes over all lines; only publishing goes file by file.
+file and its earlier versions the ones before. All files are validated, parsed
+and written in distributed passes over all lines; only putting the written
+tables in use goes file by file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigilkit.functions import dates
 from vigilkit.operators import cleaning, linkage, ranking, upload_changes as changes
@@ -33,18 +35,30 @@ def ingest_uploads(spark: SparkSession, files: DataFrame, lines: DataFrame, stor
     Returns the receipts. A run with no accepted file leaves the store untouched.
     """
     rec = uploads.receipts(files, lines)
-    accepted = files.join(rec.where("accepted").select("upload_id"), on="upload_id")
-    in_order = accepted.orderBy("uploaded_at", "upload_id").select("upload_id", "header").collect()  # one row a file
+    accepted = files.join(rec.where("accepted").select("upload_id", "rows"), on="upload_id")
+    in_order = accepted.orderBy("uploaded_at", "upload_id").select("upload_id", "header", "rows").collect()  # one row a file
     if not in_order:
         return rec
+    # Tables with the same extra columns are written by one job, however many there are.
+    by_extras: dict[tuple[str, ...], list[int]] = {}
+    for n, upload in enumerate(in_order):
+        by_extras.setdefault(uploads.extra_names(upload["header"]), []).append(n)
+    layouts = {n: layout for layout, members in enumerate(by_extras.values()) for n in members}
+    chosen = spark.createDataFrame([(u["upload_id"], u["header"], n, layouts[n]) for n, u in enumerate(in_order)],
+                                   T.StructType([files.schema["upload_id"]]).add("header", "string").add("table_no", "integer").add("layout", "integer"))
     width = max(len(upload["header"].split(",")) for upload in in_order)
-    conformed = uploads.conform_lines(lines, accepted, width, keep_extra=True)
+    own_lines = lines.join(chosen.drop("header"), on="upload_id")
+    conformed = uploads.conform_lines(own_lines, chosen, width, keep_extra=True, carry=["table_no", "layout"])
     folder = new_run_folder(spark, "parsed_uploads")
-    conformed.write.partitionBy("upload_id").mode("append").parquet(folder)
+    conformed.write.partitionBy("layout").mode("append").parquet(folder)
     parsed = spark.read.schema(conformed.schema).parquet(folder)
-    for upload in in_order:
-        own = parsed.where(F.col("upload_id") == F.lit(upload["upload_id"]))
-        store.replace(uploads.with_extra_columns(own, upload["header"]))
+    staged = {}
+    for layout, (extras, members) in enumerate(by_extras.items()):
+        tables, key = uploads.with_extra_columns(parsed.where(F.col("layout") == layout), extras, "table_no")
+        staged |= store.stage(tables, key, members)
+        staged |= {n: tables.where("false").drop(key) for n in members if not in_order[n]["rows"]}  # no lines, no folder
+    for n in range(len(in_order)):
+        store.replace(staged[n])
     return rec
 
 

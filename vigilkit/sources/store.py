@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vigilkit.sources.tables import REQUIRED_COLUMNS
-from vigilkit.sources.versions import latest_version, new_version
+from vigilkit.sources.versions import latest_version, mark_complete, move_folder, new_version
 
 
 class MissingColumnsError(ValueError):
@@ -23,13 +27,21 @@ def check_columns(df: DataFrame, required=REQUIRED_COLUMNS) -> None:
         raise MissingColumnsError(missing)
 
 
+@dataclass(frozen=True)
+class StagedTable:
+    """A table that ``ReportStore.stage`` has written, but that isn't in use yet."""
+
+    folder: str
+
+
 class ReportStore:
     """A report table kept as versioned Parquet folders below ``path``.
 
     ``replace`` validates first and then writes the new table into a fresh
     version folder; readers take the newest complete version, so a rejected
     input or a job that dies mid-write leaves the previous table readable.
-    ``append`` adds files to the current version.
+    ``append`` adds files to the current version. Many tables are written at
+    once with ``stage``, and then put in use one after the other with ``replace``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -50,7 +62,23 @@ class ReportStore:
             raise FileNotFoundError(f"no stored table at {self.path}")
         return self.spark.read.parquet(version)
 
-    def replace(self, df: DataFrame) -> None:
+    def stage(self, tables: DataFrame, key: str, values: Iterable[int]) -> dict[int, StagedTable]:
+        """Write a table for each of the ``values`` that column ``key`` holds, in one job, without putting any in use.
+
+        The tables don't have that column.
+        """
+        check_columns(tables)
+        folder = f"{self.path}/staged-{uuid.uuid4().hex}"
+        tables.hint("rebalance", key).write.partitionBy(key).parquet(folder)
+        return {value: StagedTable(f"{folder}/{key}={value}") for value in values}
+
+    def replace(self, df: DataFrame | StagedTable) -> None:
+        """Put a table in use, which is written first unless it is a staged one."""
+        if isinstance(df, StagedTable):
+            version = new_version(self.path)
+            move_folder(self.spark, df.folder, version)
+            mark_complete(self.spark, version, "_SUCCESS")
+            return
         check_columns(df)
         df.write.mode("errorifexists").parquet(new_version(self.path))
 

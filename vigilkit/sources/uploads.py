@@ -136,10 +136,18 @@ def free_names(names: list[str], taken) -> list[str]:
     return out
 
 
-def with_extra_columns(conformed: DataFrame, header: str) -> DataFrame:
-    """Append the file's extra (non-report) columns, by name, for storing; see ``free_names``."""
-    names = header.split(",")
-    extras = [n for n in names if n not in REPORT_COLUMNS]
-    cols = [null_tokens_to_null(F.element_at(F.col("cells"), names.index(n) + 1)).alias(free)
-            for n, free in zip(extras, free_names(extras, REPORT_COLUMNS))]
-    return conformed.select(F.col("line_no").cast("bigint").alias("report_seq"), *REPORT_COLUMNS[1:], *cols)
+def extra_names(header: str) -> tuple[str, ...]:
+    """The header's columns that the report layout lacks, in file order."""
+    return tuple(n for n in header.split(",") if n not in REPORT_COLUMNS)
+
+
+def with_extra_columns(conformed: DataFrame, extras: Sequence[str], key: str) -> tuple[DataFrame, str]:
+    """Files with the same extra columns, ready for storing: the report columns, the extra ones, see ``free_names``, and ``key``.
+
+    Also returns the name of ``key`` among them.
+    """
+    *free, free_key = free_names([*extras, key], REPORT_COLUMNS)
+    cells = [null_tokens_to_null(F.get("cells", F.array_position("names", F.lit(n)).cast("int") - 1)).alias(name)
+             for n, name in zip(extras, free)]
+    stored = conformed.select(F.col("line_no").cast("bigint").alias("report_seq"), *REPORT_COLUMNS[1:], *cells, F.col(key).alias(free_key))
+    return stored, free_key

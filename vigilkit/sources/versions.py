@@ -14,11 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 PREFIX = "v="
+_last_time = 0
 
 
 def new_version(base: str) -> str:
-    """Path of a fresh version folder below ``base`` (names sort by creation time)."""
-    return f"{base.rstrip('/')}/{PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    """Path of a fresh version folder below ``base`` (names sort by creation time, also within a millisecond)."""
+    global _last_time
+    _last_time = max(int(time.time() * 1000), _last_time + 1)
+    return f"{base.rstrip('/')}/{PREFIX}{_last_time:015d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_version(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> str | None:
@@ -42,3 +45,11 @@ def mark_complete(spark: SparkSession, version: str, marker: str = "_COMPLETE")
     p = jvm.org.apache.hadoop.fs.Path(f"{version.rstrip('/')}/{marker}")
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.create(p, False).close()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path in the same file system."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")

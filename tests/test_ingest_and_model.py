@@ -302,3 +302,15 @@ def test_many_uploads_take_no_more_jobs_than_few(spark, tmp_path):
         return jobs
 
     assert ingested(16) <= ingested(3) + 6
+
+
+def test_duplicate_reports_are_found_without_moving_their_texts(spark):
+    """Made-up reports that differ only in where a null or a border between texts stands are no copies."""
+    at = dt.datetime(2024, 1, 1)
+    fields = [(1, "M", 0.0, "A", "B", None, "x", at), (1, "M", -0.0, "A", "B", None, "x", at), (1, "M", 0.0, "A", None, "B", "x", at),
+              (1, "M", 0.0, "AB", "", None, "x", at), (1, "M", 0.0, "A", "B", None, "x", at.replace(microsecond=1))]
+    rows = spark.createDataFrame([(9 - i, at.replace(hour=i), *f) for i, f in enumerate(fields)], """report_seq bigint, received_at timestamp_ntz,
+        patient_id bigint, sex string, age double, drug_name string, indication string, adverse_event string, outcome string, date_reported timestamp_ntz""")
+    found = operators.duplicate_groups(rows)
+    assert [tuple(r) for r in found.collect()] == [(8, 2, [8, 9], at)]
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilkit.functions import scores, severity
@@ -172,25 +172,32 @@ def quality_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*per_col)).alias("q")).select("q.*")
 
 
+def _exact_text(df: DataFrame, name: str) -> Column:
+    """A value as text with its length before it, so that joined values stay apart; a null differs from every text."""
+    kind, value = dict(df.dtypes)[name], F.col(name)
+    if kind in ("float", "double"):
+        value = F.when(value == 0, F.lit(0.0)).otherwise(value)  # 0.0 equals -0.0
+    elif kind == "timestamp":
+        value = F.unix_micros(value)
+    text = value.cast("string")
+    return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+
 def duplicate_groups(df: DataFrame, fields=("patient_id", "sex", "age", "drug_name", "indication",
                                             "adverse_event", "outcome", "date_reported")) -> DataFrame:
     """Groups of two or more reports equal in every content field (null equals null).
 
-    A first aggregate counts a 64-bit hash of the fields (map-side combined,
-    cheap whatever the text widths); only rows whose hash occurs twice or more
-    go on to the exact grouping that builds the lists, so the wide aggregate
-    sees the candidate copies rather than the whole table. Hash collisions only
-    add candidates, which the exact grouping then separates.
+    Reports are compared by 128 bits of a SHA-256 digest of these fields, so the texts,
+    however wide, are neither shuffled nor sorted. Lists are built only for
+    reports that have a copy.
     """
-    key = F.xxhash64(*[F.col(c) for c in fields])
-    repeated = (df.select(key.alias("_k")).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select("_k"))
-    candidates = df.withColumn("_k", key).join(repeated, on="_k", how="left_semi")
-    return (candidates.groupBy(*fields).agg(
+    digest = F.unhex(F.substring(F.sha2(F.concat(*[_exact_text(df, c) for c in fields]).cast("binary"), 256), 1, 32))
+    slim = df.select(digest.alias("_digest"), "report_seq", "received_at")
+    copies = slim.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("_digest"))).where(F.col("copies") >= 2)
+    return (copies.groupBy("_digest").agg(
         F.min("report_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("report_seq")).alias("seqs"),
         F.min("received_at").alias("first_received"))
-        .where(F.col("copies") >= 2)
         .select("first_seq", "copies", "seqs", "first_received"))
 
 

@@ -11,7 +11,7 @@ Layout:
 - ``vigilkit.functions``: column expressions (weights, scores, text, dates).
 - ``vigilkit.sources``: readers, upload parsing and conforming, table writers.
 - ``vigilkit.operators``: DataFrame -> DataFrame building blocks.
-- ``vigilkit.ml``: the triage model (MLlib pipeline).
+- ``vigilkit.ml``: the triage model (a random forest).
 - ``vigilkit.streaming``: Structured Streaming jobs.
 - ``vigilkit.plans``: ready-made jobs taking ``(spark, data_dir)``.
 """

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilkit.functions import severity
+from vigilkit.ml import forest as forests
 from vigilkit.operators import ranking
 from vigilkit.session import work_root
 from vigilkit.sources.versions import latest_version, mark_complete, new_version
@@ -39,14 +39,11 @@ NULL_CATEGORY = "nan"
 # Forest settings. There are enough bins for rare events to be told from their neighbours in code order.
 NUM_TREES = 100
 SEED = 42
-FEATURES_PER_SPLIT = "3"
+FEATURES_PER_SPLIT = 3
 MAX_DEPTH = 10
 MAX_BINS = 512
-# Node-statistics memory per training task; small enough for many tasks on a modest heap.
-NODE_MEMORY_MB = 32
-# Training rows per partition. Trees draw their rows by partition, so the number must not depend on the machine.
-ROWS_PER_PARTITION = 10_000
-MAX_PARTITIONS = 10_000
+# A feature with more values than bins is cut by about so many rows; trees grow on all of them.
+CUT_ROWS = MAX_BINS * MAX_BINS
 # Codes of a feature are sent to every task while its texts, added up, are smaller than this.
 BROADCAST_MAX_BYTES = 32 << 20
 # Held-out share and seed of the train/test split.
@@ -135,7 +132,7 @@ class TriageModel:
     """The encoder and the forest that was trained on what it returned."""
 
     encoder: Encoder
-    forest: RandomForestClassificationModel
+    forest: forests.Forest
 
 
 def fit_encoder(reports: DataFrame) -> Encoder:
@@ -146,8 +143,13 @@ def fit_encoder(reports: DataFrame) -> Encoder:
     return Encoder.of(category_codes(reports).checkpoint(), mean, scale)
 
 
-def _with_features(encoded: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=feature_columns(), outputCol="features").transform(encoded)
+def _cuts(encoder: Encoder, rows: DataFrame, count: int, max_bins: int) -> list[np.ndarray]:
+    """Each feature's cuts between bins: between all codes if there are few enough, else by a part of the rows."""
+    codes = {r["feature"]: r["count"] for r in encoder.codes.groupBy("feature").count().collect()}
+    picked = F.pmod(F.xxhash64("report_seq", *CATEGORICAL, AGE), F.lit(count // CUT_ROWS + 1)) == 0
+    seen = encoder.encode(rows.where(picked).limit(2 * CUT_ROWS)).select(*feature_columns()).toPandas()
+    values = [np.arange(codes[f]) if codes[f] <= max_bins else seen[CODE_COLUMNS[f]].to_numpy() for f in CATEGORICAL]
+    return [forests.cuts_of(v.astype(float), max_bins) for v in [*values, seen["age_scaled"].to_numpy()]]
 
 
 def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
@@ -166,24 +168,23 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
     if found["labels"] < 2:
         raise ValueError("training data holds one label only; a forest needs both classes")
     encoder = fit_encoder(reports)
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, seed=seed,
-                                    maxDepth=max_depth, maxBins=max_bins,
-                                    featureSubsetStrategy=FEATURES_PER_SPLIT, impurity="gini",
-                                    maxMemoryInMB=NODE_MEMORY_MB)
-    partitions = min(found["rows"] // ROWS_PER_PARTITION + 1, MAX_PARTITIONS)
-    encoded = _with_features(encoder.encode(train_rows)).select("report_seq", "label", "features")
-    fitted = forest.fit(encoded.repartition(partitions, "report_seq").sortWithinPartitions("report_seq", "features"))
+    fitted = forests.fit(encoder.encode(train_rows), feature_columns(), "label", ["report_seq"],
+                         _cuts(encoder, train_rows, found["rows"], max_bins), found["rows"], num_trees, max_depth,
+                         FEATURES_PER_SPLIT, seed)
     return TriageModel(encoder, fitted), labelled.where(F.col("split") == "test")
 
 
 def predict(model: TriageModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``is_signal`` and ``probability`` (of class 1)."""
-    forest = model.forest.copy()
-    # Only the class probability is needed: skip the raw-score and label columns.
-    forest.setRawPredictionCol("").setPredictionCol("")
-    scored = forest.transform(_with_features(model.encoder.encode(df)))
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(*df.columns, (prob > 0.5).alias("is_signal"), prob.alias("probability"))
+    forest = model.forest
+
+    @F.pandas_udf("double")
+    def probability(*columns: pd.Series) -> pd.Series:
+        return pd.Series(forest.probability([c.to_numpy() for c in columns]))
+
+    # Spark repeats a deterministic function in a filter on its result, and would score every row twice.
+    scored = model.encoder.encode(df).withColumn("_probability", probability.asNondeterministic()(*feature_columns()))
+    return scored.select(*df.columns, (F.col("_probability") > 0.5).alias("is_signal"), F.col("_probability").alias("probability"))
 
 
 def save(model: TriageModel, path: str) -> None:
@@ -194,7 +195,7 @@ def save(model: TriageModel, path: str) -> None:
     spark, version, encoder = model.encoder.codes.sparkSession, new_version(path), model.encoder
     encoder.codes.write.parquet(f"{version}/codes")
     spark.createDataFrame([(encoder.age_mean, encoder.age_scale)], "mean double, scale double").write.parquet(f"{version}/age")
-    model.forest.write().save(f"{version}/forest")
+    model.forest.save(spark, f"{version}/forest")
     mark_complete(spark, version)
 
 
@@ -214,7 +215,7 @@ def load(path: str) -> TriageModel:
     if key not in _LOADED:
         age = spark.read.parquet(f"{version}/age").first()
         encoder = Encoder.of(spark.read.parquet(f"{version}/codes"), age["mean"], age["scale"])
-        _LOADED[key] = TriageModel(encoder, RandomForestClassificationModel.load(f"{version}/forest"))
+        _LOADED[key] = TriageModel(encoder, forests.Forest.load(spark, f"{version}/forest"))
     return _LOADED[key]
 
 

@@ -77,4 +77,4 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 def default_model_path(spark: SparkSession) -> str:
     """Where the triage model is saved unless a path is given."""
-    return f"{work_root(spark)}/vigilkit/triage_model"
+    return f"{work_root(spark)}/vigilkit/triage_forest"

@@ -203,7 +203,9 @@ def fit(rows: DataFrame, columns: list[str], label: str, order: list[str], cuts:
     """Grow a forest on about ``count`` rows. ``order`` and the other columns sort them, so that equal tables give equal forests."""
     spark, forest = rows.sparkSession, Forest.empty(cuts, trees, depth)
     keys = [*order, *columns, label]
-    blocks = (rows.select(*dict.fromkeys(keys)).repartition(count // BLOCK_ROWS + 1, *keys).sortWithinPartitions(*keys)
+    parts = count // BLOCK_ROWS + 1
+    # Many small blocks would cost as much as large ones: whatever the shuffle's width, pack no more than needed.
+    blocks = (rows.select(*dict.fromkeys(keys)).repartition(parts, *keys).sortWithinPartitions(*keys).coalesce(parts)
               .mapInArrow(_pack(forest, columns, label), "part long, number long, bins binary, labels binary").checkpoint())
     tasks = -(-trees // TREES_PER_TASK)
     dealt = spark.range(0, tasks, 1, tasks).select((F.col("id") * TREES_PER_TASK).alias("first_tree"))

@@ -59,6 +59,24 @@ def test_jobs_do_not_grow_with_rows_or_trees(spark):
     assert many <= jobs + 2 and tasks <= 8
 
 
+@pytest.mark.parametrize("depth", [0, 3, 5, 6, 8])
+def test_one_look_up_finds_the_nodes_of_several_trees(depth):
+    """The same nodes as by going down each tree node by node, leaves on the way included."""
+    random = np.random.default_rng(1)
+    trees = forest.Forest.empty([np.arange(k) + 0.5 for k in (6, 0, 40)], 3, 8)
+    trees.feature[:, :255] = random.choice([-1, 0, 2, 2, 0], (3, 255))
+    trees.threshold[:] = random.integers(0, 6, trees.threshold.shape)
+    bins = np.stack([random.integers(0, k + 1, 500) for k in (6, 0, 40)])
+    paths = trees.paths(range(3), depth)
+    for tree, places in enumerate(paths.places(bins)):
+        for row, place in zip(bins.T, places):
+            node = 0
+            for _ in range(depth):
+                if trees.feature[tree, node] >= 0:
+                    node = 2 * node + 1 + (row[trees.feature[tree, node]] > trees.threshold[tree, node])
+            assert paths.nodes[tree][place] == node
+
+
 @pytest.mark.parametrize("values,cuts", [([3, 1, 1], [2.0]), ([5, 5], []), (range(100), [24, 49, 74])])
 def test_cuts(values, cuts):
     assert forest.cuts_of(np.array(values, dtype=float), 4).tolist() == cuts

@@ -9,12 +9,17 @@ its features.
 The rows are packed once: two bytes a feature, one block a partition. Work
 and memory grow with the rows; the counts that are shuffled grow with the
 blocks, so blocks are large, and trees are dealt to tasks of their own.
+
+A row doesn't walk down a tree node by node. Each bin of a feature has a bit
+pattern of the places it leaves open some levels further down, and the one
+place that all features leave open is where the row ends up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +29,46 @@ from pyspark.sql import functions as F
 # Packed rows per block and trees per task.
 BLOCK_ROWS = 1_000_000
 TREES_PER_TASK = 10
-# Nodes whose counts are added up and split together, and rows that walk down a tree at once.
+# Nodes whose counts are added up and split together, and rows that are taken down a tree at once, so many levels a step.
 NODES_PER_GROUP = 64
-ROWS_PER_WALK = 32_768
+ROWS_PER_WALK = 16_384
+LEVELS_PER_STEP = 5
 # How often a row is drawn, by a random 16-bit number: a Poisson distribution with mean 1.
 _DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 9)])), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
 
 
+@dataclass
+class Paths:
+    """The nodes at the places some levels down several trees, and the ways there.
+
+    A step has its levels and, by feature, a table of bits for the places left open: in the first step by bin and tree,
+    so that one look-up serves all trees, later on by tree, start and bin.
+    """
+
+    nodes: np.ndarray
+    steps: list[tuple[int, list[np.ndarray]]]
+
+    def places(self, bins: np.ndarray) -> np.ndarray:
+        """The place that each row reaches, by tree."""
+        place = np.zeros((len(self.nodes), bins.shape[1]), np.intp)
+        for number, (levels, tables) in enumerate(self.steps):
+            if number == 0:
+                place[:] = _only_bit([t.take(b, axis=0) for t, b in zip(tables, bins)]).T
+                continue
+            for tree, start in enumerate(place):
+                found = [t[tree].take(start * t.shape[2] + b) for t, b in zip(tables, bins)]
+                place[tree] = (start << levels) + _only_bit(found)
+        return place
+
+
+def _only_bit(patterns: list[np.ndarray]) -> np.ndarray:
+    """The position of the one bit that all patterns have: the exponent, if they are read as a floating-point number."""
+    common = patterns[0]
+    for p in patterns[1:]:
+        common &= p
+    return (common.astype(np.float32).view(np.int32) >> 23) - 127
+
+
 @dataclass
 class Forest:
     """Per feature the cuts between bins; per tree and node its split and its share of label 1.
@@ -44,29 +82,56 @@ class Forest:
     share: np.ndarray
 
     def bins(self, columns: list[np.ndarray]) -> np.ndarray:
-        return np.stack([np.searchsorted(c, x) for c, x in zip(self.cuts, columns)], axis=1).astype(np.uint16)
-
-    def nodes(self, tree: int, bins: np.ndarray, depth: int) -> np.ndarray:
-        """The node that each row reaches after at most ``depth`` splits."""
-        leaf = self.feature[tree] < 0
-        feature = np.where(leaf, 0, self.feature[tree]).astype(np.intp)
-        threshold = np.where(leaf, 65535, self.threshold[tree]).astype(np.uint16)
-        numbers = np.arange(len(leaf))
-        child = np.where(leaf, numbers, 2 * numbers + 1)
-        out = np.zeros(len(bins), np.intp)
-        for at in range(0, len(bins), ROWS_PER_WALK):
-            node, flat = out[at:at + ROWS_PER_WALK], bins[at:at + ROWS_PER_WALK].ravel()
-            first = np.arange(len(node)) * bins.shape[1]
-            for _ in range(depth):
-                node[:] = child.take(node) + (flat.take(first + feature.take(node)) > threshold.take(node))
-        return out
+        """The bins of each feature, one row of the result a feature."""
+        return np.stack([np.searchsorted(c, x) for c, x in zip(self.cuts, columns)]).astype(np.uint16)
+
+    def paths(self, trees: Iterable[int], depth: int) -> Paths:
+        """The ways down to the nodes that are reached after ``depth`` splits, or before at a leaf."""
+        nodes, steps = zip(*(self._paths(tree, depth) for tree in trees))
+        tables = [(levels[0], [np.stack(t) for t in zip(*by_tree)]) for levels, by_tree in (zip(*step) for step in zip(*steps))]
+        if tables:
+            tables[0] = (tables[0][0], [np.ascontiguousarray(t[:, 0].T) for t in tables[0][1]])
+        return Paths(np.stack(nodes), tables)
+
+    def _paths(self, tree: int, depth: int) -> tuple[np.ndarray, list[tuple[int, list[np.ndarray]]]]:
+        nodes, steps = np.zeros(1, np.intp), []
+        for top in range(0, depth, LEVELS_PER_STEP):
+            levels = min(LEVELS_PER_STEP, depth - top)
+            tables = [np.full((len(nodes), len(c) + 1), 2 ** 2 ** levels - 1, np.uint32) for c in self.cuts]
+            for level in range(levels):
+                # All rows at a leaf go on to the left, where the same leaf stands again.
+                leaf = self.feature[tree, nodes] < 0
+                feature, threshold = np.where(leaf, 0, self.feature[tree, nodes]), np.where(leaf, 65535, self.threshold[tree, nodes])
+                half = 2 ** (levels - level - 1)
+                left = ((2 ** half - 1) << (2 * half * (np.arange(len(nodes)) % 2 ** level))).astype(np.uint32)
+                right = left << np.uint32(half)
+                for f, table in enumerate(tables):
+                    mine = np.flatnonzero(feature == f)
+                    if len(mine):
+                        still_open = np.where(np.arange(table.shape[1]) > threshold[mine, None], ~left[mine, None], ~right[mine, None])
+                        place = mine >> level
+                        first = np.flatnonzero(np.diff(place, prepend=-1))
+                        table[place[first]] &= np.bitwise_and.reduceat(still_open, first, axis=0)
+                nodes = np.stack([np.where(leaf, nodes, 2 * nodes + 1), np.where(leaf, nodes, 2 * nodes + 2)], axis=1).ravel()
+            steps.append((levels, tables))
+        return nodes, steps
+
+    @cached_property
+    def _full_paths(self) -> list[Paths]:
+        depth = (self.feature.shape[1] + 1).bit_length() - 2
+        trees = range(len(self.feature))
+        return [self.paths(trees[t:t + TREES_PER_TASK], depth) for t in trees[::TREES_PER_TASK]]
 
     def probability(self, columns: list[np.ndarray]) -> np.ndarray:
         """The mean share of label 1 in the leaves that each row reaches."""
-        bins, depth = self.bins(columns), (self.feature.shape[1] + 1).bit_length() - 2
-        total = np.zeros(len(bins))
-        for tree in range(len(self.feature)):
-            total += self.share[tree][self.nodes(tree, bins, depth)]
+        bins = self.bins(columns)
+        total = np.zeros(bins.shape[1])
+        for at in range(0, len(total), ROWS_PER_WALK):
+            part = bins[:, at:at + ROWS_PER_WALK].astype(np.intp)
+            shares = iter(self.share)
+            for paths in self._full_paths:
+                for nodes, place, share in zip(paths.nodes, paths.places(part), shares):
+                    total[at:at + ROWS_PER_WALK] += share[nodes].take(place)
         return total / len(self.feature)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -109,7 +174,7 @@ def _pack(forest: Forest, columns: list[str], label: str):
         part, held, rows, number = TaskContext.get().partitionId(), [], 0, 0
 
         def block():
-            bins, labels = (np.concatenate(x) for x in zip(*held))
+            bins, labels = (np.concatenate(x, axis=-1) for x in zip(*held))
             return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "bins": [bins.tobytes()], "labels": [labels.tobytes()]})
 
         for b in batches:
@@ -124,40 +189,45 @@ def _pack(forest: Forest, columns: list[str], label: str):
     return pack
 
 
-def _node_features(seed: int, tree: int, node: int, features: int, chosen: int) -> np.ndarray:
-    return np.random.default_rng([seed, tree, node]).permutation(features)[:chosen]
+def _node_features(seed: int, tree: int, nodes: np.ndarray, features: int, chosen: int) -> np.ndarray:
+    """The features that each node may split by."""
+    drawn = [np.random.default_rng([seed, tree, n]).permutation(features)[:chosen] for n in nodes]
+    return np.array(drawn, np.int8).reshape(len(nodes), chosen)
 
 
-def _count(forest: Forest, open_nodes: list[np.ndarray], level: int, per_node: int, seed: int):
+def _count(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.ndarray], level: int, seed: int):
     """Label counts by open node, chosen feature, label and bin, for each block and its trees."""
-    features, width = len(forest.cuts), max(map(len, forest.cuts)) + 1
-
-    def tree_counts(tree: int, bins: np.ndarray, labels: np.ndarray, key: list[int]) -> np.ndarray:
-        drawn = _DRAWS[np.random.default_rng([seed, tree, *key]).integers(0, 65536, len(bins), dtype=np.uint16)]
-        picked = np.flatnonzero(drawn > 0)
-        bins, labels, weight = bins.take(picked, axis=0), labels.take(picked), drawn.take(picked).astype(float)
-        nodes = len(open_nodes[tree])
-        places = np.full(forest.feature.shape[1], nodes)  # rows of finished nodes go to a last place, which is dropped
-        places[open_nodes[tree]] = np.arange(nodes)
-        chosen = np.array([_node_features(seed, tree, n, features, per_node) for n in [*open_nodes[tree], 0]]).T.copy()
-        place, cells = places.take(forest.nodes(tree, bins, level)), np.empty((per_node, len(picked)), np.intp)
-        for at in range(0, len(picked), ROWS_PER_WALK):
+    widths = [len(c) + 1 for c in forest.cuts]
+
+    def tree_counts(tree: int, nodes: np.ndarray, places: np.ndarray, bins: np.ndarray, labels: np.ndarray, key: list[int]) -> np.ndarray:
+        drawn = _DRAWS.take(np.random.default_rng([seed, tree, *key]).integers(0, 65536, len(labels), dtype=np.uint16))
+        open_ = open_nodes[tree]
+        numbers = np.full(forest.feature.shape[1], len(open_))  # rows of finished nodes go to a last place, which is dropped
+        numbers[open_] = np.arange(len(open_))
+        start, sums = 2 * numbers[nodes], [np.zeros((len(open_) + 1) * 2 * w) for w in widths]
+        for at in range(0, len(labels), ROWS_PER_WALK):
             part = slice(at, at + ROWS_PER_WALK)
-            flat, first = bins[part].ravel(), np.arange(len(place[part])) * features
-            start = (place[part] * 2 + labels[part]) * width
-            for j in range(per_node):
-                cells[j, part] = start + flat.take(first + chosen[j].take(place[part]))
-        sums = [np.bincount(c, weight, (nodes + 1) * width * 2).reshape(nodes + 1, width * 2)[:nodes] for c in cells]
-        return np.stack(sums, axis=1)
+            row, weight = start.take(places[part]) + labels[part], drawn[part].astype(float)
+            for total, width, b in zip(sums, widths, bins):
+                np.add.at(total, row * width + b[part], weight)
+        counts = np.zeros((len(open_), chosen[tree].shape[1], 2, max(widths)))
+        for f, (total, width) in enumerate(zip(sums, widths)):
+            node, nth = np.nonzero(chosen[tree] == f)
+            counts[node, nth, :, :width] = total.reshape(-1, 2, width)[node]
+        return counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
                 labels = np.frombuffer(row["labels"], np.uint8)
-                bins = np.frombuffer(row["bins"], np.uint16).reshape(len(labels), features)
-                for tree in range(row["first_tree"], min(row["first_tree"] + TREES_PER_TASK, len(open_nodes))):
-                    if len(open_nodes[tree]):
-                        counts = tree_counts(tree, bins, labels, [row["part"], row["number"]])
+                bins = np.frombuffer(row["bins"], np.uint16).reshape(-1, len(labels))
+                trees = [t for t in range(row["first_tree"], min(row["first_tree"] + TREES_PER_TASK, len(open_nodes))) if len(open_nodes[t])]
+                if trees:
+                    paths, places = forest.paths(trees, level), np.empty((len(trees), len(labels)), np.uint16)
+                    for at in range(0, len(labels), ROWS_PER_WALK):
+                        places[:, at:at + ROWS_PER_WALK] = paths.places(bins[:, at:at + ROWS_PER_WALK].astype(np.intp))
+                    for tree, nodes, place in zip(trees, paths.nodes, places):
+                        counts = tree_counts(tree, nodes, place, bins, labels, [row["part"], row["number"]])
                         counts = counts.astype(np.min_scalar_type(int(counts.max())))
                         groups = range(0, len(counts), NODES_PER_GROUP)
                         yield pa.RecordBatch.from_pydict({
@@ -166,13 +236,14 @@ def _count(forest: Forest, open_nodes: list[np.ndarray], level: int, per_node: i
     return count
 
 
-def _best_splits(forest: Forest, open_nodes: list[np.ndarray], per_node: int, seed: int):
+def _best_splits(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.ndarray]):
     """For a group of nodes, the split with the greatest Gini gain; feature -1 where none gains."""
-    features, width = len(forest.cuts), max(map(len, forest.cuts)) + 1
+    width = max(map(len, forest.cuts)) + 1
 
     def best(table: pa.Table) -> pa.Table:
         tree, first = table["tree"][0].as_py(), table["first"][0].as_py()
-        nodes = open_nodes[tree][first:first + NODES_PER_GROUP]
+        nodes, features = open_nodes[tree][first:first + NODES_PER_GROUP], chosen[tree][first:first + NODES_PER_GROUP]
+        per_node = features.shape[1]
         counts = np.zeros(len(nodes) * per_node * width * 2, np.int64)
         for size, data in zip(table["size"], table["counts"]):
             counts += np.frombuffer(data.as_buffer(), f"u{size.as_py()}")
@@ -186,7 +257,7 @@ def _best_splits(forest: Forest, open_nodes: list[np.ndarray], per_node: int, se
 
         gain = ((purity(left) + purity(right) - purity(total)) / np.maximum(total.sum(axis=-1), 1)).reshape(len(nodes), -1)
         at, row = gain.argmax(axis=1), np.arange(len(nodes))
-        feature = np.array([_node_features(seed, tree, n, features, per_node)[a // width] for n, a in zip(nodes, at)])
+        feature = features[row, at // width]
 
         def share(x):
             x = np.broadcast_to(x, left.shape).reshape(len(nodes), -1, 2)[row, at]
@@ -212,9 +283,10 @@ def fit(rows: DataFrame, columns: list[str], label: str, order: list[str], cuts:
     work = blocks.crossJoin(dealt.hint("shuffle_replicate_nl"))
     open_nodes = [np.array([0])] * trees
     for level in range(depth):
-        counts = work.mapInArrow(_count(forest, open_nodes, level, features_per_node, seed), "tree long, first long, size long, counts binary")
+        chosen = [_node_features(seed, tree, nodes, len(columns), features_per_node) for tree, nodes in enumerate(open_nodes)]
+        counts = work.mapInArrow(_count(forest, open_nodes, chosen, level, seed), "tree long, first long, size long, counts binary")
         splits = counts.groupBy("tree", "first").applyInArrow(
-            _best_splits(forest, open_nodes, features_per_node, seed),
+            _best_splits(forest, open_nodes, chosen),
             "tree long, node long, feature long, threshold long, share double, left_share double, right_share double").toPandas()
         tree, node = splits.tree.to_numpy(), splits.node.to_numpy()
         forest.feature[tree, node], forest.threshold[tree, node], forest.share[tree, node] = splits.feature, splits.threshold, splits.share

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,19 @@ def test_one_look_up_finds_the_nodes_of_several_trees(depth):
             assert paths.nodes[tree][place] == node
 
 
+def test_one_child_of_a_node_is_counted():
+    """The rows of the larger child aren't counted again: they are what is left of the parent's."""
+    trees = forest.Forest.empty([np.array([0.5])], 1, 2)
+    trees.feature[0, 0] = 0
+    bins, labels = np.repeat(np.array([0, 1], np.uint16), [9000, 1000]), np.arange(10_000) % 2
+    block = pa.RecordBatch.from_pydict({"part": [0], "number": [0], "first_tree": [0], "bins": [bins.tobytes()],
+                                        "labels": [labels.astype(np.uint8).tobytes()]})
+    found, = forest._count(trees, [np.array([2])], 1, 42)(iter([block]))
+    row, = found.to_pylist()
+    by_label_and_bin = np.frombuffer(row["counts"], f"u{row['size']}").reshape(2, 2)
+    assert (by_label_and_bin[:, 0] == 0).all() and (abs(by_label_and_bin[:, 1].astype(int) - 500) < 100).all()
+
+
 @pytest.mark.parametrize("values,cuts", [([3, 1, 1], [2.0]), ([5, 5], []), (range(100), [24, 49, 74])])
 def test_cuts(values, cuts):
     assert forest.cuts_of(np.array(values, dtype=float), 4).tolist() == cuts

@@ -4,7 +4,8 @@ Trees grow level by level, all at once. Each feature is cut into bins. Per
 level one Spark job counts the labels by tree, node, feature and bin, adds the
 counts up by a shuffle and picks each node's best split (Gini). Only splits
 reach the driver. Every tree draws its rows with replacement, and every node
-its features.
+its features. Of two children of a node, only the one with fewer rows is
+counted; the other one's counts are what is left of their parent's.
 
 The rows are packed once: two bytes a feature, one block a partition. Work
 and memory grow with the rows; the counts that are shuffled grow with the
@@ -29,13 +30,17 @@ from pyspark.sql import functions as F
 # Packed rows per block and trees per task.
 BLOCK_ROWS = 1_000_000
 TREES_PER_TASK = 10
-# Nodes whose counts are added up and split together, and rows that are taken down a tree at once, so many levels a step.
-NODES_PER_GROUP = 64
+# Neighbouring nodes whose children's counts are added up and split together.
+PARENTS_PER_GROUP = 32
+# Rows that are taken down a tree at once, and levels that they go in a step.
 ROWS_PER_WALK = 16_384
 LEVELS_PER_STEP = 5
 # How often a row is drawn, by a random 16-bit number: a Poisson distribution with mean 1.
 _DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 9)])), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
 
+# Both labels occur among the rows of a node with this share of label 1.
+_MIXED = "({0} > 0 AND {0} < 1)"
+
 
 @dataclass
 class Paths:
@@ -195,33 +200,35 @@ def _node_features(seed: int, tree: int, nodes: np.ndarray, features: int, chose
     return np.array(drawn, np.int8).reshape(len(nodes), chosen)
 
 
-def _count(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.ndarray], level: int, seed: int):
-    """Label counts by open node, chosen feature, label and bin, for each block and its trees."""
+def _groups(nodes: np.ndarray) -> np.ndarray:
+    """The groups in which nodes are split, by their parents."""
+    return ((nodes - 1) // 2 + 1) // PARENTS_PER_GROUP
+
+
+def _count(forest: Forest, counted: list[np.ndarray], level: int, seed: int):
+    """Label counts of the counted nodes by label, feature and bin, for each block and its trees."""
     widths = [len(c) + 1 for c in forest.cuts]
 
     def tree_counts(tree: int, nodes: np.ndarray, places: np.ndarray, bins: np.ndarray, labels: np.ndarray, key: list[int]) -> np.ndarray:
         drawn = _DRAWS.take(np.random.default_rng([seed, tree, *key]).integers(0, 65536, len(labels), dtype=np.uint16))
-        open_ = open_nodes[tree]
-        numbers = np.full(forest.feature.shape[1], len(open_))  # rows of finished nodes go to a last place, which is dropped
-        numbers[open_] = np.arange(len(open_))
-        start, sums = 2 * numbers[nodes], [np.zeros((len(open_) + 1) * 2 * w) for w in widths]
+        numbers = np.full(forest.feature.shape[1], -1)
+        numbers[counted[tree]] = np.arange(len(counted[tree]))
+        number_at, sums = numbers[nodes], [np.zeros(len(counted[tree]) * 2 * w) for w in widths]
         for at in range(0, len(labels), ROWS_PER_WALK):
             part = slice(at, at + ROWS_PER_WALK)
-            row, weight = start.take(places[part]) + labels[part], drawn[part].astype(float)
+            number = number_at.take(places[part])
+            picked = np.flatnonzero((number >= 0) & (drawn[part] > 0))
+            row, weight = 2 * number.take(picked) + labels[part].take(picked), drawn[part].take(picked).astype(float)
             for total, width, b in zip(sums, widths, bins):
-                np.add.at(total, row * width + b[part], weight)
-        counts = np.zeros((len(open_), chosen[tree].shape[1], 2, max(widths)))
-        for f, (total, width) in enumerate(zip(sums, widths)):
-            node, nth = np.nonzero(chosen[tree] == f)
-            counts[node, nth, :, :width] = total.reshape(-1, 2, width)[node]
-        return counts
+                np.add.at(total, row * width + b[part].take(picked), weight)
+        return np.concatenate([x.reshape(-1, 2, w) for x, w in zip(sums, widths)], axis=2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for row in b.to_pylist():
                 labels = np.frombuffer(row["labels"], np.uint8)
                 bins = np.frombuffer(row["bins"], np.uint16).reshape(-1, len(labels))
-                trees = [t for t in range(row["first_tree"], min(row["first_tree"] + TREES_PER_TASK, len(open_nodes))) if len(open_nodes[t])]
+                trees = [t for t in range(row["first_tree"], min(row["first_tree"] + TREES_PER_TASK, len(counted))) if len(counted[t])]
                 if trees:
                     paths, places = forest.paths(trees, level), np.empty((len(trees), len(labels)), np.uint16)
                     for at in range(0, len(labels), ROWS_PER_WALK):
@@ -229,25 +236,45 @@ def _count(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.ndarray
                     for tree, nodes, place in zip(trees, paths.nodes, places):
                         counts = tree_counts(tree, nodes, place, bins, labels, [row["part"], row["number"]])
                         counts = counts.astype(np.min_scalar_type(int(counts.max())))
-                        groups = range(0, len(counts), NODES_PER_GROUP)
+                        groups, first = np.unique(_groups(counted[tree]), return_index=True)
                         yield pa.RecordBatch.from_pydict({
-                            "tree": [tree] * len(groups), "first": list(groups), "size": [counts.itemsize] * len(groups),
-                            "counts": [counts[g:g + NODES_PER_GROUP].tobytes() for g in groups]})
+                            "tree": [tree] * len(groups), "group": groups, "node": [-1] * len(groups), "size": [counts.itemsize] * len(groups),
+                            "counts": [c.tobytes() for c in np.split(counts, first[1:])]})
     return count
 
 
-def _best_splits(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.ndarray]):
-    """For a group of nodes, the split with the greatest Gini gain; feature -1 where none gains."""
-    width = max(map(len, forest.cuts)) + 1
+def _best_splits(forest: Forest, open_nodes: list[np.ndarray], counted: list[np.ndarray], chosen: list[np.ndarray]):
+    """For a group of nodes, the split with the greatest Gini gain, feature -1 where none gains, and all their counts."""
+    widths = [len(c) + 1 for c in forest.cuts]
+    width, ends = max(widths), np.cumsum(widths)
+
+    def node_counts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of the open nodes: those counted in blocks, and their siblings by what is left of the parents'."""
+        tree, group = table["tree"][0].as_py(), table["group"][0].as_py()
+        nodes = counted[tree][_groups(counted[tree]) == group]
+        parents = (nodes - 1) // 2
+        sums, whole = np.zeros((2, len(nodes), 2 * ends[-1]), np.int64)
+        for node, size, data in zip(table["node"].to_pylist(), table["size"].to_pylist(), table["counts"]):
+            found = np.frombuffer(data.as_buffer(), f"u{size}")
+            if node < 0:
+                sums += found.reshape(sums.shape)
+            else:
+                whole[np.searchsorted(parents, node)] = found
+        if nodes[0] > 0:
+            nodes, sums = np.concatenate([nodes, 4 * parents + 3 - nodes]), np.concatenate([sums, whole - sums])
+        is_open = np.isin(nodes, open_nodes[tree])
+        return nodes[is_open], sums[is_open].reshape(-1, 2, ends[-1])
 
     def best(table: pa.Table) -> pa.Table:
-        tree, first = table["tree"][0].as_py(), table["first"][0].as_py()
-        nodes, features = open_nodes[tree][first:first + NODES_PER_GROUP], chosen[tree][first:first + NODES_PER_GROUP]
+        tree = table["tree"][0].as_py()
+        nodes, all_counts = node_counts(table)
+        features = chosen[tree][np.searchsorted(open_nodes[tree], nodes)]
         per_node = features.shape[1]
-        counts = np.zeros(len(nodes) * per_node * width * 2, np.int64)
-        for size, data in zip(table["size"], table["counts"]):
-            counts += np.frombuffer(data.as_buffer(), f"u{size.as_py()}")
-        left = counts.reshape(len(nodes), per_node, 2, width).cumsum(axis=3).swapaxes(2, 3).astype(float)
+        counts = np.zeros((len(nodes), per_node, 2, width), np.int64)
+        for f, (end, w) in enumerate(zip(ends, widths)):
+            node, nth = np.nonzero(features == f)
+            counts[node, nth, :, :w] = all_counts[node, :, end - w:end]
+        left = counts.cumsum(axis=3).swapaxes(2, 3).astype(float)
         total = left[:, :1, -1:]
         right = total - left
 
@@ -259,13 +286,18 @@ def _best_splits(forest: Forest, open_nodes: list[np.ndarray], chosen: list[np.n
         at, row = gain.argmax(axis=1), np.arange(len(nodes))
         feature = features[row, at // width]
 
+        def at_split(x):
+            return np.broadcast_to(x, left.shape).reshape(len(nodes), -1, 2)[row, at]
+
         def share(x):
-            x = np.broadcast_to(x, left.shape).reshape(len(nodes), -1, 2)[row, at]
-            return x[:, 1] / np.maximum(x.sum(axis=-1), 1)
+            return at_split(x)[:, 1] / np.maximum(at_split(x).sum(axis=-1), 1)
 
+        smaller = 2 * nodes + np.where(at_split(left).sum(axis=-1) <= at_split(right).sum(axis=-1), 1, 2)
+        all_counts = all_counts.astype(np.min_scalar_type(int(all_counts.max())))
         return pa.table({"tree": np.full(len(nodes), tree), "node": nodes.astype(np.int64),
                          "feature": np.where(gain[row, at] > 1e-12, feature, -1).astype(np.int64), "threshold": (at % width).astype(np.int64),
-                         "share": share(total), "left_share": share(left), "right_share": share(right)})
+                         "share": share(total), "left_share": share(left), "right_share": share(right),
+                         "smaller": smaller.astype(np.int64), "size": np.full(len(nodes), all_counts.itemsize), "counts": [c.tobytes() for c in all_counts]})
     return best
 
 
@@ -281,13 +313,20 @@ def fit(rows: DataFrame, columns: list[str], label: str, order: list[str], cuts:
     tasks = -(-trees // TREES_PER_TASK)
     dealt = spark.range(0, tasks, 1, tasks).select((F.col("id") * TREES_PER_TASK).alias("first_tree"))
     work = blocks.crossJoin(dealt.hint("shuffle_replicate_nl"))
-    open_nodes = [np.array([0])] * trees
+    open_nodes = counted = [np.array([0])] * trees
+    known = None
     for level in range(depth):
         chosen = [_node_features(seed, tree, nodes, len(columns), features_per_node) for tree, nodes in enumerate(open_nodes)]
-        counts = work.mapInArrow(_count(forest, open_nodes, chosen, level, seed), "tree long, first long, size long, counts binary")
-        splits = counts.groupBy("tree", "first").applyInArrow(
-            _best_splits(forest, open_nodes, chosen),
-            "tree long, node long, feature long, threshold long, share double, left_share double, right_share double").toPandas()
+        counts = work.mapInArrow(_count(forest, counted, level, seed), "tree long, group long, node long, size long, counts binary")
+        best = (counts.union(known) if known else counts).groupBy("tree", "group").applyInArrow(
+            _best_splits(forest, open_nodes, counted, chosen),
+            "tree long, node long, feature long, threshold long, share double, left_share double, right_share double, "
+            "smaller long, size long, counts binary")
+        if level + 1 < depth:
+            best = best.checkpoint()
+            known = best.where(f"feature >= 0 AND ({_MIXED.format('left_share')} OR {_MIXED.format('right_share')})").select(
+                "tree", F.floor((F.col("node") + 1) / PARENTS_PER_GROUP).alias("group"), "node", "size", "counts")
+        splits = best.drop("size", "counts").toPandas()
         tree, node = splits.tree.to_numpy(), splits.node.to_numpy()
         forest.feature[tree, node], forest.threshold[tree, node], forest.share[tree, node] = splits.feature, splits.threshold, splits.share
         splits = splits[splits.feature >= 0]
@@ -296,7 +335,9 @@ def fit(rows: DataFrame, columns: list[str], label: str, order: list[str], cuts:
         share = np.concatenate([splits.left_share, splits.right_share])
         forest.share[tree, node] = share
         mixed = (share > 0) & (share < 1)
-        open_nodes = [np.sort(node[mixed & (tree == t)]) for t in range(trees)]
         if not mixed.any():
             break
+        open_nodes = [np.sort(node[mixed & (tree == t)]) for t in range(trees)]
+        goes_on = mixed.reshape(2, -1).any(axis=0)
+        counted = [np.sort(splits.smaller[goes_on & (splits.tree == t)].to_numpy()) for t in range(trees)]
     return forest

@@ -148,6 +148,28 @@ def test_model_laws(spark, small_model, tmp_path):
     assert report["accuracy"]["f1"] >= majority
 
 
+def test_every_delivered_case_is_scored_once(spark, tmp_path, monkeypatch):
+    """However many steps read the signals after that."""
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def probability(case_id):
+        scored.add(1)
+        return 0.75 if case_id % 3 else 0.25
+
+    def predict(model, cases):
+        with_probability = cases.withColumn("probability", probability.asNondeterministic()("case_id"))
+        return with_probability.withColumn("is_signal", F.col("probability") > 0.5)
+
+    monkeypatch.setattr(triage_plans, "saved_model", lambda spark, data_dir: None)
+    monkeypatch.setattr(triage, "predict", predict)
+    spark.range(300).selectExpr("id AS case_id", "concat('drug ', id % 4) AS drug_name", "concat('event ', id % 5) AS adverse_event").write.parquet(
+        str(tmp_path / "triage_cases.parquet"))
+    rows = triage_plans.triage_cases_run(spark, str(tmp_path)).collect()
+    assert len(rows) == 20 and sum(r["count"] for r in rows) == 200 and {r.avg_prob for r in rows} == {0.75}
+    assert scored.value == 300
+
+
 def test_missing_model_load_fails(spark, tmp_path):
     with pytest.raises(Exception):
         triage.load(str(tmp_path / "absent"))

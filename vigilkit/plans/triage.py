@@ -88,7 +88,8 @@ def triage_cases_run(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_model(spark, data_dir)
     kept = triage.predict(model, spread(read_table(spark, data_dir, "triage_cases"))).where("is_signal")
     per_pair = (kept.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
-                .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("count"), F.avg("probability").alias("avg_prob")))
+                .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("count"), F.avg("probability").alias("avg_prob"))
+                .checkpoint())  # the steps below read it several times, and would score every case again each time
     ct = dp.with_prr(dp.distinct_pair_contingency(per_pair))
     return per_pair.join(ct.select(*PAIR, "prr"), on=PAIR)
 

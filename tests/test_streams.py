@@ -116,3 +116,24 @@ def test_model_stream_equals_batch(spark, data_root):
     assert got.keys() == exp.keys()
     for k, (c, p) in exp.items():
         assert got[k][0] == c and abs(got[k][1] - p) < 1e-9 and 0.5 < got[k][1] <= 1.0
+
+
+def test_cases_of_one_file_are_scored_by_several_tasks(spark, tmp_path):
+    """A stream's file is read by one task if it has one row group, but scoring is shared out."""
+    import numpy as np
+
+    from vigilkit.ml import forest, triage
+    codes = spark.createDataFrame([("sex", "F", 0)], "feature string, value string, code int")
+    one_leaf = forest.Forest.empty([np.array([])] * 5, 1, 1)
+    one_leaf.share[0, 0] = 0.75
+    model = triage.TriageModel(triage.Encoder.of(codes, 0.0, 1.0), one_leaf)
+    cases = spark.range(400).selectExpr("id AS case_id", "'F' AS sex", "'a' AS drug_name", "'b' AS indication", "'c' AS adverse_event", "30.0D AS age")
+    cases.coalesce(1).write.parquet(str(tmp_path / "cases"))
+    tasks = []
+
+    def note_tasks(batch, batch_id):
+        tasks.extend(batch.where("probability = 0.75").groupBy(F.spark_partition_id()).count().collect())
+
+    scored = triage.predict(model, jobs.read_stream(spark, str(tmp_path / "cases"), cases.schema))
+    jobs.run(lambda: scored.writeStream.foreachBatch(note_tasks).option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start())
+    assert [r["count"] for r in tasks] == [100] * 4

@@ -175,7 +175,11 @@ def train(reports: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
 
 
 def predict(model: TriageModel, df: DataFrame) -> DataFrame:
-    """``df`` plus ``is_signal`` and ``probability`` (of class 1)."""
+    """``df`` plus ``is_signal`` and ``probability`` (of class 1); works on streams, too.
+
+    A row takes far longer to score than to move, so rows are dealt to all cores first: a table may lie in a few
+    files, or its file may have one row group, which one task reads however many it is split into.
+    """
     forest = model.forest
 
     @F.pandas_udf("double")
@@ -183,7 +187,8 @@ def predict(model: TriageModel, df: DataFrame) -> DataFrame:
         return pd.Series(forest.probability([c.to_numpy() for c in columns]))
 
     # Spark repeats a deterministic function in a filter on its result, and would score every row twice.
-    scored = model.encoder.encode(df).withColumn("_probability", probability.asNondeterministic()(*feature_columns()))
+    encoded = model.encoder.encode(df).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    scored = encoded.withColumn("_probability", probability.asNondeterministic()(*feature_columns()))
     return scored.select(*df.columns, (F.col("_probability") > 0.5).alias("is_signal"), F.col("_probability").alias("probability"))
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from vigilkit.functions import scores
 from vigilkit.ml import drift, triage
 from vigilkit.operators import disproportionality as dp
-from vigilkit.operators.parallel import spread
 from vigilkit.session import default_model_path
 from vigilkit.sources.tables import PAIR, read_reports, read_table
 
@@ -72,8 +71,7 @@ def evaluate_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored report scored by the saved model."""
-    reports = spread(read_reports(spark, data_dir))
-    return triage.predict(saved_model(spark, data_dir), reports).select("report_seq", "is_signal", "probability")
+    return triage.predict(saved_model(spark, data_dir), read_reports(spark, data_dir)).select("report_seq", "is_signal", "probability")
 
 
 def predict_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +84,7 @@ def predict_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def triage_cases_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every delivery, keep signals, aggregate per pair, PRR over the output pairs."""
     model = saved_model(spark, data_dir)
-    kept = triage.predict(model, spread(read_table(spark, data_dir, "triage_cases"))).where("is_signal")
+    kept = triage.predict(model, read_table(spark, data_dir, "triage_cases")).where("is_signal")
     per_pair = (kept.where(F.col("drug_name").isNotNull() & F.col("adverse_event").isNotNull())
                 .groupBy(*PAIR).agg(F.count(F.lit(1)).alias("count"), F.avg("probability").alias("avg_prob"))
                 .checkpoint())  # the steps below read it several times, and would score every case again each time

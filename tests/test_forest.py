@@ -78,6 +78,23 @@ def test_one_look_up_finds_the_nodes_of_several_trees(depth):
             assert paths.nodes[tree][place] == node
 
 
+@pytest.mark.parametrize("depth", [1, 4, 7])
+def test_only_drawn_rows_of_wanted_nodes_arrive(depth):
+    """Other rows are left behind on the way, so that nothing is looked up for them."""
+    random = np.random.default_rng(2)
+    trees = forest.Forest.empty([np.arange(k) + 0.5 for k in (6, 0, 40)], 2, 7)
+    trees.feature[:, :127] = random.choice([0, 2], (2, 127))
+    trees.threshold[:] = random.integers(0, 6, trees.threshold.shape)
+    bins = np.stack([random.integers(0, k + 1, 500) for k in (6, 0, 40)])
+    everywhere = trees.paths(range(2), depth)
+    nodes = [n[place] for n, place in zip(everywhere.nodes, everywhere.places(bins))]
+    wanted, drawn = [np.unique(n)[::2] for n in nodes], random.random((2, 500)) < 0.6
+    paths = trees.paths(range(2), depth, wanted)
+    for tree, (rows, places) in enumerate(paths.arrivals(paths.columns(bins), drawn)):
+        assert rows.tolist() == np.flatnonzero(np.isin(nodes[tree], wanted[tree]) & drawn[tree]).tolist()
+        assert (paths.nodes[tree][places] == nodes[tree][rows]).all()
+
+
 def test_one_child_of_a_node_is_counted():
     """The rows of the larger child aren't counted again: they are what is left of the parent's."""
     trees = forest.Forest.empty([np.array([0.5])], 1, 2)

@@ -13,7 +13,8 @@ blocks, so blocks are large, and trees are dealt to tasks of their own.
 
 A row doesn't walk down a tree node by node. Each bin of a feature has a bit
 pattern of the places it leaves open some levels further down, and the one
-place that all features leave open is where the row ends up.
+place that all features leave open is where the row ends up. Where no counted
+node lies, no place is left open, so most rows drop out before they arrive.
 """
 
 from __future__ import annotations
@@ -32,11 +33,14 @@ BLOCK_ROWS = 1_000_000
 TREES_PER_TASK = 10
 # Neighbouring nodes whose children's counts are added up and split together.
 PARENTS_PER_GROUP = 32
-# Rows that are taken down a tree at once, and levels that they go in a step.
-ROWS_PER_WALK = 16_384
+# Rows that are taken down a tree at once, a multiple of four, and levels that they go in a step.
+ROWS_PER_WALK = 32_768
 LEVELS_PER_STEP = 5
 # How often a row is drawn, by a random 16-bit number: a Poisson distribution with mean 1.
 _DRAWS = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 9)])), (np.arange(65536) + 0.5) / 65536).astype(np.uint8)
+_FIRST_DRAWN = np.searchsorted(_DRAWS, 1).astype(np.uint16)
+# Rows with label 0 and with label 1 are counted in one number: the first below 2^26, the second above.
+_UNITS = np.array([1.0, 2.0 ** 26])
 
 # Both labels occur among the rows of a node with this share of label 1.
 _MIXED = "({0} > 0 AND {0} < 1)"
@@ -46,32 +50,70 @@ _MIXED = "({0} > 0 AND {0} < 1)"
 class Paths:
     """The nodes at the places some levels down several trees, and the ways there.
 
-    A step has its levels and, by feature, a table of bits for the places left open: in the first step by bin and tree,
-    so that one look-up serves all trees, later on by tree, start and bin.
+    A step has its levels and a table of bits for the places left open: in the first step by bin and tree, so that
+    one look-up serves all trees, later on by tree, start and bin. The bins of all features stand side by side.
     """
 
     nodes: np.ndarray
-    steps: list[tuple[int, list[np.ndarray]]]
+    steps: list[tuple[int, np.ndarray]]
+    firsts: np.ndarray
+
+    def columns(self, bins: np.ndarray) -> np.ndarray:
+        """Where in the tables the bins of each feature are."""
+        return bins + self.firsts[:, None]
 
     def places(self, bins: np.ndarray) -> np.ndarray:
         """The place that each row reaches, by tree."""
+        columns = self.columns(bins)
         place = np.zeros((len(self.nodes), bins.shape[1]), np.intp)
-        for number, (levels, tables) in enumerate(self.steps):
-            if number == 0:
-                place[:] = _only_bit([t.take(b, axis=0) for t, b in zip(tables, bins)]).T
-                continue
-            for tree, start in enumerate(place):
-                found = [t[tree].take(start * t.shape[2] + b) for t, b in zip(tables, bins)]
-                place[tree] = (start << levels) + _only_bit(found)
+        for tree, found in enumerate(self._open(columns)):
+            place[tree] = _only_bit(found)
+            for levels, tables in self.steps[1:]:
+                place[tree] = (place[tree] << levels) + _only_bit(self._left_open(tables[tree], place[tree], columns))
         return place
 
-
-def _only_bit(patterns: list[np.ndarray]) -> np.ndarray:
-    """The position of the one bit that all patterns have: the exponent, if they are read as a floating-point number."""
-    common = patterns[0]
-    for p in patterns[1:]:
-        common &= p
-    return (common.astype(np.float32).view(np.int32) >> 23) - 127
+    def arrivals(self, columns: np.ndarray, drawn: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """By tree, those of its drawn rows for which a place is left open, and their places."""
+        if not self.steps:
+            for mine in drawn:
+                rows = np.flatnonzero(mine)
+                yield rows, np.zeros(len(rows), np.intp)
+        for tree, found in enumerate(self._open(columns)):
+            rows = np.flatnonzero((found != 0) & drawn[tree])
+            place = _only_bit(_at(found, rows))
+            for levels, tables in self.steps[1:]:
+                found = self._left_open(tables[tree], place, columns, rows)
+                some = np.flatnonzero(found)
+                rows, place = _at(rows, some), (_at(place, some) << levels) + _only_bit(_at(found, some))
+            yield rows, place
+
+    def _open(self, columns: np.ndarray) -> np.ndarray:
+        """The places left open after the first step, by tree and row."""
+        if not self.steps:
+            return np.empty((0, 0), np.uint32)
+        table = self.steps[0][1]
+        found = table.take(columns[0], axis=0, mode="clip")
+        for c in columns[1:]:
+            found &= table.take(c, axis=0, mode="clip")
+        return np.ascontiguousarray(found.T)
+
+    def _left_open(self, table: np.ndarray, place: np.ndarray, columns: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The places left open after a later step of one tree, for all rows or the given ones."""
+        found, start = None, place * table.shape[1]
+        for c in columns:
+            bits = _at(table, start + (c if rows is None else _at(c, rows)))
+            found = bits if found is None else np.bitwise_and(found, bits, out=found)
+        return found
+
+
+def _at(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at positions that are known to exist, which saves a check of each."""
+    return values.take(positions, mode="clip")
+
+
+def _only_bit(patterns: np.ndarray) -> np.ndarray:
+    """The position of each pattern's one bit: the exponent, if it is read as a floating-point number."""
+    return (patterns.astype(np.float32).view(np.int32) >> 23) - 127
 
 
 @dataclass
@@ -90,19 +132,24 @@ class Forest:
         """The bins of each feature, one row of the result a feature."""
         return np.stack([np.searchsorted(c, x) for c, x in zip(self.cuts, columns)]).astype(np.uint16)
 
-    def paths(self, trees: Iterable[int], depth: int) -> Paths:
-        """The ways down to the nodes that are reached after ``depth`` splits, or before at a leaf."""
-        nodes, steps = zip(*(self._paths(tree, depth) for tree in trees))
-        tables = [(levels[0], [np.stack(t) for t in zip(*by_tree)]) for levels, by_tree in (zip(*step) for step in zip(*steps))]
+    def paths(self, trees: Iterable[int], depth: int, wanted: list[np.ndarray] | None = None) -> Paths:
+        """The ways down to the nodes that are reached after ``depth`` splits, or before at a leaf.
+
+        With ``wanted``, nodes at that depth by tree, the ways to all others are closed.
+        """
+        widths = [len(c) + 1 for c in self.cuts]
+        nodes, steps = zip(*(self._paths(tree, depth, widths, None if wanted is None else wanted[tree]) for tree in trees))
+        tables = [(min(LEVELS_PER_STEP, depth - i * LEVELS_PER_STEP), np.stack(t)) for i, t in enumerate(zip(*steps))]
         if tables:
-            tables[0] = (tables[0][0], [np.ascontiguousarray(t[:, 0].T) for t in tables[0][1]])
-        return Paths(np.stack(nodes), tables)
+            tables[0] = (tables[0][0], np.ascontiguousarray(tables[0][1][:, 0].T))
+        return Paths(np.stack(nodes), tables, np.cumsum([0, *widths[:-1]]))
 
-    def _paths(self, tree: int, depth: int) -> tuple[np.ndarray, list[tuple[int, list[np.ndarray]]]]:
+    def _paths(self, tree: int, depth: int, widths: list[int], wanted: np.ndarray | None) -> tuple[np.ndarray, list[np.ndarray]]:
         nodes, steps = np.zeros(1, np.intp), []
         for top in range(0, depth, LEVELS_PER_STEP):
             levels = min(LEVELS_PER_STEP, depth - top)
-            tables = [np.full((len(nodes), len(c) + 1), 2 ** 2 ** levels - 1, np.uint32) for c in self.cuts]
+            steps.append(np.full((len(nodes), sum(widths)), 2 ** 2 ** levels - 1, np.uint32))
+            tables = np.split(steps[-1], np.cumsum(widths[:-1]), axis=1)
             for level in range(levels):
                 # All rows at a leaf go on to the left, where the same leaf stands again.
                 leaf = self.feature[tree, nodes] < 0
@@ -118,7 +165,12 @@ class Forest:
                         first = np.flatnonzero(np.diff(place, prepend=-1))
                         table[place[first]] &= np.bitwise_and.reduceat(still_open, first, axis=0)
                 nodes = np.stack([np.where(leaf, nodes, 2 * nodes + 1), np.where(leaf, nodes, 2 * nodes + 2)], axis=1).ravel()
-            steps.append((levels, tables))
+        if wanted is not None:
+            is_wanted = np.isin(nodes, wanted)
+            for step in steps:
+                ends = min(len(step) * 2 ** LEVELS_PER_STEP, len(nodes))
+                still_open = is_wanted.reshape(ends, -1).any(axis=1).reshape(len(step), -1)
+                step &= (still_open << np.arange(still_open.shape[1])).sum(axis=1).astype(np.uint32)[:, None]
         return nodes, steps
 
     @cached_property
@@ -207,21 +259,25 @@ def _groups(nodes: np.ndarray) -> np.ndarray:
 
 def _count(forest: Forest, counted: list[np.ndarray], level: int, seed: int):
     """Label counts of the counted nodes by label, feature and bin, for each block and its trees."""
-    widths = [len(c) + 1 for c in forest.cuts]
+    width = sum(len(c) + 1 for c in forest.cuts)
 
-    def tree_counts(tree: int, nodes: np.ndarray, places: np.ndarray, bins: np.ndarray, labels: np.ndarray, key: list[int]) -> np.ndarray:
-        drawn = _DRAWS.take(np.random.default_rng([seed, tree, *key]).integers(0, 65536, len(labels), dtype=np.uint16))
-        numbers = np.full(forest.feature.shape[1], -1)
-        numbers[counted[tree]] = np.arange(len(counted[tree]))
-        number_at, sums = numbers[nodes], [np.zeros(len(counted[tree]) * 2 * w) for w in widths]
+    def block_counts(trees: list[int], bins: np.ndarray, labels: np.ndarray, key: list[int]) -> Iterator[np.ndarray]:
+        paths = forest.paths(trees, level, counted)
+        numbers = [np.searchsorted(counted[tree], nodes) * width for tree, nodes in zip(trees, paths.nodes)]
+        random = [np.random.default_rng([seed, tree, *key]) for tree in trees]
+        sums = [np.zeros(len(counted[tree]) * width) for tree in trees]
         for at in range(0, len(labels), ROWS_PER_WALK):
-            part = slice(at, at + ROWS_PER_WALK)
-            number = number_at.take(places[part])
-            picked = np.flatnonzero((number >= 0) & (drawn[part] > 0))
-            row, weight = 2 * number.take(picked) + labels[part].take(picked), drawn[part].take(picked).astype(float)
-            for total, width, b in zip(sums, widths, bins):
-                np.add.at(total, row * width + b[part].take(picked), weight)
-        return np.concatenate([x.reshape(-1, 2, w) for x, w in zip(sums, widths)], axis=2)
+            columns, units = paths.columns(bins[:, at:at + ROWS_PER_WALK]), _UNITS.take(labels[at:at + ROWS_PER_WALK])
+            # Four 16-bit numbers are cut from one of 64 bits.
+            luck = [r.integers(0, 2 ** 64, -(-len(units) // 4), np.uint64).view(np.uint16)[:len(units)] for r in random]
+            for total, number, mine, (rows, place) in zip(sums, numbers, luck, paths.arrivals(columns, [x >= _FIRST_DRAWN for x in luck])):
+                start = _at(number, place)
+                weight = _at(_DRAWS, _at(mine, rows)) * _at(units, rows)
+                for c in columns:
+                    np.add.at(total, start + _at(c, rows), weight)
+        for total in sums:
+            ones, zeros = np.divmod(total.reshape(-1, width), _UNITS[1])
+            yield np.stack([zeros, ones], axis=1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -230,11 +286,7 @@ def _count(forest: Forest, counted: list[np.ndarray], level: int, seed: int):
                 bins = np.frombuffer(row["bins"], np.uint16).reshape(-1, len(labels))
                 trees = [t for t in range(row["first_tree"], min(row["first_tree"] + TREES_PER_TASK, len(counted))) if len(counted[t])]
                 if trees:
-                    paths, places = forest.paths(trees, level), np.empty((len(trees), len(labels)), np.uint16)
-                    for at in range(0, len(labels), ROWS_PER_WALK):
-                        places[:, at:at + ROWS_PER_WALK] = paths.places(bins[:, at:at + ROWS_PER_WALK].astype(np.intp))
-                    for tree, nodes, place in zip(trees, paths.nodes, places):
-                        counts = tree_counts(tree, nodes, place, bins, labels, [row["part"], row["number"]])
+                    for tree, counts in zip(trees, block_counts(trees, bins, labels, [row["part"], row["number"]])):
                         counts = counts.astype(np.min_scalar_type(int(counts.max())))
                         groups, first = np.unique(_groups(counted[tree]), return_index=True)
                         yield pa.RecordBatch.from_pydict({
